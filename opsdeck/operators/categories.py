@@ -13,8 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_dir
+
 
 def _walk(categories: DataFrame, max_rounds: int = 64) -> DataFrame:
+    checkpoint_dir(categories.sparkSession)
     cat = categories.select(F.col("category_id").alias("id"), "name", F.col("parent_category_id").alias("parent"))
     known = cat.select(F.col("id").alias("parent"))
     start = (cat.join(known.withColumn("_ok", F.lit(True)), "parent", "left")
