@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import scratch_path, store_path
@@ -42,3 +43,24 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> str:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
        .partitionBy(*partition_by).parquet(path))
     return path
+
+
+def append_new(rows: DataFrame, path: str, key: list[str], partition_by: list[str]) -> str:
+    """Append the rows whose ``key`` is not stored at ``path`` yet; safe to repeat.
+
+    The stored side is read as key columns only, and joining on the
+    partition columns lets Spark prune it to the partitions the new rows
+    touch.  Rerunning after a failure, even one halfway through a commit,
+    appends only what is still missing, so the table never holds a key twice.
+    """
+    spark = rows.sparkSession
+    fresh = rows.dropDuplicates(key)
+    cols = list(dict.fromkeys([*partition_by, *key]))
+    try:
+        stored = spark.read.parquet(path).select(*cols)
+    except AnalysisException:
+        stored = None
+    if stored is not None:
+        fresh = fresh.join(stored, cols, "left_anti")
+    (fresh.write.mode("append").option("compression", "zstd").partitionBy(*partition_by).parquet(path))
+    return path

@@ -1,0 +1,96 @@
+"""Keyed state tables that micro-batches merge into.
+
+A state table is Parquet partitioned by a hash bucket of its key.  A batch
+rewrites only the buckets its rows fall in: the stored rows of those buckets
+(found by a semi-join that prunes the partition scan) are merged with the
+batch rows, materialised with a reliable checkpoint so the write no longer
+depends on the files it replaces, and written back with dynamic partition
+overwrite.  Every merge used here is idempotent, so replaying a batch after
+a failure leaves the same table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from ..session import checkpoint_dir
+
+BUCKET = "_bucket"
+
+
+def bucket_of(keys: list[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def read_state(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def merge_into(batch: DataFrame, path: str, bucket_keys: list[str], buckets: int,
+               merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    """Rewrite the buckets of ``path`` that ``batch`` touches with ``merge(stored, batch)``."""
+    spark = batch.sparkSession
+    checkpoint_dir(spark)
+    new = batch.withColumn(BUCKET, bucket_of(bucket_keys, buckets))
+    stored = read_state(spark, path)
+    if stored is None:
+        merged = merge(None, new.drop(BUCKET))
+    else:
+        touched = new.select(BUCKET).distinct()
+        old = stored.join(touched, BUCKET, "left_semi").drop(BUCKET)
+        merged = merge(old, new.drop(BUCKET))
+    out = merged.withColumn(BUCKET, bucket_of(bucket_keys, buckets)).checkpoint()
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
+        .partitionBy(BUCKET).parquet(path))
+
+
+def _same_key(keys: list[str], left: DataFrame, right: DataFrame) -> Column:
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & left[k].eqNullSafe(right[k])
+    return cond
+
+
+def upsert(keys: list[str]) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
+    """Batch rows replace stored rows with the same key (NULL matches NULL)."""
+    def merge(old: DataFrame | None, new: DataFrame) -> DataFrame:
+        if old is None:
+            return new
+        kept = old.join(new.select(*keys), _same_key(keys, old, new.select(*keys)), "left_anti")
+        return kept.unionByName(new)
+    return merge
+
+
+def latest_by(keys: list[str], order: str) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
+    """Per key, the row with the largest ``order`` among stored and batch rows."""
+    def merge(old: DataFrame | None, new: DataFrame) -> DataFrame:
+        rows = new if old is None else old.unionByName(new)
+        w = Window.partitionBy(*keys).orderBy(F.col(order).desc_nulls_last())
+        return rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
+    return merge
+
+
+def top_n(group: list[str], order: str, unique: str, n: int) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
+    """Per group, the ``n`` rows with the largest ``order``, each ``unique`` value once."""
+    def merge(old: DataFrame | None, new: DataFrame) -> DataFrame:
+        rows = new if old is None else old.unionByName(new)
+        w = Window.partitionBy(*group).orderBy(F.col(order).desc())
+        return (rows.dropDuplicates([*group, unique])
+                    .withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n).drop("_r"))
+    return merge
+
+
+def read_table_state(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The state table's columns named in the DDL ``schema``; empty before any batch wrote it."""
+    stored = read_state(spark, path)
+    if stored is None:
+        return spark.createDataFrame([], schema)
+    cols = [f.name for f in spark.createDataFrame([], schema).schema.fields]
+    return stored.select(*cols)
