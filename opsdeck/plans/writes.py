@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.ids import high_water
+from ..operators import orders as o
 from ..operators import writes as w
 from ..session import checkpoint_dir
 from ..sources.tables import read_table
@@ -100,3 +101,46 @@ def product_table_after(spark: SparkSession, root: str, added: str) -> DataFrame
     """The product table as stored plus rows appended by a creation job."""
     stored = read_table(spark, root, "shop_products", ["product_id", "sku"])
     return stored.unionByName(spark.read.parquet(added).select("product_id", F.col("sku")), allowMissingColumns=True)
+
+
+def ecom_create_order_header(spark: SparkSession, root: str, seed: int = 0, out: str | None = None) -> DataFrame:
+    """Pending headers without lines for random customers; appended and returned."""
+    orders = read_table(spark, root, "shop_orders", ["order_id"])
+    rows = o.create_order_headers(_requests(spark, root, "ecom_create_order_header"),
+                                  read_table(spark, root, "shop_customers", ["customer_id"]),
+                                  high_water(orders, "order_id"), seed)
+    out = out or run_folder(spark, "ecom_create_order_header", root)
+    write_new(rows, f"{out}/orders_added")
+    return spark.read.parquet(f"{out}/orders_added")
+
+
+def ecom_create_order(spark: SparkSession, root: str, seed: int = 0, out: str | None = None) -> DataFrame:
+    """Two-line pending orders for random customers and products; headers and lines appended together.
+
+    Lines are written first and headers last, into one new folder: a reader
+    that finds the headers finds their lines.
+    """
+    checkpoint_dir(spark)
+    headers, lines = o.create_orders(
+        _requests(spark, root, "ecom_create_order"),
+        read_table(spark, root, "shop_customers", ["customer_id"]),
+        read_table(spark, root, "shop_products", ["product_id", "unit_price"]),
+        high_water(read_table(spark, root, "shop_orders", ["order_id"]), "order_id"),
+        high_water(read_table(spark, root, "order_lines", ["order_item_id"]), "order_item_id"), seed)
+    headers = headers.checkpoint()
+    out = out or run_folder(spark, "ecom_create_order", root)
+    write_new(lines.join(headers.select("order_id"), "order_id", "left_semi"), f"{out}/order_lines_added")
+    write_new(headers, f"{out}/orders_added")
+    return spark.read.parquet(f"{out}/orders_added").select(
+        "seq", "order_id", "customer_id", "status", "shipping_amount", "tax_amount", "total_amount", "order_number")
+
+
+def ecom_advance_orders(spark: SparkSession, root: str, seed: int = 0, out: str | None = None) -> DataFrame:
+    """Each request advances a different random pending order; writes the order table, returns outcomes."""
+    outcomes, updated = o.advance_orders(_requests(spark, root, "ecom_advance_orders"),
+                                         read_table(spark, root, "shop_orders"), seed)
+    outcomes = outcomes.checkpoint()
+    out = out or run_folder(spark, "ecom_advance_orders", root)
+    write_new(updated, f"{out}/shop_orders")
+    write_new(outcomes, f"{out}/outcomes")
+    return spark.read.parquet(f"{out}/outcomes")
