@@ -21,7 +21,7 @@ ORDER_NUMBER_PREFIX = "ORD-LOAD-"
 
 def numbered(keys: DataFrame, key: str) -> tuple[DataFrame, int]:
     """``(distinct non-NULL keys with _idx 0..m-1 in key order, m)``; m is one scalar on the driver."""
-    distinct = keys.select(key).where(F.col(key).isNotNull()).distinct().checkpoint()
+    distinct = keys.select(key).where(F.col(key).isNotNull()).distinct()
     m = distinct.count()
     return dense_index(distinct, [key], seq_bucket(key), out="_idx"), m
 
