@@ -17,8 +17,9 @@ from pyspark.sql import types as T
 ROW_KEY = ["db", "table_name", "key"]
 
 
-def distinct_changes(change_log: DataFrame) -> DataFrame:
-    return change_log.dropDuplicates(["seq"])
+def distinct_changes(change_log: DataFrame, *cols: str) -> DataFrame:
+    """One row per change (``seq``); repeats are exact copies, so a pruned hash ``distinct`` removes them."""
+    return (change_log.select("seq", *cols) if cols else change_log).distinct()
 
 
 def compact_changes(change_log: DataFrame) -> DataFrame:
@@ -53,7 +54,8 @@ def latest_per_key(change_log: DataFrame, table: str, key_name: str, fields: dic
     log = change_log.where(F.col("table_name") == table)
     if db is not None:
         log = log.where(F.col("db") == db)
-    last = (distinct_changes(log).groupBy("key")
+    # max_by over seq ignores repeats (copies share their seq), so no de-duplication pass is needed.
+    last = (log.groupBy("key")
             .agg(F.max_by(F.struct("seq", "op", "row"), "seq").alias("_l"))
             .select(F.col("key").alias(key_name), "_l.seq", "_l.op", "_l.row"))
     return last.select(key_name, "seq", "op", *row_fields("row", fields))
@@ -96,7 +98,7 @@ def table_checksum(df: DataFrame) -> DataFrame:
 
 def expire_changes(change_log: DataFrame, as_of, keep: int = 3) -> tuple[DataFrame, DataFrame]:
     """Split the log into ``(kept, expired)``; a change expires at ``keep + 1`` whole days of age."""
-    c = distinct_changes(change_log).select("seq", "ts", "db", "table_name", "op", "key")
+    c = distinct_changes(change_log, "ts", "db", "table_name", "op", "key")
     age_us = F.unix_micros(F.lit(as_of).cast("timestamp_ntz").cast("timestamp")) - F.unix_micros(F.col("ts").cast("timestamp"))
     age_days = F.floor(age_us / F.lit(86_400_000_000))
     expired = age_days > keep
@@ -144,7 +146,7 @@ def published_changes(change_log: DataFrame, subscriptions: DataFrame) -> DataFr
     equi-join against the (small, configuration-sized) subscription table,
     and the union is de-duplicated per (replica, seq).
     """
-    c = distinct_changes(change_log).select("seq", "ts", "db", "table_name", "op", "key")
+    c = distinct_changes(change_log, "ts", "db", "table_name", "op", "key")
     by_table = subscriptions.where(F.col("table_name").isNotNull())
     exact = by_table.where(F.col("db").isNotNull())
     any_db = by_table.where(F.col("db").isNull()).select("replica", "table_name")

@@ -40,7 +40,7 @@ def split_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     tagged = events.select(*EVENT_COLUMNS).withColumn("reason", invalid_reason())
     valid = (tagged.where(F.col("reason").isNull()).drop("reason")
-             .dropDuplicates(["seq"])
+             .distinct()
              .withColumn("day", F.to_date("ts")))
     bad = (tagged.where(F.col("reason").isNotNull())
            .withColumn("row_hash", F.xxhash64(*[F.col(c) for c in EVENT_COLUMNS]))

@@ -17,18 +17,23 @@ from pyspark.sql import functions as F
 from ..functions.text import error_class, rate_pct
 
 
-def distinct_calls(events: DataFrame) -> DataFrame:
-    """One row per call (``seq``)."""
-    return events.dropDuplicates(["seq"])
+def distinct_calls(events: DataFrame, *cols: str) -> DataFrame:
+    """One row per call: ``seq`` and ``cols`` (all columns when none are named).
+
+    Rows equal in ``seq`` are exact copies, so a hash ``distinct`` over just
+    the needed columns removes them: the scan reads only those columns and
+    the aggregate combines partially in every task before the shuffle.
+    """
+    return (events.select("seq", *cols) if cols else events).distinct()
 
 
-def failed_calls(events: DataFrame) -> DataFrame:
-    return distinct_calls(events.where(~F.col("success")))
+def failed_calls(events: DataFrame, *cols: str) -> DataFrame:
+    return distinct_calls(events.where(~F.col("success")), *cols)
 
 
 def classify_errors(events: DataFrame) -> DataFrame:
     """Each call with ``error_class``: 'node', 'logic', or NULL for a success."""
-    return (distinct_calls(events)
+    return (distinct_calls(events, "job_id", "db", "op", "success", "error")
             .select("seq", "job_id", "db", "op", "success", "error",
                     error_class("success", "error").alias("error_class")))
 
@@ -51,7 +56,7 @@ def _counters(df: DataFrame, *keys: str) -> DataFrame:
 
 def op_stats(events: DataFrame) -> DataFrame:
     """attempted / succeeded / failed / rate per (job_id, db, crud_type)."""
-    c = _counters(distinct_calls(events).select("job_id", "db", "crud_type", "success"), "job_id", "db", "crud_type")
+    c = _counters(distinct_calls(events, "job_id", "db", "crud_type", "success"), "job_id", "db", "crud_type")
     return c.select("job_id", "db", "crud_type", "attempted", "succeeded", "failed",
                     rate_pct("succeeded", "attempted").alias("rate"))
 
@@ -67,7 +72,7 @@ FROM calls GROUP BY job_id, db, crud_type
 
 def op_stats_rollup(events: DataFrame) -> DataFrame:
     """op_stats plus per-database subtotals and a per-run total (``ROLLUP`` with ``grouping_id``)."""
-    calls = distinct_calls(events).select("job_id", "db", "crud_type", "success")
+    calls = distinct_calls(events, "job_id", "db", "crud_type", "success")
     r = (calls.rollup("job_id", "db", "crud_type")
               .agg(F.grouping_id().alias("_g"), F.count(F.lit(1)).alias("attempted"),
                    F.count_if(F.col("success")).alias("succeeded"))
@@ -80,8 +85,8 @@ def op_stats_rollup(events: DataFrame) -> DataFrame:
 
 def run_summary(jobs: DataFrame, events: DataFrame) -> DataFrame:
     """One line per run: totals, rate, elapsed and throughput (attempted / elapsed, 0 if elapsed is 0 or NULL)."""
-    c = _counters(distinct_calls(events.join(jobs.select("job_id"), "job_id", "left_semi"))
-                  .select("job_id", "success"), "job_id")
+    c = _counters(distinct_calls(events.join(jobs.select("job_id"), "job_id", "left_semi"), "job_id", "success"),
+                  "job_id")
     j = jobs.select("job_id", "env", "elapsed")
     att = F.coalesce("attempted", F.lit(0)).cast("long")
     ok = F.coalesce("succeeded", F.lit(0)).cast("long")
@@ -106,7 +111,7 @@ FROM load_jobs j LEFT JOIN agg USING (job_id)
 
 
 def failures_by_db(events: DataFrame) -> DataFrame:
-    return (failed_calls(events).select("job_id", F.coalesce("db", F.lit("?")).alias("db"))
+    return (failed_calls(events, "job_id", "db").select("job_id", F.coalesce("db", F.lit("?")).alias("db"))
             .groupBy("job_id", "db").agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -125,7 +130,7 @@ def _ranked(df: DataFrame, label: str, k: int, out: str) -> DataFrame:
 
 
 def failures_by_op(events: DataFrame, k: int = 15) -> DataFrame:
-    return _ranked(failed_calls(events).select("job_id", "seq", "op"), "op", k, "op")
+    return _ranked(failed_calls(events, "job_id", "op"), "op", k, "op")
 
 
 FAILURES_BY_OP_SQL = """
@@ -137,7 +142,7 @@ SELECT job_id, CAST(rank AS INT) AS rank, op, n FROM r WHERE rank <= 15
 
 
 def top_errors(events: DataFrame, k: int = 10) -> DataFrame:
-    f = failed_calls(events).select("job_id", "seq", F.coalesce("error", F.lit("Unknown")).alias("error"))
+    f = failed_calls(events, "job_id", "error").select("job_id", "seq", F.coalesce("error", F.lit("Unknown")).alias("error"))
     return _ranked(f, "error", k, "error")
 
 
@@ -160,7 +165,7 @@ def _tail(df: DataFrame, n: int) -> DataFrame:
 
 
 def recent_failures(events: DataFrame, k: int = 20) -> DataFrame:
-    f = failed_calls(events).select("job_id", "seq", "ts", "db", "op", "error")
+    f = failed_calls(events, "job_id", "ts", "db", "op", "error")
     return (_tail(f, k)
             .select("job_id", "pos", "seq", F.date_format("ts", "HH:mm:ss").alias("time"), "db",
                     F.substring("op", 1, 29).alias("op"),
@@ -177,7 +182,7 @@ FROM r WHERE r <= 20
 
 
 def first_failures(events: DataFrame, cap: int = 500) -> DataFrame:
-    f = failed_calls(events).select("job_id", "seq", "ts", "db", "op", "error")
+    f = failed_calls(events, "job_id", "ts", "db", "op", "error").select("job_id", "seq", "ts", "db", "op", "error")
     w = Window.partitionBy("job_id").orderBy("seq")
     return f.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= cap).drop("_r")
 
@@ -190,7 +195,7 @@ SELECT job_id, seq, ts, db, op, error FROM (
 
 
 def log_tail(events: DataFrame, n: int = 50) -> DataFrame:
-    c = distinct_calls(events).select("job_id", "seq", "ts", "db", "op", "success", "thread", "app", "user")
+    c = distinct_calls(events, "job_id", "ts", "db", "op", "success", "thread", "app", "user")
     return _tail(c, n).select("job_id", "pos", "seq", "ts", "db", "op", "success", "thread", "app", "user")
 
 
@@ -204,7 +209,7 @@ SELECT job_id, CAST(ROW_NUMBER() OVER (PARTITION BY job_id ORDER BY seq) AS INT)
 
 def user_stats(events: DataFrame) -> DataFrame:
     """Per run and login: successes, rows touched by successes (NULL or -1 add 0), failures; plus a run total."""
-    c = distinct_calls(events).select("job_id", "user", "success", "rows_affected")
+    c = distinct_calls(events, "job_id", "user", "success", "rows_affected")
     touched = F.when(F.col("success") & (F.col("rows_affected") > 0), F.col("rows_affected")).otherwise(F.lit(0))
     r = (c.rollup("job_id", "user")
           .agg(F.grouping_id().alias("_g"), F.count_if(F.col("success")).alias("ops"),
@@ -226,7 +231,7 @@ SELECT job_id, NULL, true, COUNT(*) FILTER (WHERE success),
 
 
 def activity_by_app(events: DataFrame, prefix: str = "loadgen") -> DataFrame:
-    c = distinct_calls(events.where(F.startswith(F.col("app"), F.lit(prefix))))
+    c = distinct_calls(events.where(F.startswith(F.col("app"), F.lit(prefix))), "job_id", "app", "success", "thread")
     return (c.select("job_id", "app", F.when(F.col("success"), "ok").otherwise("failed").alias("state"), "thread")
              .groupBy("job_id", "app", "state")
              .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("thread").alias("workers")))
@@ -242,7 +247,7 @@ GROUP BY 1, 2, 3
 
 def op_rate_timeline(events: DataFrame) -> DataFrame:
     """Calls and failures per run and event-time minute."""
-    c = distinct_calls(events).select("job_id", F.date_trunc("minute", "ts").cast("timestamp_ntz").alias("minute"), "success")
+    c = distinct_calls(events, "job_id", "ts", "success").select("job_id", F.date_trunc("minute", "ts").cast("timestamp_ntz").alias("minute"), "success")
     return (c.groupBy("job_id", "minute")
              .agg(F.count(F.lit(1)).alias("attempted"), F.count_if(~F.col("success")).alias("failed"))
              .select("job_id", "minute", "attempted", (F.col("attempted") - F.col("failed")).alias("succeeded"), "failed"))
@@ -261,7 +266,7 @@ def approx_top_errors(events: DataFrame, share: float = 0.01) -> DataFrame:
     Counts per text come from one partial/final hash aggregate; the number
     of failures is a single scalar, so the threshold is a plain filter.
     """
-    f = failed_calls(events).select(F.coalesce("error", F.lit("Unknown")).alias("error"))
+    f = failed_calls(events, "error").select(F.coalesce("error", F.lit("Unknown")).alias("error"))
     counts = f.groupBy("error").agg(F.count(F.lit(1)).alias("n"))
     total = counts.agg(F.sum("n")).first()[0] or 0
     return counts.where(F.col("n") >= F.lit(share * total))
@@ -275,8 +280,7 @@ def node_availability(events: DataFrame, cooldown_s: int = 15, bucket_size: int
     and, for calls with no earlier mark in their bucket, the last mark of the
     earlier buckets, carried forward over the small per-bucket table.
     """
-    c = (distinct_calls(events.where(F.col("node").isNotNull()))
-         .select("seq", "ts", "node", "db", "success", "error"))
+    c = distinct_calls(events.where(F.col("node").isNotNull()), "ts", "node", "db", "success", "error")
     cls = error_class("success", "error")
     mark = F.when(F.col("success"), "ok").when(cls == "node", "fail")
     c = (c.withColumn("_mark", mark)

@@ -33,7 +33,7 @@ UNKNOWN_CUSTOMER = "customer does not exist"
 
 def requests_of(requests: DataFrame, op: str) -> DataFrame:
     """The requests of one routine, one row per ``seq`` (repeated deliveries are copies)."""
-    return requests.where(F.col("op") == F.lit(op)).dropDuplicates(["seq"])
+    return requests.where(F.col("op") == F.lit(op)).distinct()
 
 
 def last_value(requests: DataFrame, key: str, value: str, out_key: str | None = None) -> DataFrame:

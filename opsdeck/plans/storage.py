@@ -29,9 +29,19 @@ def stable_folder(spark: SparkSession, job: str, root: str = "") -> str:
     return store_path(spark, job, root_tag(root))
 
 
+def clustered(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Gather each output partition's rows into few tasks before a partitioned write.
+
+    The ``rebalance`` hint shuffles by the partition columns, so each folder
+    gets few files, and lets adaptive execution split a partition that is
+    too large (a run holding a third of all calls) over several tasks.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write to a path that must not exist yet (error if it does)."""
-    w = df.write.mode("errorifexists").option("compression", "zstd")
+    w = (clustered(df, partition_by) if partition_by else df).write.mode("errorifexists").option("compression", "zstd")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -40,8 +50,8 @@ def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None) -
 
 def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> str:
     """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
-       .partitionBy(*partition_by).parquet(path))
+    (clustered(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .option("compression", "zstd").partitionBy(*partition_by).parquet(path))
     return path
 
 
@@ -62,5 +72,6 @@ def append_new(rows: DataFrame, path: str, key: list[str], partition_by: list[st
         stored = None
     if stored is not None:
         fresh = fresh.join(stored, cols, "left_anti")
-    (fresh.write.mode("append").option("compression", "zstd").partitionBy(*partition_by).parquet(path))
+    (clustered(fresh, partition_by).write.mode("append").option("compression", "zstd")
+     .partitionBy(*partition_by).parquet(path))
     return path
