@@ -124,3 +124,79 @@ def delete_unless_referenced(table: DataFrame, key: str, children: DataFrame, ch
     outcomes = checked.select("seq", key, "refused").join(firsts, "seq", "left")
     remaining = table.join(firsts.select(F.col("returned_id").alias(key)), key, "left_anti")
     return outcomes, remaining
+
+
+CLOCK_IN = "08:00:00"
+PROJECT_CODE_PREFIX = "PRJ-"
+TASK_NAMES = ["Task 1", "Task 2", "Task 3"]
+
+
+def create_attendance(requests: DataFrame, employees: DataFrame, high_water: int) -> DataFrame:
+    """Present attendance per valid request: 08:00 clock-in, clock-out ``hours`` later on a 24-hour clock.
+
+    A request is rejected when ``hours`` is NULL or negative, or names an
+    employee that does not exist (a NULL employee passes).
+    """
+    from ..functions.ids import assign_ids
+    known = employees.select(F.col("customer_id").alias("employee_id"), F.lit(True).alias("_known"))
+    checked = (requests.select("seq", "ts", F.col("customer_id").alias("employee_id"), F.col("rating").alias("hours"))
+               .join(known, "employee_id", "left"))
+    ok = (F.col("hours").isNotNull() & (F.col("hours") >= 0)
+          & (F.col("employee_id").isNull() | F.col("_known").isNotNull()))
+    checked = checked.withColumn("accepted", F.coalesce(ok, F.lit(False)))
+    accepted = assign_ids(checked.where("accepted"), high_water, out="attendance_id")
+    secs = (F.lit(8 * 3600) + F.col("hours").cast("long") * 3600) % F.lit(86400)
+    clock_out = F.format_string("%02d:%02d:%02d", (secs / 3600).cast("int"), (secs % 3600 / 60).cast("int"),
+                                (secs % 60).cast("int"))
+    rows = accepted.select("seq", "attendance_id", F.to_date("ts").alias("work_date"), F.lit(CLOCK_IN).alias("clock_in"),
+                           clock_out.alias("clock_out"), F.col("hours").cast("decimal(5,2)").alias("hours_worked"),
+                           F.lit("present").alias("status"), "employee_id")
+    return (checked.select("seq", "accepted").join(rows, "seq", "left")
+            .select("seq", "accepted", "attendance_id", "work_date", "clock_in", "clock_out", "hours_worked", "status",
+                    "employee_id"))
+
+
+def unique_codes(base: DataFrame, seed: int, tag: str, width: int = 3, max_rounds: int = 32) -> DataFrame:
+    """``seq, code`` from ``seq, base``: the earliest request keeps its base code; later holders get '-' and ``width`` digits.
+
+    A suffixed code that meets another suffixed code is drawn again in the
+    next round, only for the rows that clashed, until all codes are distinct.
+    """
+    from ..functions.draws import digits
+    first = base.groupBy("base").agg(F.min("seq").alias("seq")).withColumn("_keep", F.lit(True))
+    flagged = base.join(first, ["base", "seq"], "left")
+    done = flagged.where(F.col("_keep")).select("seq", F.col("base").alias("code"))
+    pending = flagged.where(F.col("_keep").isNull()).select("seq", "base")
+    for rnd in range(max_rounds):
+        if pending.isEmpty():
+            return done
+        drawn = pending.withColumn("code", F.concat("base", F.lit("-"), digits(seed, f"{tag}{rnd}", width, "seq")))
+        winners = drawn.groupBy("code").agg(F.min("seq").alias("seq"))
+        taken = done.select("code")
+        ok = drawn.join(winners, ["code", "seq"], "left_semi").join(taken, "code", "left_anti").select("seq", "code")
+        ok = ok.checkpoint()
+        done = done.unionByName(ok)
+        pending = pending.join(ok.select("seq"), "seq", "left_anti").checkpoint()
+    if not pending.isEmpty():
+        raise RuntimeError("could not find free code suffixes")
+    return done
+
+
+def create_projects(requests: DataFrame, companies: DataFrame, seed: int = 0) -> tuple[DataFrame, DataFrame]:
+    """``(projects, tasks)``: one planning project per request for a random company, with three pending tasks."""
+    from ..functions.draws import digits
+    from ..functions.ids import assign_ids
+    from .orders import pick_existing
+    reqs = requests.select("seq", "ts", "name", F.col("price").alias("budget"))
+    reqs = pick_existing(reqs, companies, "n_nationkey", seed, "prj_company", "company_id")
+    epoch = F.unix_seconds(F.col("ts").cast("timestamp")).cast("string")
+    base = reqs.select("seq", F.concat(F.lit(PROJECT_CODE_PREFIX), epoch, F.lit("-"),
+                                       digits(seed, "prj_code", 4, "seq")).alias("base"))
+    codes = unique_codes(base, seed, "prj_suffix")
+    projects = assign_ids(reqs.join(codes, "seq"), 0, out="project_id").select(
+        "seq", "project_id", F.col("company_id").cast("int").alias("company_id"), "code", "name",
+        F.lit("planning").alias("status"), F.lit(len(TASK_NAMES)).alias("task_count"),
+        F.col("budget").cast("decimal(12,2)").alias("budget"))
+    tasks = projects.select("project_id", F.explode(F.array(*[F.lit(t) for t in TASK_NAMES])).alias("name"),
+                            F.lit("pending").alias("status"))
+    return projects, tasks

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators import routines as r
 from ..operators.writes import delete_by_id, last_value, requests_of
+from ..session import checkpoint_dir
 from ..sources.tables import read_table
 from .storage import run_folder, write_new
 
@@ -229,3 +230,40 @@ WITH r AS (SELECT DISTINCT seq, target_id FROM write_requests WHERE op = 'ecom_u
 f AS (SELECT r.target_id, MIN(r.seq) AS seq FROM r JOIN shop_orders o ON o.order_id = r.target_id GROUP BY 1)
 SELECT r.seq, r.target_id AS cart_id, f.target_id AS returned_id FROM r LEFT JOIN f ON f.seq = r.seq
 """
+
+
+def hrm_create_attendance(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Present attendance rows for valid requests; one outcome per request, accepted rows appended."""
+    checkpoint_dir(spark)
+    rows = r.create_attendance(_requests(spark, root, "ecom_create_review"),
+                               read_table(spark, root, "shop_customers", ["customer_id"]), 0).checkpoint()
+    out = out or run_folder(spark, "hrm_create_attendance", root)
+    write_new(rows.where("accepted").drop("accepted", "seq"), f"{out}/attendance_added")
+    return _store(spark, rows.drop("employee_id"), "hrm_create_attendance", root, "outcomes", out)
+
+
+def erp_create_project(spark: SparkSession, root: str, seed: int = 0, out: str | None = None) -> DataFrame:
+    """Planning projects with unique codes and three pending tasks each; projects written after their tasks."""
+    checkpoint_dir(spark)
+    projects, tasks = r.create_projects(_requests(spark, root, "ecom_create_product"),
+                                        read_table(spark, root, "nation", ["n_nationkey"]), seed)
+    projects = projects.checkpoint()
+    out = out or run_folder(spark, "erp_create_project", root)
+    write_new(tasks, f"{out}/tasks")
+    write_new(projects, f"{out}/projects")
+    return spark.read.parquet(f"{out}/projects").select("seq", "project_id", "company_id", "code", "name", "status",
+                                                        "task_count")
+
+
+ATTENDANCE_SQL = """
+WITH r AS (SELECT DISTINCT seq, ts, customer_id, rating FROM write_requests WHERE op = 'ecom_create_review'),
+c AS (SELECT r.*, COALESCE(rating IS NOT NULL AND rating >= 0
+                           AND (customer_id IS NULL OR customer_id IN (SELECT customer_id FROM shop_customers)),
+                           false) AS ok FROM r),
+n AS (SELECT seq, ROW_NUMBER() OVER (ORDER BY seq) AS attendance_id FROM c WHERE ok)
+SELECT c.seq, c.ok AS accepted, n.attendance_id,
+       CASE WHEN ok THEN CAST(ts AS DATE) END AS work_date, CASE WHEN ok THEN '08:00:00' END AS clock_in,
+       CASE WHEN ok THEN strftime(TIMESTAMP '2000-01-01 08:00:00' + to_hours(rating), '%H:%M:%S') END AS clock_out,
+       CASE WHEN ok THEN CAST(rating AS DECIMAL(5,2)) END AS hours_worked, CASE WHEN ok THEN 'present' END AS status
+FROM c LEFT JOIN n ON n.seq = c.seq
+"""

@@ -21,6 +21,7 @@ PAIRS = {
     "hrm_delete_enrollment": (r.hrm_delete_enrollment, r.ENROLLMENT_DELETE_SQL),
     "dept_delete_promotion": (r.dept_delete_promotion, r.PROMOTION_DELETE_SQL),
     "ecom_delete_cart": (r.ecom_delete_cart, r.CART_DELETE_SQL),
+    "hrm_create_attendance": (r.hrm_create_attendance, r.ATTENDANCE_SQL),
 }
 
 
@@ -53,3 +54,30 @@ def test_cart_items_of_requested_carts_are_removed(spark, sf001, tmp_path):
     returned = {row.returned_id for row in outcomes.collect() if row.returned_id is not None}
     carts = spark.read.parquet(f"{out}/carts")
     assert carts.where(carts.cart_id.isin(list(returned))).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_projects_have_unique_codes_and_three_tasks(spark, data_dir, tmp_path, folder):
+    import re
+    from opsdeck.sources.tables import read_table
+    root = os.path.join(data_dir, folder)
+    out = str(tmp_path / "p")
+    rows = r.erp_create_project(spark, root, out=out).collect()
+    nations = {x.n_nationkey for x in read_table(spark, root, "nation").collect()}
+    assert len({x.code for x in rows}) == len(rows) == len({x.project_id for x in rows})
+    for x in rows:
+        assert re.fullmatch(r"PRJ-\d+-\d{4}(-\d{3})?", x.code) and x.company_id in nations
+        assert x.status == "planning" and x.task_count == 3
+    tasks = spark.read.parquet(f"{out}/tasks")
+    assert tasks.count() == 3 * len(rows)
+    assert tasks.groupBy("project_id").count().where("count != 3").count() == 0
+
+
+def test_clashing_codes_get_suffixes(spark):
+    from opsdeck.operators.routines import unique_codes
+    base = spark.createDataFrame([(i, "PRJ-1-0001" if i < 40 else f"PRJ-2-{i:04d}") for i in range(60)], "seq long, base string")
+    # 39 requests must share 100 two-digit suffixes, so several rounds are needed.
+    codes = unique_codes(base, seed=1, tag="t", width=2)
+    got = {x.seq: x.code for x in codes.collect()}
+    assert len(got) == 60 and len(set(got.values())) == 60
+    assert got[0] == "PRJ-1-0001"
