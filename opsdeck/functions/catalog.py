@@ -61,3 +61,18 @@ ECOM_TARGETS = {
 }
 
 ORDER_STATUSES = ["pending", "processing", "shipped", "delivered", "cancelled"]
+
+# User profiles of the profile-based load: (user name, database, read/write ratio).  A write picked
+# for a profile turns into a random read of its database with probability equal to the ratio.
+USER_PROFILES = [
+    ("hotel_agent", "hotel_booking", 0.6),
+    ("ecom_manager", "e_commerce", 0.5),
+    ("erp_operator", "erp_system", 0.5),
+    ("hr_manager", "hrm_tool", 0.6),
+    ("store_clerk", "department_store", 0.4),
+    ("hotel_guest", "hotel_booking", 1.0),
+    ("ecom_shopper", "e_commerce", 0.3),
+    ("erp_finance", "erp_system", 0.7),
+    ("hr_recruiter", "hrm_tool", 0.5),
+    ("store_manager", "department_store", 0.5),
+]

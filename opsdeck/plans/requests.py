@@ -16,3 +16,11 @@ def generate_requests(spark: SparkSession, root: str, n: int | None = None, env:
         n = read_table(spark, root, "write_requests", ["seq"]).count()
     tables = {t: read_table(spark, root, t, [k]) for t, k in set(ECOM_TARGETS.values())}
     return _generate(spark, n, env, seed, tables)
+
+
+def generate_profile_requests(spark: SparkSession, root: str, n: int | None = None, seed: int = 0) -> DataFrame:
+    """``n`` requests of the ten user profiles (default: as many as the stored request log holds)."""
+    from ..operators.requests import generate_profile_requests as _profiles
+    if n is None:
+        n = read_table(spark, root, "write_requests", ["seq"]).count()
+    return _profiles(spark, n, seed)

@@ -44,3 +44,23 @@ def test_shop_keys_exist(spark, sf001):
     reads = df.where(F.col("op") == "ecom_read_order").select(F.col("target_id").alias("order_id"))
     assert reads.count() > 0
     assert reads.join(read_table(spark, sf001, "shop_orders"), "order_id", "left_anti").count() == 0
+
+
+def test_profile_requests_follow_ratios(spark):
+    from opsdeck.functions.catalog import USER_PROFILES
+    from opsdeck.operators.requests import generate_profile_requests
+    n = 100_000
+    df = generate_profile_requests(spark, n, seed=3).cache()
+    assert df.count() == n
+    for r in df.groupBy("user", "db").count().collect():
+        assert (r.user, r.db) in {(u, d) for u, d, _ in USER_PROFILES}
+    for user, db, ratio in USER_PROFILES:
+        rows = df.where(F.col("user") == user)
+        total = rows.count()
+        reads = rows.where(F.col("crud_type") == "R").count()
+        kinds = ROUTINES[db]
+        r0 = len(kinds["R"]) / sum(len(v) for v in kinds.values())
+        want = r0 + (1 - r0) * ratio
+        assert abs(reads / total - want) <= 0.03, (user, reads / total, want)
+        assert rows.where(~F.col("op").isin(*[o for v in kinds.values() for o in v])).count() == 0
+    df.unpersist()
