@@ -140,3 +140,101 @@ def ecom_tables(spark: SparkSession, categories: DataFrame, scale: float, seed:
         pick(seed, "pay_method", PAYMENT_METHODS, "payment_id").alias("method"),
         _time_before(seed, "paid", as_of, 365, "payment_id").alias("paid_at"))
     return tables
+
+
+# Hotel tables: fixed dimension sizes and rows per table at scale 1.
+HOTEL_FIXED = {"room_types": 6, "rooms": 100, "amenities": 10}
+HOTEL_BASE_ROWS = {"guests": 50_000, "reservations": 100_000, "bookings": 100_000, "payments": 100_000,
+                   "invoices": 100_000, "reviews": 30_000, "housekeeping_tasks": 30_000}
+ROOM_TYPE_NAMES = ["Single", "Double", "Twin", "Suite", "Family", "Deluxe"]
+AMENITY_NAMES = ["Wi-Fi", "Pool", "Gym", "Spa", "Parking", "Breakfast", "Minibar", "Sauna", "Shuttle", "Laundry"]
+RESERVATION_STATUSES = ["pending", "confirmed", "checked_in", "checked_out", "cancelled"]
+HOUSEKEEPING_STATUSES = ["pending", "in_progress", "completed"]
+HOUSEKEEPING_TYPES = ["cleaning", "linen", "inspection", "maintenance"]
+BOOKING_CHANNELS = ["web", "phone", "agency", "walk_in"]
+
+
+def _within(seed: int, tag: str, n: int, key: str) -> Column:
+    """A uniform reference into a parent's dense ids 1..n, NULL when n is 0."""
+    return _ref(seed, tag, n, key)
+
+
+def hotel_tables(spark: SparkSession, nations: DataFrame, scale: float, seed: int = 0,
+                 as_of: dt.datetime = dt.datetime(2026, 5, 1)) -> dict[str, DataFrame]:
+    n = {**HOTEL_FIXED, **{t: int(round(v * scale)) for t, v in HOTEL_BASE_ROWS.items()}}
+    t: dict[str, DataFrame] = {}
+    t["room_types"] = _ids(spark, n["room_types"], "room_type_id").select(
+        "room_type_id", F.element_at(F.array(*[F.lit(x) for x in ROOM_TYPE_NAMES]), F.col("room_type_id").cast("int"))
+        .alias("type_name"),
+        money_between(seed, "rt_price", 60.0, 600.0, "room_type_id").alias("base_price"))
+    t["rooms"] = _ids(spark, n["rooms"], "room_id").select(
+        "room_id", (F.floor((F.col("room_id") - 1) / 10) + 1).cast("int").alias("floor"),
+        F.concat((F.floor((F.col("room_id") - 1) / 10) + 1).cast("string"),
+                 F.lpad(F.col("room_id").cast("string"), 3, "0")).alias("room_number"),
+        _within(seed, "room_type", n["room_types"], "room_id").alias("room_type_id"),
+        (uniform(seed, "room_active", "room_id") < 0.95).alias("is_active"))
+    t["amenities"] = _ids(spark, n["amenities"], "amenity_id").select(
+        "amenity_id", F.element_at(F.array(*[F.lit(x) for x in AMENITY_NAMES]), F.col("amenity_id").cast("int"))
+        .alias("name"))
+
+    first, last = pick(seed, "g_first", FIRST_NAMES, "guest_id"), pick(seed, "g_last", LAST_NAMES, "guest_id")
+    guests = _ids(spark, n["guests"], "guest_id").withColumn("seq", F.col("guest_id"))
+    guests = pick_existing(guests, nations, "n_nationkey", seed, "nationality", "_nation")
+    names = nations.select(F.col("n_nationkey").alias("_nation"), F.col("n_name").alias("nationality"))
+    t["guests"] = guests.join(names, "_nation", "left").select(
+        "guest_id", first.alias("first_name"), last.alias("last_name"),
+        F.lower(F.concat(F.lit("guest."), F.col("guest_id").cast("string"), F.lit("@example.com"))).alias("email"),
+        F.concat(F.lit("+1-555-"), digits(seed, "g_phone", 7, "guest_id")).alias("phone"), "nationality")
+
+    ng, nr, nres = n["guests"], n["rooms"], n["reservations"]
+    check_in = F.date_sub(F.lit(as_of.date()), int_between(seed, "r_in", 0, 365, "reservation_id"))
+    t["reservations"] = _ids(spark, nres, "reservation_id").select(
+        "reservation_id", F.concat(F.lit("RES-"), F.lpad(F.col("reservation_id").cast("string"), 10, "0"))
+        .alias("reservation_code"),
+        _within(seed, "r_guest", ng, "reservation_id").alias("guest_id"),
+        _within(seed, "r_room", nr, "reservation_id").alias("room_id"),
+        check_in.alias("check_in"), F.date_add(check_in, int_between(seed, "r_nights", 1, 14, "reservation_id"))
+        .alias("check_out"),
+        int_between(seed, "r_guests", 1, 4, "reservation_id").alias("num_guests"),
+        pick(seed, "r_status", RESERVATION_STATUSES, "reservation_id").alias("status"))
+    t["bookings"] = _ids(spark, n["bookings"], "booking_id").select(
+        "booking_id", _within(seed, "b_res", nres, "booking_id").alias("reservation_id"),
+        pick(seed, "b_channel", BOOKING_CHANNELS, "booking_id").alias("channel"),
+        _time_before(seed, "b_at", as_of, 365, "booking_id").alias("booked_at"))
+    t["payments"] = _ids(spark, n["payments"], "payment_id").select(
+        "payment_id", _within(seed, "p_res", nres, "payment_id").alias("reservation_id"),
+        money_between(seed, "p_amount", 50.0, 5000.0, "payment_id", precision=12).alias("amount"),
+        pick(seed, "p_method", PAYMENT_METHODS, "payment_id").alias("method"),
+        _time_before(seed, "p_at", as_of, 365, "payment_id").alias("paid_at"))
+    t["invoices"] = _ids(spark, n["invoices"], "invoice_id").select(
+        "invoice_id", F.concat(F.lit("INV-"), F.lpad(F.col("invoice_id").cast("string"), 10, "0")).alias("invoice_number"),
+        _within(seed, "i_guest", ng, "invoice_id").alias("guest_id"),
+        _within(seed, "i_res", nres, "invoice_id").alias("reservation_id"),
+        money_between(seed, "i_total", 50.0, 5000.0, "invoice_id", precision=12).alias("total_amount"),
+        pick(seed, "i_status", ["open", "paid", "void"], "invoice_id").alias("status"))
+    t["reviews"] = _ids(spark, n["reviews"], "review_id").select(
+        "review_id", _within(seed, "rv_guest", ng, "review_id").alias("guest_id"),
+        _within(seed, "rv_room", nr, "review_id").alias("room_id"),
+        int_between(seed, "rv_rating", 1, 5, "review_id").alias("rating"),
+        pick(seed, "rv_comment", REVIEW_TITLES, "review_id").alias("comment"))
+    t["housekeeping_tasks"] = _ids(spark, n["housekeeping_tasks"], "task_id").select(
+        "task_id", _within(seed, "h_room", nr, "task_id").alias("room_id"),
+        pick(seed, "h_type", HOUSEKEEPING_TYPES, "task_id").alias("task_type"),
+        pick(seed, "h_status", HOUSEKEEPING_STATUSES, "task_id").alias("status"),
+        _time_before(seed, "h_at", as_of, 60, "task_id").alias("scheduled_at"))
+    return t
+
+
+# References of the generated hotel tables: (child, column, parent, parent key).
+HOTEL_REFERENCES = [
+    ("rooms", "room_type_id", "room_types", "room_type_id"),
+    ("reservations", "guest_id", "guests", "guest_id"),
+    ("reservations", "room_id", "rooms", "room_id"),
+    ("bookings", "reservation_id", "reservations", "reservation_id"),
+    ("payments", "reservation_id", "reservations", "reservation_id"),
+    ("invoices", "guest_id", "guests", "guest_id"),
+    ("invoices", "reservation_id", "reservations", "reservation_id"),
+    ("reviews", "guest_id", "guests", "guest_id"),
+    ("reviews", "room_id", "rooms", "room_id"),
+    ("housekeeping_tasks", "room_id", "rooms", "room_id"),
+]

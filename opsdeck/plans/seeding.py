@@ -22,13 +22,32 @@ def seed_ecom(spark: SparkSession, root: str, scale: float | None = None, seed:
     """
     categories = read_table(spark, root, "shop_categories")
     if scale is None:
-        scale = read_table(spark, root, "shop_customers", ["customer_id"]).count() / BASE_ROWS["shop_customers"]
+        scale = _stored_scale(spark, root)
     out = out or run_folder(spark, "seed_ecom", root)
-    tables = ecom_tables(spark, categories, scale, seed, as_of)
+    return write_seed(spark, ecom_tables(spark, categories, scale, seed, as_of), out)
+
+
+def write_seed(spark: SparkSession, tables: dict[str, DataFrame], out: str) -> DataFrame:
+    """Write each generated table to ``out/<name>.parquet``; ``table_name, n`` counted from the written files."""
     counts = None
     for name, df in tables.items():
         write_new(df, f"{out}/{name}.parquet")
-        c = spark.read.parquet(f"{out}/{name}.parquet").agg(F.count(F.lit(1)).alias("n")) \
-            .select(F.lit(name).alias("table_name"), "n")
+        c = (spark.read.parquet(f"{out}/{name}.parquet").agg(F.count(F.lit(1)).alias("n"))
+             .select(F.lit(name).alias("table_name"), "n"))
         counts = c if counts is None else counts.unionByName(c)
     return counts
+
+
+def _stored_scale(spark: SparkSession, root: str) -> float:
+    """The stored web-shop size as a scale: customers stored over customers at scale 1."""
+    return read_table(spark, root, "shop_customers", ["customer_id"]).count() / BASE_ROWS["shop_customers"]
+
+
+def seed_hotel(spark: SparkSession, root: str, scale: float | None = None, seed: int = 0,
+               as_of: dt.datetime = dt.datetime(2026, 5, 1), out: str | None = None) -> DataFrame:
+    """Generate the hotel database (guest nationalities from the stored nations); rows written per table."""
+    from ..operators.seeding import hotel_tables
+    nations = read_table(spark, root, "nation", ["n_nationkey", "n_name"])
+    scale = _stored_scale(spark, root) if scale is None else scale
+    out = out or run_folder(spark, "seed_hotel", root)
+    return write_seed(spark, hotel_tables(spark, nations, scale, seed, as_of), out)

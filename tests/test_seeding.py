@@ -31,3 +31,24 @@ def test_same_seed_same_rows(spark, sf001, tmp_path):
         x = table_checksum(spark.read.parquet(str(tmp_path / "a" / f"{name}.parquet"))).first()
         y = table_checksum(spark.read.parquet(str(tmp_path / "b" / f"{name}.parquet")).repartition(3)).first()
         assert x == y
+
+
+def test_seed_hotel(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+    from opsdeck.operators.seeding import HOTEL_BASE_ROWS, HOTEL_FIXED, HOTEL_REFERENCES
+    from opsdeck.plans.seeding import seed_hotel
+    from opsdeck.sources.tables import read_table
+    out = str(tmp_path / "hotel")
+    counts = {r.table_name: r.n for r in seed_hotel(spark, sf001, scale=0.03, seed=2, out=out).collect()}
+    want = {**HOTEL_FIXED, **{t: round(v * 0.03) for t, v in HOTEL_BASE_ROWS.items()}}
+    assert counts == want
+    t = {name: spark.read.parquet(f"{out}/{name}.parquet") for name in counts}
+    for child, col, parent, key in HOTEL_REFERENCES:
+        orphans = t[child].where(F.col(col).isNotNull()).join(t[parent].select(F.col(key).alias(col)), col, "left_anti")
+        assert orphans.count() == 0, (child, col)
+    assert t["reviews"].where(~F.col("rating").between(1, 5)).count() == 0
+    for name, col in [("guests", "email"), ("reservations", "reservation_code"), ("invoices", "invoice_number"),
+                      ("rooms", "room_number")]:
+        assert t[name].select(col).distinct().count() == t[name].count()
+    nations = {r.n_name for r in read_table(spark, sf001, "nation").collect()}
+    assert {r.nationality for r in t["guests"].select("nationality").distinct().collect()} <= nations
