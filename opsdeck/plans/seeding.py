@@ -51,3 +51,33 @@ def seed_hotel(spark: SparkSession, root: str, scale: float | None = None, seed:
     scale = _stored_scale(spark, root) if scale is None else scale
     out = out or run_folder(spark, "seed_hotel", root)
     return write_seed(spark, hotel_tables(spark, nations, scale, seed, as_of), out)
+
+
+def seed_hrm(spark: SparkSession, root: str, scale: float | None = None, seed: int = 0,
+             as_of: dt.datetime = dt.datetime(2026, 5, 1), out: str | None = None) -> DataFrame:
+    """Generate the HR database (organizations named after the stored regions); rows written per table."""
+    from ..operators.seeding import hrm_tables
+    regions = read_table(spark, root, "region", ["r_regionkey", "r_name"])
+    scale = _stored_scale(spark, root) if scale is None else scale
+    out = out or run_folder(spark, "seed_hrm", root)
+    return write_seed(spark, hrm_tables(spark, regions, scale, seed, as_of), out)
+
+
+def seed_erp(spark: SparkSession, root: str, scale: float | None = None, seed: int = 0,
+             as_of: dt.datetime = dt.datetime(2026, 5, 1), out: str | None = None) -> DataFrame:
+    """Generate the ERP database (company countries from the stored nations); rows written per table."""
+    from ..operators.seeding import erp_tables
+    nations = read_table(spark, root, "nation", ["n_nationkey", "n_name"])
+    scale = _stored_scale(spark, root) if scale is None else scale
+    out = out or run_folder(spark, "seed_erp", root)
+    return write_seed(spark, erp_tables(spark, nations, scale, seed, as_of), out)
+
+
+def seed_store(spark: SparkSession, root: str, scale: float | None = None, seed: int = 0,
+               as_of: dt.datetime = dt.datetime(2026, 5, 1), out: str | None = None) -> DataFrame:
+    """Generate the department-store database (store countries from the stored nations); rows per table."""
+    from ..operators.seeding import store_tables
+    nations = read_table(spark, root, "nation", ["n_nationkey", "n_name"])
+    scale = _stored_scale(spark, root) if scale is None else scale
+    out = out or run_folder(spark, "seed_store", root)
+    return write_seed(spark, store_tables(spark, nations, scale, seed, as_of), out)

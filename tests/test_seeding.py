@@ -52,3 +52,57 @@ def test_seed_hotel(spark, sf001, tmp_path):
         assert t[name].select(col).distinct().count() == t[name].count()
     nations = {r.n_name for r in read_table(spark, sf001, "nation").collect()}
     assert {r.nationality for r in t["guests"].select("nationality").distinct().collect()} <= nations
+
+
+def _check_generated(spark, out, counts, want, references, unique):
+    from pyspark.sql import functions as F
+    assert counts == want
+    t = {name: spark.read.parquet(f"{out}/{name}.parquet") for name in counts}
+    for child, col, parent, key in references:
+        orphans = t[child].where(F.col(col).isNotNull()).join(t[parent].select(F.col(key).alias(col)), col, "left_anti")
+        assert orphans.count() == 0, (child, col)
+    for name, col in unique:
+        assert t[name].select(col).distinct().count() == t[name].count(), (name, col)
+    return t
+
+
+def test_seed_hrm(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+    from opsdeck.operators.seeding import HRM_BASE_ROWS, HRM_FIXED, HRM_REFERENCES
+    from opsdeck.plans.seeding import seed_hrm
+    from opsdeck.sources.tables import read_table
+    out = str(tmp_path / "hrm")
+    counts = {r.table_name: r.n for r in seed_hrm(spark, sf001, scale=0.02, seed=1, out=out).collect()}
+    want = {**HRM_FIXED, **{k: round(v * 0.02) for k, v in HRM_BASE_ROWS.items()}}
+    t = _check_generated(spark, out, counts, want, HRM_REFERENCES,
+                         [("employees_hrm", "employee_code"), ("employees_hrm", "email")])
+    assert t["performance_reviews"].where(~F.col("rating").between(1, 5)).count() == 0
+    regions = {r.r_name for r in read_table(spark, sf001, "region").collect()}
+    assert {r.name for r in t["organizations"].collect()} <= regions
+
+
+def test_seed_erp(spark, sf001, tmp_path):
+    from opsdeck.operators.seeding import ERP_BASE_ROWS, ERP_FIXED, ERP_REFERENCES
+    from opsdeck.plans.seeding import seed_erp
+    out = str(tmp_path / "erp")
+    counts = {r.table_name: r.n for r in seed_erp(spark, sf001, scale=0.01, seed=1, out=out).collect()}
+    want = {**ERP_FIXED, **{k: round(v * 0.01) for k, v in ERP_BASE_ROWS.items()}}
+    _check_generated(spark, out, counts, want, ERP_REFERENCES,
+                     [("departments", "code"), ("projects", "code"), ("accounts", "number")])
+
+
+def test_seed_store(spark, sf001, tmp_path):
+    from opsdeck.operators.seeding import STORE_BASE_ROWS, STORE_FIXED, STORE_REFERENCES
+    from opsdeck.plans.seeding import seed_store
+    out = str(tmp_path / "store")
+    counts = {r.table_name: r.n for r in seed_store(spark, sf001, scale=0.01, seed=1, out=out).collect()}
+    want = {**STORE_FIXED, **{k: round(v * 0.01) for k, v in STORE_BASE_ROWS.items()}}
+    _check_generated(spark, out, counts, want, STORE_REFERENCES,
+                     [("products_store", "sku"), ("product_variants", "barcode"),
+                      ("sales_transactions", "receipt_number")])
+
+
+def test_codes_are_never_cut(spark):
+    from opsdeck.operators.seeding import code
+    row = spark.range(123456789, 123456790).withColumnRenamed("id", "k").select(code("X-", "k", 4).alias("c")).first()
+    assert row.c == "X-123456789"
