@@ -85,6 +85,18 @@ def create_orders(requests: DataFrame, customers: DataFrame, products: DataFrame
     return headers, lines.drop("seq")
 
 
+def take_distinct(requests: DataFrame, candidates: DataFrame, key: str, seed: int, tag: str) -> DataFrame:
+    """``seq, key``: request number i (in seq order) takes candidate number i (in a keyed random order).
+
+    No candidate is taken twice; requests beyond the number of candidates
+    get NULL.  Both numberings are per-bucket dense indexes, never a global window.
+    """
+    reqs = dense_index(requests.select("seq"), ["seq"], seq_bucket("seq"), out="_i")
+    cands = candidates.select(key).withColumn("_u", uniform(seed, tag, key))
+    cands = dense_index(cands, ["_u", key], unit_bucket("_u"), out="_i")
+    return reqs.join(cands.select("_i", key), "_i", "left").select("seq", key)
+
+
 def advance_orders(requests: DataFrame, orders: DataFrame, seed: int = 0) -> tuple[DataFrame, DataFrame]:
     """Each request moves a different random 'pending' order forward: ``(outcomes, updated orders)``.
 
@@ -92,11 +104,8 @@ def advance_orders(requests: DataFrame, orders: DataFrame, seed: int = 0) -> tup
     a keyed random draw; request number i takes order number i, so no order
     is taken twice and requests beyond the pending count get NULL.
     """
-    reqs = dense_index(requests.select("seq"), ["seq"], seq_bucket("seq"), out="_i")
     pending = orders.where(F.col("status") == F.lit("pending")).select("order_id")
-    pending = pending.withColumn("_u", uniform(seed, "advance", "order_id"))
-    pending = dense_index(pending, ["_u", "order_id"], unit_bucket("_u"), out="_i")
-    outcomes = (reqs.join(pending.select("_i", "order_id"), "_i", "left")
+    outcomes = (take_distinct(requests, pending, "order_id", seed, "advance")
                 .select("seq", "order_id",
                         F.when(F.col("order_id").isNotNull(), pick(seed, "advance_to", ADVANCE_STATUSES, "seq"))
                         .alias("new_status")))
