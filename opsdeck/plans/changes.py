@@ -104,3 +104,31 @@ def change_volume(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_keys_changed(spark: SparkSession, root: str) -> DataFrame:
     return ch.approx_keys_changed(read_table(spark, root, "change_log"))
+
+
+def replication_lag(spark: SparkSession, root: str, replica_state: str | None = None, as_of=None,
+                    replica: str = "replica2") -> DataFrame:
+    """Per replica and table: last shipped and last applied change, pending count and lag alerts.
+
+    Shipped changes are the published log of each subscribing replica.  The
+    order table's applied position comes from the state of a running order
+    replica (``replica_state``, a folder of :func:`opsdeck.streaming.jobs.start_replicate`);
+    without one, the replica is brought up to date here by draining the
+    streaming replica over the stored log.  A change of ``shop_orders`` counts
+    as applied when its seq is at or below the largest seq the replica
+    applied.  Tables without an applying replica report no applied position,
+    and raise the restore alert.  ``as_of`` defaults to the newest change.
+    """
+    from ..streaming import jobs
+    from .streams import stream_replicate
+    log = read_table(spark, root, "change_log")
+    shipped = ch.published_changes(log, ch.subscriptions_frame(spark))
+    if replica_state is None:
+        replica_state = run_folder(spark, "replication_lag", root)
+        stream_replicate(spark, root, target=replica_state)
+    upto = spark.read.parquet(f"{replica_state}/state").agg(F.max("seq")).first()[0]
+    applied = shipped.where((F.col("replica") == replica) & (F.col("table_name") == "shop_orders")
+                            & (F.col("seq") <= F.lit(upto if upto is not None else -1)))
+    if as_of is None:
+        as_of = log.agg(F.max("ts")).first()[0]
+    return ch.replication_lag(shipped, applied, as_of)
