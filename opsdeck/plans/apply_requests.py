@@ -66,6 +66,7 @@ def apply_write_requests(spark: SparkSession, root: str, seed: int = 0, out: str
                                          products.select("product_id", "unit_price"), order_hw,
                                          high_water(lines, "order_item_id"), seed)
     headers = headers.checkpoint()
+    new_lines = new_lines.join(headers.select("order_id"), "order_id", "left_semi").checkpoint()
     made = headers.select("seq", F.lit(True).alias("_ok"))
     outcomes.append(_outcome(reqs("ecom_create_order").join(made, "seq", "left"),
                              F.coalesce(F.col("_ok"), F.lit(False)),
@@ -81,6 +82,8 @@ def apply_write_requests(spark: SparkSession, root: str, seed: int = 0, out: str
 
     review_out, new_reviews = w.create_reviews(reqs("ecom_create_review"), products_after, customers,
                                                high_water(reviews, "review_id"))
+    # Outcomes and new rows are each read twice below; materialise them once.
+    review_out, new_reviews = review_out.checkpoint(), new_reviews.checkpoint()
     outcomes.append(_outcome(review_out, F.col("accepted"), F.col("error"),
                              F.when(F.col("accepted"), F.lit(1)).otherwise(F.lit(0))))
 
@@ -98,6 +101,7 @@ def apply_write_requests(spark: SparkSession, root: str, seed: int = 0, out: str
     reviews_now, voted = w.add_helpful_votes(reviews_now, reqs("ecom_update_review"))
     outcomes.append(_outcome(voted, True, rows=F.col("rows_affected")))
     advanced, _ = o.advance_orders(reqs("ecom_advance_orders"), orders, seed)
+    advanced = advanced.checkpoint()
     moved = advanced.where(F.col("order_id").isNotNull()).select("order_id", F.col("new_status").alias("_adv"))
     orders_now = (orders_now.join(moved, "order_id", "left")
                   .withColumn("status", F.coalesce("_adv", "status")).drop("_adv"))
@@ -121,7 +125,7 @@ def apply_write_requests(spark: SparkSession, root: str, seed: int = 0, out: str
 
     out = out or run_folder(spark, "apply_write_requests", root)
     write_new(new_products.drop("seq", "suffixed"), f"{out}/shop_products_added")
-    write_new(new_lines.join(headers.select("order_id"), "order_id", "left_semi"), f"{out}/order_lines_added")
+    write_new(new_lines, f"{out}/order_lines_added")
     write_new(orders_now, f"{out}/shop_orders")
     write_new(reviews_now, f"{out}/product_reviews")
     write_new(events, f"{out}/events", ["job_id"])
