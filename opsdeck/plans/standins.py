@@ -1,8 +1,8 @@
 """Hotel, ERP, HR and department-store reads run over the stored tables.
 
 The four other business databases share the web-shop's shape closely enough
-that their read routines can be exercised on web-shop (and reference
-star-schema) tables: each job below maps the stored columns onto the domain's
+that their read routines can be exercised on web-shop (and nation, region and
+supplier) tables: each job below maps the stored columns onto the domain's
 names and hands them to the generic read in :mod:`opsdeck.operators.reads`.
 """
 

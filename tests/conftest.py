@@ -10,7 +10,7 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from opsdeck.session import get_session  # noqa: E402
+from opsdeck.session import get_session
 
 
 def _data_dir() -> str:
