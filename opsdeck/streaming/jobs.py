@@ -54,15 +54,32 @@ def _start(df: DataFrame, name: str, checkpoint: str, mode: str, batch_fn, trigg
 
 # -- running run counters ----------------------------------------------------------------
 
+def distinct_stream(events: DataFrame, dedup_within: str | None) -> DataFrame:
+    """Each ``seq`` once.
+
+    Without ``dedup_within`` every seen ``seq`` stays in the state store, so
+    repeats of any lateness are caught.  With it (for example ``"2 hours"``)
+    a repeat is caught when it arrives within that delay of the newest event
+    time, and state older than the watermark is dropped, which bounds state
+    on an endless stream.
+    """
+    if dedup_within is None:
+        return events.dropDuplicates(["seq"])
+    return (events.withColumn("_event_time", F.col("ts").cast("timestamp"))
+                  .withWatermark("_event_time", dedup_within)
+                  .dropDuplicatesWithinWatermark(["seq"]))
+
+
 def start_op_stats(spark: SparkSession, source: str, target: str, buckets: int = 64,
-                   trigger: dict | None = None, max_files: int | None = None) -> StreamingQuery:
+                   trigger: dict | None = None, max_files: int | None = None,
+                   dedup_within: str | None = None) -> StreamingQuery:
     """Counters per (job_id, db, crud_type); each call (``seq``) counted once across all batches.
 
-    Streaming de-duplication keeps every seen ``seq`` in the state store (the
-    RocksDB provider keeps it on local disk, checkpointed with the query);
-    the aggregate then emits only the groups a batch changed.
+    De-duplication keeps seen ``seq`` values in the state store (see
+    :func:`distinct_stream`); the aggregate then emits only the groups a
+    batch changed.
     """
-    calls = file_stream(spark, source, "op_events", max_files).dropDuplicates(["seq"])
+    calls = distinct_stream(file_stream(spark, source, "op_events", max_files), dedup_within)
     counts = (calls.groupBy("job_id", "db", "crud_type")
                    .agg(F.count(F.lit(1)).alias("attempted"), F.count_if(F.col("success")).alias("succeeded")))
     merge = st.upsert(["job_id", "db", "crud_type"])
@@ -126,7 +143,8 @@ def read_node_health(spark: SparkSession, target: str, cooldown_s: int = 15) ->
 # -- failure alerts ------------------------------------------------------------------------
 
 def start_failure_alerts(spark: SparkSession, source: str, target: str, threshold: int = 5, buckets: int = 16,
-                         trigger: dict | None = None, max_files: int | None = None) -> StreamingQuery:
+                         trigger: dict | None = None, max_files: int | None = None,
+                         dedup_within: str | None = None) -> StreamingQuery:
     """Node faults per (db, minute); a group is alerted once, when it first reaches ``threshold``.
 
     No watermark: a fault of any lateness still counts in its own minute, so
@@ -134,7 +152,8 @@ def start_failure_alerts(spark: SparkSession, source: str, target: str, threshol
     share of all calls.
     """
     ev = file_stream(spark, source, "op_events", max_files)
-    faults = ev.where(error_class("success", "error") == "node").select("seq", "db", "ts").dropDuplicates(["seq"])
+    faults = distinct_stream(ev.where(error_class("success", "error") == "node").select("seq", "db", "ts"),
+                             dedup_within)
     per_min = (faults.groupBy("db", F.window("ts", "1 minute").alias("w"))
                      .agg(F.count(F.lit(1)).alias("node_faults"))
                      .select("db", F.col("w.start").cast("timestamp_ntz").alias("minute"), "node_faults"))

@@ -221,3 +221,13 @@ def test_replication_lag_sees_a_stale_replica(spark, sf001, tmp_path):
     fresh = replication_lag(spark, sf001).where(
         (F.col("replica") == "replica2") & (F.col("table_name") == "shop_orders")).first()
     assert fresh.pending == 0 and fresh.last_applied_seq == fresh.last_shipped_seq and not fresh.restore_alert
+
+
+def test_op_stats_with_dedup_watermark(spark, landing, tmp_path):
+    folder, rows, later = landing
+    # A watermark far wider than the made-up data's time span must give the exact answer.
+    got = _restart_twice(spark, lambda s, f, t, **k: jobs.start_op_stats(s, f, t, dedup_within="30 days", **k),
+                         jobs.read_op_stats, folder, later, str(tmp_path / "st"))
+    want = run_ops.op_stats(_spark_rows(spark, rows + later))
+    ok, msg = same_rows(got.collect(), [tuple(r) for r in want.collect()], got.columns)
+    assert ok, msg
