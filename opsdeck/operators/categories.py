@@ -89,6 +89,28 @@ def category_tree_rollup(categories: DataFrame, links: DataFrame, products: Data
              .select("category_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ["direct", "total", "active_total"]]))
 
 
+CATEGORY_ROLLUP_SQL = """
+WITH RECURSIVE up(category_id, ancestor, depth) AS (
+  SELECT category_id, category_id, 0 FROM shop_categories
+  UNION ALL
+  SELECT u.category_id, p.category_id, u.depth + 1
+  FROM up u JOIN shop_categories c ON c.category_id = u.ancestor
+  JOIN shop_categories p ON p.category_id = c.parent_category_id
+  WHERE u.depth < 100),
+links AS (
+  SELECT DISTINCT l.category_id, l.product_id, coalesce(p.is_active, false) AS active
+  FROM product_categories l JOIN shop_products p ON p.product_id = l.product_id
+  JOIN shop_categories c ON c.category_id = l.category_id),
+direct AS (SELECT category_id, COUNT(*) AS direct FROM links GROUP BY category_id),
+sub AS (
+  SELECT ancestor AS category_id, COUNT(*) AS total, COUNT(*) FILTER (WHERE active) AS active_total
+  FROM (SELECT DISTINCT u.ancestor, l.product_id, l.active FROM links l JOIN up u ON u.category_id = l.category_id)
+  GROUP BY ancestor)
+SELECT c.category_id, coalesce(d.direct, 0) AS direct, coalesce(s.total, 0) AS total,
+       coalesce(s.active_total, 0) AS active_total
+FROM shop_categories c LEFT JOIN direct d USING (category_id) LEFT JOIN sub s USING (category_id)
+"""
+
 def approx_order_total_quantiles(orders: DataFrame, accuracy: int = 10000) -> DataFrame:
     """n, p25, p50, p75 and p99 of stored totals per status (rank error about 1/accuracy)."""
     q = F.percentile_approx("total_amount", [0.25, 0.5, 0.75, 0.99], accuracy)

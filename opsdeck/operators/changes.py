@@ -119,6 +119,24 @@ def replica_compare(primary: DataFrame, replica: DataFrame, key: str) -> DataFra
     return j.select(key, verdict.alias("verdict")).where(F.col("verdict").isNotNull())
 
 
+# The stored orders stand for a replica that received nothing; the merged log is the primary.
+REPLICA_DIFF_SQL = f"""
+WITH p AS ({APPLY_ORDER_CHANGES_SQL}),
+r AS (SELECT order_id, status, total_amount FROM shop_orders)
+SELECT coalesce(p.order_id, r.order_id) AS order_id,
+       CASE WHEN r.order_id IS NULL THEN 'missing' WHEN p.order_id IS NULL THEN 'extra' ELSE 'changed' END AS verdict
+FROM p FULL OUTER JOIN r ON p.order_id = r.order_id
+WHERE p.order_id IS NULL OR r.order_id IS NULL
+   OR p.status IS DISTINCT FROM r.status OR p.total_amount IS DISTINCT FROM r.total_amount
+"""
+
+# Retention with the newest change as the reference time and three days kept.
+KEPT_CHANGES_SQL = """
+WITH a AS (SELECT max(ts) AS as_of FROM change_log)
+SELECT DISTINCT seq, ts, db, table_name, op, key FROM change_log, a
+WHERE floor((epoch_us(as_of) - epoch_us(ts)) / 86400000000.0) <= 3
+"""
+
 def verdict_counts(diff: DataFrame) -> DataFrame:
     return diff.groupBy("verdict").agg(F.count(F.lit(1)).alias("n"))
 

@@ -89,6 +89,74 @@ def check_types(tables: dict[str, DataFrame], widths=WIDTHS) -> DataFrame:
     return _union(out)
 
 
+# The same three checks asked of a SQL engine, one branch per checked column.
+UNIQUE_VALUES_SQL = """
+SELECT 'shop_customers' AS table_name, 'customer_id' AS column_name, CAST(customer_id AS VARCHAR) AS value, COUNT(*) AS n
+  FROM shop_customers WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING COUNT(*) >= 2
+UNION ALL SELECT 'shop_customers', 'email', email, COUNT(*)
+  FROM shop_customers WHERE email IS NOT NULL GROUP BY email HAVING COUNT(*) >= 2
+UNION ALL SELECT 'shop_products', 'product_id', CAST(product_id AS VARCHAR), COUNT(*)
+  FROM shop_products WHERE product_id IS NOT NULL GROUP BY product_id HAVING COUNT(*) >= 2
+UNION ALL SELECT 'shop_products', 'sku', sku, COUNT(*)
+  FROM shop_products WHERE sku IS NOT NULL GROUP BY sku HAVING COUNT(*) >= 2
+UNION ALL SELECT 'shop_categories', 'category_id', CAST(category_id AS VARCHAR), COUNT(*)
+  FROM shop_categories WHERE category_id IS NOT NULL GROUP BY category_id HAVING COUNT(*) >= 2
+UNION ALL SELECT 'product_categories', 'pc_id', CAST(pc_id AS VARCHAR), COUNT(*)
+  FROM product_categories WHERE pc_id IS NOT NULL GROUP BY pc_id HAVING COUNT(*) >= 2
+UNION ALL SELECT 'shop_orders', 'order_id', CAST(order_id AS VARCHAR), COUNT(*)
+  FROM shop_orders WHERE order_id IS NOT NULL GROUP BY order_id HAVING COUNT(*) >= 2
+UNION ALL SELECT 'shop_orders', 'order_number', order_number, COUNT(*)
+  FROM shop_orders WHERE order_number IS NOT NULL GROUP BY order_number HAVING COUNT(*) >= 2
+UNION ALL SELECT 'order_lines', 'order_item_id', CAST(order_item_id AS VARCHAR), COUNT(*)
+  FROM order_lines WHERE order_item_id IS NOT NULL GROUP BY order_item_id HAVING COUNT(*) >= 2
+UNION ALL SELECT 'product_reviews', 'review_id', CAST(review_id AS VARCHAR), COUNT(*)
+  FROM product_reviews WHERE review_id IS NOT NULL GROUP BY review_id HAVING COUNT(*) >= 2
+"""
+
+ORPHAN_REFERENCES_SQL = """
+SELECT 'shop_orders' AS table_name, c.order_id AS row_key, 'customer_id' AS column_name, c.customer_id AS value
+  FROM shop_orders c WHERE c.customer_id IS NOT NULL
+   AND NOT EXISTS (SELECT 1 FROM shop_customers p WHERE p.customer_id = c.customer_id)
+UNION ALL SELECT 'product_reviews', c.review_id, 'customer_id', c.customer_id
+  FROM product_reviews c WHERE c.customer_id IS NOT NULL
+   AND NOT EXISTS (SELECT 1 FROM shop_customers p WHERE p.customer_id = c.customer_id)
+UNION ALL SELECT 'order_lines', c.order_item_id, 'product_id', c.product_id
+  FROM order_lines c WHERE c.product_id IS NOT NULL
+   AND NOT EXISTS (SELECT 1 FROM shop_products p WHERE p.product_id = c.product_id)
+UNION ALL SELECT 'product_categories', c.pc_id, 'product_id', c.product_id
+  FROM product_categories c WHERE c.product_id IS NOT NULL
+   AND NOT EXISTS (SELECT 1 FROM shop_products p WHERE p.product_id = c.product_id)
+UNION ALL SELECT 'product_reviews', c.review_id, 'product_id', c.product_id
+  FROM product_reviews c WHERE c.product_id IS NOT NULL
+   AND NOT EXISTS (SELECT 1 FROM shop_products p WHERE p.product_id = c.product_id)
+UNION ALL SELECT 'order_lines', c.order_item_id, 'order_id', c.order_id
+  FROM order_lines c WHERE c.order_id IS NOT NULL
+   AND NOT EXISTS (SELECT 1 FROM shop_orders p WHERE p.order_id = c.order_id)
+UNION ALL SELECT 'product_categories', c.pc_id, 'category_id', c.category_id
+  FROM product_categories c WHERE c.category_id IS NOT NULL
+   AND NOT EXISTS (SELECT 1 FROM shop_categories p WHERE p.category_id = c.category_id)
+UNION ALL SELECT 'shop_categories', c.category_id, 'parent_category_id', c.parent_category_id
+  FROM shop_categories c WHERE c.parent_category_id IS NOT NULL
+   AND NOT EXISTS (SELECT 1 FROM shop_categories p WHERE p.category_id = c.parent_category_id)
+"""
+
+OVERLONG_TEXT_SQL = """
+WITH v AS (
+  SELECT 'shop_customers' AS table_name, customer_id AS row_key,
+         [('first_name', length(first_name), 50), ('last_name', length(last_name), 50), ('email', length(email), 100),
+          ('phone', length(phone), 20), ('password_hash', length(password_hash), 100), ('gender', length(gender), 10)] AS c
+    FROM shop_customers
+  UNION ALL SELECT 'shop_products', product_id, [('sku', length(sku), 50), ('name', length(name), 200)] FROM shop_products
+  UNION ALL SELECT 'shop_orders', order_id,
+         [('status', length(status), 20), ('payment_status', length(payment_status), 20),
+          ('order_number', length(order_number), 30)] FROM shop_orders
+  UNION ALL SELECT 'product_reviews', review_id, [('title', length(title), 200)] FROM product_reviews
+  UNION ALL SELECT 'shop_categories', category_id, [('name', length(name), 100)] FROM shop_categories),
+e AS (SELECT table_name, row_key, unnest(c) AS x FROM v)
+SELECT table_name, row_key, x[1] AS column_name, CAST(x[2] AS INT) AS length FROM e WHERE x[2] > x[3]
+"""
+
+
 def check_row_rules(reviews: DataFrame) -> DataFrame:
     """Reviews whose rating lies outside 1..5 (NULL passes)."""
     return (reviews.where(~F.col("rating").between(1, 5))

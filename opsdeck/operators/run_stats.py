@@ -83,6 +83,15 @@ def op_stats_rollup(events: DataFrame) -> DataFrame:
                     rate_pct("succeeded", "attempted").alias("rate"))
 
 
+OP_STATS_ROLLUP_SQL = """
+WITH calls AS (SELECT DISTINCT * FROM op_events)
+SELECT job_id, CASE GROUPING(db, crud_type) WHEN 0 THEN 'detail' WHEN 1 THEN 'db' ELSE 'job' END AS level,
+       db, crud_type, COUNT(*) AS attempted, COUNT(*) FILTER (WHERE success) AS succeeded,
+       COUNT(*) FILTER (WHERE NOT success) AS failed,
+       FLOOR((2000 * COUNT(*) FILTER (WHERE success) + COUNT(*)) / (2 * COUNT(*))) / 10.0 AS rate
+FROM calls GROUP BY GROUPING SETS ((job_id, db, crud_type), (job_id, db), (job_id))
+"""
+
 def run_summary(jobs: DataFrame, events: DataFrame) -> DataFrame:
     """One line per run: totals, rate, elapsed and throughput (attempted / elapsed, 0 if elapsed is 0 or NULL)."""
     c = _counters(distinct_calls(events.join(jobs.select("job_id"), "job_id", "left_semi"), "job_id", "success"),

@@ -65,6 +65,13 @@ PAIRS = {
     "check_delete_restrict": (quality.check_delete_restrict, quality_ops.DELETE_RESTRICT_SQL),
     "email_case_conflicts": (quality.email_case_conflicts, quality_ops.EMAIL_CONFLICTS_SQL),
     "category_paths": (quality.category_paths, cat_ops.CATEGORY_PATHS_SQL),
+    "category_tree_rollup": (quality.category_tree_rollup, cat_ops.CATEGORY_ROLLUP_SQL),
+    "check_unique": (quality.check_unique, quality_ops.UNIQUE_VALUES_SQL),
+    "check_foreign_keys": (quality.check_foreign_keys, quality_ops.ORPHAN_REFERENCES_SQL),
+    "check_types": (quality.check_types, quality_ops.OVERLONG_TEXT_SQL),
+    "op_stats_rollup": (runs.op_stats_rollup, run_ops.OP_STATS_ROLLUP_SQL),
+    "replica_compare": (changes.replica_compare, change_ops.REPLICA_DIFF_SQL),
+    "expire_changes": (changes.expire_changes, change_ops.KEPT_CHANGES_SQL),
 }
 
 
