@@ -216,6 +216,33 @@ SELECT job_id, CAST(ROW_NUMBER() OVER (PARTITION BY job_id ORDER BY seq) AS INT)
 """
 
 
+def worker_stats(events: DataFrame) -> DataFrame:
+    """Per run and worker thread: calls, failures, first and last call, and the share of the run's calls.
+
+    A stalled worker shows as an early ``last_ts`` and a small share; an
+    unbalanced pool as shares far from 100 / threads.  Calls aggregate per
+    (run, thread) with partial aggregation; the run total is a window over
+    those few rows per run.
+    """
+    c = distinct_calls(events, "job_id", "thread", "ts", "success")
+    g = (c.groupBy("job_id", "thread")
+          .agg(F.count(F.lit(1)).alias("calls"), F.count_if(~F.col("success")).alias("failed"),
+               F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
+    run_calls = F.sum("calls").over(Window.partitionBy("job_id"))
+    return g.select("job_id", "thread", "calls", "failed", "first_ts", "last_ts",
+                    rate_pct(F.col("calls"), run_calls).alias("share"))
+
+
+WORKER_STATS_SQL = """
+WITH c AS (SELECT DISTINCT job_id, seq, thread, ts, success FROM op_events),
+g AS (SELECT job_id, thread, COUNT(*) AS calls, COUNT(*) FILTER (WHERE NOT success) AS failed,
+             MIN(ts) AS first_ts, MAX(ts) AS last_ts FROM c GROUP BY job_id, thread)
+SELECT job_id, thread, calls, failed, first_ts, last_ts,
+       FLOOR((2000 * calls + SUM(calls) OVER (PARTITION BY job_id))
+             / (2 * SUM(calls) OVER (PARTITION BY job_id))) / 10.0 AS share
+FROM g
+"""
+
 def user_stats(events: DataFrame) -> DataFrame:
     """Per run and login: successes, rows touched by successes (NULL or -1 add 0), failures; plus a run total."""
     c = distinct_calls(events, "job_id", "user", "success", "rows_affected")

@@ -52,6 +52,9 @@ def log_tail(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
     return rs.log_tail(_events(spark, root), n)
 
 
+def worker_stats(spark: SparkSession, root: str) -> DataFrame:
+    return rs.worker_stats(_events(spark, root))
+
 def user_stats(spark: SparkSession, root: str) -> DataFrame:
     return rs.user_stats(_events(spark, root))
 

@@ -30,6 +30,7 @@ PAIRS = {
     "first_failures": (runs.first_failures, run_ops.FIRST_FAILURES_SQL),
     "log_tail": (runs.log_tail, run_ops.LOG_TAIL_SQL),
     "user_stats": (runs.user_stats, run_ops.USER_STATS_SQL),
+    "worker_stats": (runs.worker_stats, run_ops.WORKER_STATS_SQL),
     "activity_by_app": (runs.activity_by_app, run_ops.ACTIVITY_BY_APP_SQL),
     "op_rate_timeline": (runs.op_rate_timeline, run_ops.OP_RATE_TIMELINE_SQL),
     "ecom_read_order": (shop.ecom_read_order, read_ops.ORDER_LOOKUP_SQL),
