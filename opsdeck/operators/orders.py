@@ -45,13 +45,17 @@ def create_order_headers(requests: DataFrame, customers: DataFrame, high_water:
         money_between(seed, "hdr_tax", 2.0, 40.0, "seq").alias("tax_amount"))
 
 
-def create_orders(requests: DataFrame, customers: DataFrame, products: DataFrame, order_hw: int, line_hw: int,
-                  seed: int = 0) -> tuple[DataFrame, DataFrame]:
-    """Two-line pending orders: ``(headers, lines)``.
+LINE_COLUMNS = ["order_item_id", "order_id", "product_id", "quantity", "unit_price", "total_price", "discount"]
+
+
+def order_lines(requests: DataFrame, customers: DataFrame, products: DataFrame, order_hw: int, line_hw: int,
+                seed: int = 0) -> DataFrame:
+    """Two lines per order request, carrying the request's ``seq``, ``ts`` and drawn ``customer_id``.
 
     The two products of an order are different: the second index is drawn
     from the other m-1 positions.  With fewer than two products a request
-    creates nothing, header and lines alike.
+    creates nothing.  Materialise the result once and derive the headers
+    from it with :func:`order_headers`, so the draws and ids run once.
     """
     reqs = pick_existing(requests.select("seq", "ts"), customers, "customer_id", seed, "ord_customer", "customer_id")
     pidx, m = numbered(products, "product_id")
@@ -62,27 +66,37 @@ def create_orders(requests: DataFrame, customers: DataFrame, products: DataFrame
             .withColumn("_i2", F.pmod(F.col("_i1") + 1 + F.floor(uniform(seed, "ord_p2", "seq") * F.lit(m - 1)),
                                       F.lit(m)).cast("long")))
     reqs = assign_ids(reqs, order_hw, out="order_id")
-    lines = reqs.select("seq", "order_id", F.explode(F.array(
+    lines = reqs.select("seq", "ts", "customer_id", "order_id", F.explode(F.array(
         F.struct(F.lit(1).alias("n"), F.col("_i1").alias("_idx"), int_between(seed, "ord_q1", 1, 4, "seq").alias("quantity")),
         F.struct(F.lit(2).alias("n"), F.col("_i2").alias("_idx"), int_between(seed, "ord_q2", 1, 3, "seq").alias("quantity")),
-    )).alias("l")).select("seq", "order_id", "l.n", "l._idx", "l.quantity")
+    )).alias("l")).select("seq", "ts", "customer_id", "order_id", "l.n", "l._idx", "l.quantity")
     lines = (lines.join(pidx.select("_idx", "product_id"), "_idx").join(prices, "product_id", "left")
              .withColumn("total_price", money_between(seed, "ord_line_total", 10.0, 500.0, "seq", "n", precision=12))
              .withColumn("_line_key", F.col("seq") * 2 + F.col("n")))
-    lines = assign_ids(lines, line_hw, order="_line_key", out="order_item_id").select(
-        "order_item_id", "order_id", "product_id", "quantity", "unit_price", "total_price",
-        F.lit(0).cast("decimal(10,2)").alias("discount"), "seq")
-    sums = lines.groupBy("order_id").agg(F.sum("total_price").cast("decimal(12,2)").alias("total_amount"))
+    return assign_ids(lines, line_hw, order="_line_key", out="order_item_id").select(
+        *LINE_COLUMNS[:-1], F.lit(0).cast("decimal(10,2)").alias("discount"), "seq", "ts", "customer_id")
+
+
+def order_headers(lines: DataFrame, seed: int = 0) -> DataFrame:
+    """One pending header per order of :func:`order_lines`, its total the sum of its lines."""
+    g = (lines.groupBy("order_id")
+              .agg(F.min("seq").alias("seq"), F.min("customer_id").alias("customer_id"), F.min("ts").alias("ts"),
+                   F.sum("total_price").cast("decimal(12,2)").alias("total_amount")))
     epoch = F.unix_seconds(F.col("ts").cast("timestamp")).cast("string")
-    headers = (reqs.join(sums, "order_id")
-               .select("seq", "order_id", "customer_id", F.lit("pending").alias("status"),
-                       money_between(seed, "ord_ship", 0.0, 30.0, "seq").alias("shipping_amount"),
-                       money_between(seed, "ord_tax", 0.0, 20.0, "seq").alias("tax_amount"),
-                       "total_amount",
-                       F.concat(F.lit(ORDER_NUMBER_PREFIX), epoch, F.lit("-"), digits(seed, "ord_no", 4, "seq"))
-                       .alias("order_number"),
-                       F.col("ts").alias("order_date")))
-    return headers, lines.drop("seq")
+    return g.select("seq", "order_id", "customer_id", F.lit("pending").alias("status"),
+                    money_between(seed, "ord_ship", 0.0, 30.0, "seq").alias("shipping_amount"),
+                    money_between(seed, "ord_tax", 0.0, 20.0, "seq").alias("tax_amount"),
+                    "total_amount",
+                    F.concat(F.lit(ORDER_NUMBER_PREFIX), epoch, F.lit("-"), digits(seed, "ord_no", 4, "seq"))
+                    .alias("order_number"),
+                    F.col("ts").alias("order_date"))
+
+
+def create_orders(requests: DataFrame, customers: DataFrame, products: DataFrame, order_hw: int, line_hw: int,
+                  seed: int = 0) -> tuple[DataFrame, DataFrame]:
+    """Two-line pending orders: ``(headers, lines)``, for callers that do not materialise the lines."""
+    lines = order_lines(requests, customers, products, order_hw, line_hw, seed)
+    return order_headers(lines, seed), lines.select(*LINE_COLUMNS)
 
 
 def take_distinct(requests: DataFrame, candidates: DataFrame, key: str, seed: int, tag: str) -> DataFrame:

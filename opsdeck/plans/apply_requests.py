@@ -62,11 +62,10 @@ def apply_write_requests(spark: SparkSession, root: str, seed: int = 0, out: str
     products_after = products.select("product_id").unionByName(new_products.select("product_id"))
 
     order_hw = high_water(orders, "order_id")
-    headers, new_lines = o.create_orders(reqs("ecom_create_order"), customers,
-                                         products.select("product_id", "unit_price"), order_hw,
-                                         high_water(lines, "order_item_id"), seed)
-    headers = headers.checkpoint()
-    new_lines = new_lines.join(headers.select("order_id"), "order_id", "left_semi").checkpoint()
+    drawn = o.order_lines(reqs("ecom_create_order"), customers, products.select("product_id", "unit_price"),
+                          order_hw, high_water(lines, "order_item_id"), seed).checkpoint()
+    headers = o.order_headers(drawn, seed).checkpoint()
+    new_lines = drawn.select(*o.LINE_COLUMNS)
     made = headers.select("seq", F.lit(True).alias("_ok"))
     outcomes.append(_outcome(reqs("ecom_create_order").join(made, "seq", "left"),
                              F.coalesce(F.col("_ok"), F.lit(False)),

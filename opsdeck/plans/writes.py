@@ -121,15 +121,15 @@ def ecom_create_order(spark: SparkSession, root: str, seed: int = 0, out: str |
     that finds the headers finds their lines.
     """
     checkpoint_dir(spark)
-    headers, lines = o.create_orders(
+    drawn = o.order_lines(
         _requests(spark, root, "ecom_create_order"),
         read_table(spark, root, "shop_customers", ["customer_id"]),
         read_table(spark, root, "shop_products", ["product_id", "unit_price"]),
         high_water(read_table(spark, root, "shop_orders", ["order_id"]), "order_id"),
-        high_water(read_table(spark, root, "order_lines", ["order_item_id"]), "order_item_id"), seed)
-    headers = headers.checkpoint()
+        high_water(read_table(spark, root, "order_lines", ["order_item_id"]), "order_item_id"), seed).checkpoint()
+    headers = o.order_headers(drawn, seed)
     out = out or run_folder(spark, "ecom_create_order", root)
-    write_new(lines.join(headers.select("order_id"), "order_id", "left_semi"), f"{out}/order_lines_added")
+    write_new(drawn.select(*o.LINE_COLUMNS), f"{out}/order_lines_added")
     write_new(headers, f"{out}/orders_added")
     return spark.read.parquet(f"{out}/orders_added").select(
         "seq", "order_id", "customer_id", "status", "shipping_amount", "tax_amount", "total_amount", "order_number")
