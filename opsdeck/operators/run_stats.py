@@ -96,6 +96,16 @@ def run_summary(jobs: DataFrame, events: DataFrame) -> DataFrame:
     """One line per run: totals, rate, elapsed and throughput (attempted / elapsed, 0 if elapsed is 0 or NULL)."""
     c = _counters(distinct_calls(events.join(jobs.select("job_id"), "job_id", "left_semi"), "job_id", "success"),
                   "job_id")
+    return _summary(jobs, c)
+
+
+def summary_from_counters(jobs: DataFrame, counters: DataFrame) -> DataFrame:
+    """``run_summary`` from already computed ``op_stats`` rows: per-run sums, no second pass over the log."""
+    c = counters.groupBy("job_id").agg(F.sum("attempted").alias("attempted"), F.sum("succeeded").alias("succeeded"))
+    return _summary(jobs, c)
+
+
+def _summary(jobs: DataFrame, c: DataFrame) -> DataFrame:
     j = jobs.select("job_id", "env", "elapsed")
     att = F.coalesce("attempted", F.lit(0)).cast("long")
     ok = F.coalesce("succeeded", F.lit(0)).cast("long")
