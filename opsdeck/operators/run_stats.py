@@ -41,8 +41,8 @@ def classify_errors(events: DataFrame) -> DataFrame:
 ERROR_CLASS_SQL = """
 SELECT DISTINCT seq, job_id, db, op, success, error,
   CASE WHEN success THEN NULL
-       WHEN COALESCE(error, '') SIMILAR TO '.*(28000|08001|08004|08007|4060|927|08S01|10054|258).*'
-         OR lower(COALESCE(error, '')) SIMILAR TO '.*(restore|broken|timeout|readonly).*'
+       WHEN regexp_matches(COALESCE(error, ''), '28000|08001|08004|08007|4060|927|08S01|10054|258')
+         OR regexp_matches(lower(COALESCE(error, '')), 'restore|broken|timeout|readonly')
        THEN 'node' ELSE 'logic' END AS error_class
 FROM op_events
 """
@@ -345,3 +345,21 @@ def node_availability(events: DataFrame, cooldown_s: int = 15, bucket_size: int
     mark_us = F.unix_micros(latest["ts"].cast("timestamp"))
     blocked = F.coalesce((latest["mark"] == "fail") & (ts_us < mark_us + F.lit(cooldown_s * 1_000_000)), F.lit(False))
     return j.select("seq", "node", "db", blocked.alias("blocked"), latest["seq"].alias("mark_seq"))
+
+
+NODE_AVAILABILITY_SQL = """
+WITH c AS (SELECT DISTINCT seq, ts, node, db, success, error FROM op_events WHERE node IS NOT NULL),
+m AS (
+  SELECT *, CASE WHEN success THEN 'ok'
+                 WHEN regexp_matches(COALESCE(error, ''), '28000|08001|08004|08007|4060|927|08S01|10054|258')
+                   OR regexp_matches(lower(COALESCE(error, '')), 'restore|broken|timeout|readonly') THEN 'fail'
+            END AS mark FROM c),
+p AS (
+  SELECT seq, node, db, ts,
+         last_value(CASE WHEN mark IS NOT NULL THEN seq END IGNORE NULLS) OVER w AS mark_seq,
+         last_value(mark IGNORE NULLS) OVER w AS last_mark,
+         last_value(CASE WHEN mark IS NOT NULL THEN ts END IGNORE NULLS) OVER w AS mark_ts
+  FROM m WINDOW w AS (PARTITION BY node, db ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT seq, node, db, COALESCE(last_mark = 'fail' AND ts - mark_ts < INTERVAL 15 SECOND, false) AS blocked, mark_seq
+FROM p
+"""

@@ -273,8 +273,8 @@ def start_ingest_op_events(spark: SparkSession, source: str, target: str,
     return _start(ev, "ingest_op_events", f"{target}/_checkpoint", "append", step, trigger)
 
 
-NODE_FAULT_SQL = """(NOT success AND (COALESCE(error, '') SIMILAR TO '.*(28000|08001|08004|08007|4060|927|08S01|10054|258).*'
-         OR lower(COALESCE(error, '')) SIMILAR TO '.*(restore|broken|timeout|readonly).*'))"""
+NODE_FAULT_SQL = """(NOT success AND (regexp_matches(COALESCE(error, ''), '28000|08001|08004|08007|4060|927|08S01|10054|258')
+         OR regexp_matches(lower(COALESCE(error, '')), 'restore|broken|timeout|readonly')))"""
 
 NODE_HEALTH_SQL = f"""
 WITH c AS (SELECT DISTINCT seq, ts, node, db, success, error FROM op_events WHERE node IS NOT NULL),

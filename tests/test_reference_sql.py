@@ -31,6 +31,7 @@ PAIRS = {
     "log_tail": (runs.log_tail, run_ops.LOG_TAIL_SQL),
     "user_stats": (runs.user_stats, run_ops.USER_STATS_SQL),
     "worker_stats": (runs.worker_stats, run_ops.WORKER_STATS_SQL),
+    "node_availability": (runs.node_availability, run_ops.NODE_AVAILABILITY_SQL),
     "activity_by_app": (runs.activity_by_app, run_ops.ACTIVITY_BY_APP_SQL),
     "op_rate_timeline": (runs.op_rate_timeline, run_ops.OP_RATE_TIMELINE_SQL),
     "ecom_read_order": (shop.ecom_read_order, read_ops.ORDER_LOOKUP_SQL),
@@ -91,3 +92,13 @@ def test_matches_reference_sql_larger(spark, sf01, name):
     job, sql = PAIRS[name]
     ok, msg = compare(job(spark, sf01), sf01, sql)
     assert ok, msg
+
+
+@pytest.mark.parametrize("name", ["node_availability", "classify_errors"])
+def test_node_rules_on_node_bearing_calls(spark, data_dir, name):
+    """Only the largest scale records server nodes; its error texts include trailing newlines."""
+    import os
+    root = os.path.join(data_dir, "sf0.1")
+    job, sql = PAIRS[name]
+    ok, msg = compare(job(spark, root), root, sql)
+    assert ok, msg
