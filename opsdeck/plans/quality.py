@@ -71,6 +71,10 @@ def table_row_counts(spark: SparkSession, root: str, tables=AUDITED_TABLES) -> D
     return spark.createDataFrame(rows, "table_name string, n long, error string")
 
 
+# Row counts of every audited table asked of a SQL engine, one branch per table.
+ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS n, CAST(NULL AS VARCHAR) AS error FROM {t}" for t in AUDITED_TABLES)
+
 def _is_empty(spark: SparkSession, path: str, name: str) -> bool:
     try:
         return spark.read.schema(SCHEMAS[name]).parquet(path).isEmpty()
