@@ -233,10 +233,15 @@ def violations(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def audit_counts(tables: dict[str, DataFrame], found: DataFrame) -> DataFrame:
-    """(table_name, rule, n, rows_quarantined) from the violation rows."""
+    """(table_name, rule, n, rows_quarantined) from the stored violation rows.
+
+    For 'unique', n counts duplicated values: the distinct (column, value)
+    pairs among the violation rows, so the tables are not scanned again.
+    """
     per_rule = found.groupBy("table_name", "rule").agg(F.count_distinct("row_key").alias("rows_quarantined"))
-    uniq_n = (check_unique(tables).groupBy("table_name").agg(F.count(F.lit(1)).alias("n"))
-              .withColumn("rule", F.lit("unique")))
+    uniq_n = (found.where(F.col("rule") == "unique").groupBy("table_name")
+                   .agg(F.count_distinct("column_name", "detail").alias("n"))
+                   .withColumn("rule", F.lit("unique")))
     other_n = (found.where(F.col("rule") != "unique").groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("n")))
     n = uniq_n.select("table_name", "rule", "n").unionByName(other_n)
     return n.join(per_rule, ["table_name", "rule"], "inner").select("table_name", "rule", "n", "rows_quarantined")
