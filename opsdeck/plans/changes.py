@@ -87,11 +87,19 @@ def expire_changes(spark: SparkSession, root: str, as_of=None, keep: int = 3, ou
     return spark.read.parquet(f"{out}/change_log").select("seq", "ts", "db", "table_name", "op", "key")
 
 
-def replica_compare(spark: SparkSession, root: str) -> DataFrame:
-    """Up-to-date orders (merged log) against the stored orders standing for a replica that got nothing."""
+def replica_compare(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Up-to-date orders (merged log) against the stored orders standing for a replica that got nothing.
+
+    Writes the differing keys and, from that stored copy, the number of keys per
+    verdict, so the two outputs always agree; returns the differing keys.
+    """
     merged, _ = merged_orders(spark, root)
     replica = read_table(spark, root, "shop_orders", ORDER_COLS)
-    return ch.replica_compare(merged, replica, "order_id")
+    out = out or run_folder(spark, "replica_compare", root)
+    write_new(ch.replica_compare(merged, replica, "order_id"), f"{out}/diff")
+    diff = spark.read.parquet(f"{out}/diff")
+    write_new(ch.verdict_counts(diff), f"{out}/counts")
+    return diff
 
 
 def published_changes(spark: SparkSession, root: str) -> DataFrame:

@@ -34,3 +34,4 @@ def test_rollup_total_is_distinct_calls(spark, odd_dir):
     want = {r.job_id: r.n for r in events.groupBy("job_id").agg(F.count_distinct("seq").alias("n")).collect()}
     got = {r.job_id: r.attempted for r in runs.op_stats_rollup(spark, odd_dir).where(F.col("level") == "job").collect()}
     assert got == want
+
