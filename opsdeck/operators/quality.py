@@ -245,3 +245,37 @@ def audit_counts(tables: dict[str, DataFrame], found: DataFrame) -> DataFrame:
     other_n = (found.where(F.col("rule") != "unique").groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("n")))
     n = uniq_n.select("table_name", "rule", "n").unionByName(other_n)
     return n.join(per_rule, ["table_name", "rule"], "inner").select("table_name", "rule", "n", "rows_quarantined")
+
+
+# The audit's counts from the four checks above; a 'unique' violation names every row holding the value.
+AUDIT_COUNTS_SQL = f"""
+WITH u AS ({UNIQUE_VALUES_SQL}),
+f AS ({ORPHAN_REFERENCES_SQL}),
+l AS ({OVERLONG_TEXT_SQL}),
+r AS ({ROW_RULES_SQL}),
+kv AS (
+  SELECT 'shop_customers' AS t, customer_id AS k, 'customer_id' AS c, CAST(customer_id AS VARCHAR) AS v FROM shop_customers
+  UNION ALL SELECT 'shop_customers', customer_id, 'email', email FROM shop_customers
+  UNION ALL SELECT 'shop_products', product_id, 'product_id', CAST(product_id AS VARCHAR) FROM shop_products
+  UNION ALL SELECT 'shop_products', product_id, 'sku', sku FROM shop_products
+  UNION ALL SELECT 'shop_categories', category_id, 'category_id', CAST(category_id AS VARCHAR) FROM shop_categories
+  UNION ALL SELECT 'product_categories', pc_id, 'pc_id', CAST(pc_id AS VARCHAR) FROM product_categories
+  UNION ALL SELECT 'shop_orders', order_id, 'order_id', CAST(order_id AS VARCHAR) FROM shop_orders
+  UNION ALL SELECT 'shop_orders', order_id, 'order_number', order_number FROM shop_orders
+  UNION ALL SELECT 'order_lines', order_item_id, 'order_item_id', CAST(order_item_id AS VARCHAR) FROM order_lines
+  UNION ALL SELECT 'product_reviews', review_id, 'review_id', CAST(review_id AS VARCHAR) FROM product_reviews),
+v AS (
+  SELECT kv.t AS table_name, kv.k AS row_key, 'unique' AS rule
+  FROM kv JOIN u ON u.table_name = kv.t AND u.column_name = kv.c AND u.value = kv.v
+  UNION ALL SELECT table_name, row_key, 'foreign_key' FROM f
+  UNION ALL SELECT table_name, row_key, 'length' FROM l
+  UNION ALL SELECT 'product_reviews', review_id, 'range' FROM r),
+n AS (
+  SELECT table_name, 'unique' AS rule, COUNT(*) AS n FROM u GROUP BY table_name
+  UNION ALL SELECT table_name, 'foreign_key', COUNT(*) FROM f GROUP BY table_name
+  UNION ALL SELECT table_name, 'length', COUNT(*) FROM l GROUP BY table_name
+  UNION ALL SELECT 'product_reviews', 'range', COUNT(*) FROM r HAVING COUNT(*) > 0)
+SELECT n.table_name, n.rule, n.n, q.rows_quarantined
+FROM n JOIN (SELECT table_name, rule, COUNT(DISTINCT row_key) AS rows_quarantined FROM v GROUP BY 1, 2) q
+  USING (table_name, rule)
+"""

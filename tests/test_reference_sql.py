@@ -32,6 +32,7 @@ PAIRS = {
     "user_stats": (runs.user_stats, run_ops.USER_STATS_SQL),
     "worker_stats": (runs.worker_stats, run_ops.WORKER_STATS_SQL),
     "table_row_counts": (quality.table_row_counts, quality.ROW_COUNTS_SQL),
+    "data_quality_audit": (quality.data_quality_audit, quality_ops.AUDIT_COUNTS_SQL),
     "node_availability": (runs.node_availability, run_ops.NODE_AVAILABILITY_SQL),
     "activity_by_app": (runs.activity_by_app, run_ops.ACTIVITY_BY_APP_SQL),
     "op_rate_timeline": (runs.op_rate_timeline, run_ops.OP_RATE_TIMELINE_SQL),
