@@ -5,18 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.tables import table_path
-from . import benchmark_overlap, byte_bpe, main_text, quality_rules, weak_quality, web_archive
+from . import (benchmark_overlap, byte_bpe, jaccard_join, main_text, private_data, quality_rules, repeated_spans, weak_quality,
+               web_archive)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Link documents whose three-word shingles agree to nine tenths."""
+    return jaccard_join.link_texts(_table(spark, root, "documents"), width=3, percent=90)
+
+
 def text_quality(spark: SparkSession, root: str) -> DataFrame:
     """Judge every document by rules that adapt to its language and source."""
     return quality_rules.judge_quality(_table(spark, root, "documents"))
 
 
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Find addresses and numbers of persons in every document."""
+    return private_data.find_private(_table(spark, root, "documents")).drop("found")
+
+
 def page_archive(spark: SparkSession, root: str) -> DataFrame:
     """Write all pages as WARC files, read them back and list their captures from the index."""
     archive = web_archive.archive_pages(_table(spark, root, "pages"))
@@ -29,6 +40,11 @@ def page_text(spark: SparkSession, root: str) -> DataFrame:
     return main_text.extract_text(_table(spark, root, "pages"))
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Remove passages of 50 bytes or more that an earlier document holds."""
+    return repeated_spans.remove_repeats(_table(spark, root, "documents"))
+
+
 def token_ids(spark: SparkSession, root: str) -> DataFrame:
     """Encode every document to token ids and prove the way back."""
     return byte_bpe.encode_texts(_table(spark, root, "documents"), with_ids=False)

@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterator
 from random import Random
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -226,3 +227,16 @@ def redact(text: str, spans: str) -> str:
             out += [text[done:int(start)], f"[{kind.upper()}]"]
         done = max(done, int(end))
     return "".join([*out, text[done:]])
+
+
+def redact_documents(docs: DataFrame, private: DataFrame) -> DataFrame:
+    """`docs` with the spans that `find_private` found for each doc_id replaced in text; n_chars follows the text."""
+    spans = staged(private.where("spans != ''").groupBy("doc_id").agg(F.max("spans").alias("spans")), "redactions")
+
+    @F.pandas_udf("string")
+    def redacted(text: pd.Series, spans: pd.Series) -> pd.Series:
+        return pd.Series([redact(t, s) if s and t else t for t, s in zip(text, spans, strict=True)], dtype=object)
+
+    joined = docs.join(spans.select(F.col("doc_id").alias("of_doc"), F.col("spans").alias("of_spans")), F.col("doc_id") == F.col("of_doc"), "left")
+    changed = joined.withColumn("text", redacted("text", "of_spans"))
+    return changed.withColumn("n_chars", F.when(F.col("of_spans").isNotNull(), F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(docs.columns)
