@@ -36,8 +36,7 @@ class Stretches:
         if len(b.data) < least:
             self.text, self.start, self.count, self.rank, self.whole = (np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
             return
-        at = np.arange(len(b.data) - length + 1)
-        low = b.hashes(at, at + length, False)
+        low = b.rolling(length)
         width = 1
         while 2 * width <= span:
             low = np.minimum(low[:-width], low[width:])
@@ -121,37 +120,27 @@ def _repeats(excerpts: DataFrame, length: int, least: int) -> DataFrame:
     """Byte ranges (doc_id, start, end) that windows found in a smaller document cover."""
 
     def stretch(batch: pa.RecordBatch) -> dict | None:
-        parts = []
+        parts, texts = [], []
         for b in blocks(batch.column("text")):
             s = Stretches(b, length, least)
             parts.append({"doc_id": _ids(batch, b)[s.text], "start": s.start - b.bounds[s.text] + batch.column("offset").to_numpy()[b.first:b.last][s.text],
-                          "count": s.count, "rank": s.rank.view(np.int64), "whole": s.whole.view(np.int64)})
-        return _gather(parts, {"doc_id": np.int64, "start": np.int64, "count": np.int32, "rank": np.int64, "whole": np.int64})
-
-    # equal stretches hold equal windows: all but the first are repeats
-    earliest = F.first("doc_id").over(W.partitionBy("whole").orderBy("doc_id"))
-    stretches = staged(map_batches(excerpts, stretch, "doc_id long, start long, count int, rank long, whole long").withColumn("repeat", earliest < F.col("doc_id")), "stretches")
-    whole = stretches.where("repeat").select("doc_id", "start", (F.col("start") + F.col("count") + (least - 1)).alias("end"))
-
-    # different stretches of one rank may still share some windows
-    different = stretches.where("not repeat").groupBy("rank").agg(F.min("whole").alias("a"), F.max("whole").alias("z")).where("a != z").select("rank")
-    open_ = stretches.where("not repeat").join(different, "rank").groupBy("doc_id").agg(F.collect_list("whole").alias("wholes"))
-
-    def split(batch: pa.RecordBatch) -> dict | None:
-        parts = []
-        for b in blocks(batch.column("text")):
-            s = Stretches(b, length, least)
-            keep = _among(s.whole, s.text, batch.column("wholes"), b)
-            count, text = s.count[keep], s.text[keep]
-            at = np.repeat(s.start[keep] - np.concatenate([[0], np.cumsum(count)[:-1]]) if len(count) else count, count) + np.arange(count.sum())
-            text = np.repeat(text, count)
-            parts.append({"rank": b.hashes(at, at + least, False).view(np.int64), "doc_id": _ids(batch, b)[text],
-                          "start": at - b.bounds[text] + batch.column("offset").to_numpy()[b.first:b.last][text]})
-        return _gather(parts, {"rank": np.int64, "doc_id": np.int64, "start": np.int64})
-
-    windows = map_batches(excerpts.join(open_, "doc_id"), split, "rank long, doc_id long, start long")
-    single = windows.withColumn("first", F.first("doc_id").over(W.partitionBy("rank").orderBy("doc_id"))).where("first < doc_id")
-    return whole.unionByName(single.select("doc_id", "start", (F.col("start") + least).alias("end")))
+                          "rank": s.rank.view(np.int64)})
+            raw = b.data.tobytes()
+            texts += [raw[a:z] for a, z in zip(s.start.tolist(), (s.start + s.count + least - 1).tolist(), strict=True)]
+        return _gather(parts, {"doc_id": np.int64, "start": np.int64, "rank": np.int64}) | {"text": pa.array(texts, pa.binary())} if parts else None
+
+    # One shuffle by rank serves all steps: equal stretches and equal windows have equal ranks.
+    of_rank, of_text = W.partitionBy("rank"), W.partitionBy("rank", "text").orderBy("doc_id")
+    stretches = map_batches(excerpts, stretch, "doc_id long, start long, rank long, text binary").repartition("rank").select(
+        "*", (F.first("doc_id").over(of_text) < F.col("doc_id")).alias("repeat")).withColumn("alone", F.min("text").over(of_rank) == F.max("text").over(of_rank))
+    # Of equal stretches all but the first repeat as a whole.  Different ones of one rank may still share single windows.
+    size = F.octet_length("text")
+    window = lambda i: F.struct(F.xxhash64(F.substring("text", i + 1, F.lit(least))).alias("window"), (F.col("start") + i).alias("start"), F.lit(least).alias("size"))
+    parts = F.when(F.col("repeat"), F.array(F.struct(F.lit(0).cast("long").alias("window"), "start", size.alias("size")))).when(
+        ~F.col("alone"), F.transform(F.sequence(F.lit(0), size - least), window))
+    found = stretches.select("rank", "doc_id", "repeat", F.explode(parts).alias("p")).select("rank", "doc_id", "repeat", "p.*")
+    first = F.first("doc_id").over(W.partitionBy("rank", "repeat", "window").orderBy("doc_id"))
+    return found.withColumn("first", first).where("repeat or first < doc_id").select("doc_id", "start", (F.col("start") + F.col("size")).alias("end"))
 
 
 def remove_repeats(docs: DataFrame, least: int = LEAST_BYTES) -> DataFrame:

@@ -32,9 +32,12 @@ ALPHANUMERIC[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range
 
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that every input bit reaches every output bit."""
-    h = (h ^ (h >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
-    h = (h ^ (h >> np.uint64(33))) * np.uint64(0xC4CEB9FE1A85EC53)
-    return h ^ (h >> np.uint64(33))
+    h = h ^ (h >> np.uint64(33))
+    h *= np.uint64(0xFF51AFD7ED558CCD)
+    h ^= h >> np.uint64(33)
+    h *= np.uint64(0xC4CEB9FE1A85EC53)
+    h ^= h >> np.uint64(33)
+    return h
 
 
 _powers: dict[str, np.ndarray] = {"grow": np.ones(1, np.uint64), "shrink": np.ones(1, np.uint64)}
@@ -82,6 +85,14 @@ class Block:
         np.cumsum(run, out=run)
         return mix((run[ends] - run[starts]) * powers("shrink", n + 1)[starts])
 
+    def rolling(self, length: int) -> np.ndarray:
+        """The hash of every run of `length` bytes."""
+        n = len(self.data)
+        run = np.zeros(n + 1, np.uint64)
+        np.multiply(_BYTE[self.data], powers("grow", n), out=run[1:])
+        np.cumsum(run, out=run)
+        return mix((run[length:] - run[:-length]) * powers("shrink", n + 1)[:n + 1 - length])
+
 
 def blocks(column: pa.Array, most: int = BLOCK_BYTES) -> Iterator[Block]:
     """Cut a binary column into blocks of whole texts; a null text counts as empty."""
