@@ -120,27 +120,40 @@ def _repeats(excerpts: DataFrame, length: int, least: int) -> DataFrame:
     """Byte ranges (doc_id, start, end) that windows found in a smaller document cover."""
 
     def stretch(batch: pa.RecordBatch) -> dict | None:
-        parts, texts = [], []
+        parts = []
         for b in blocks(batch.column("text")):
             s = Stretches(b, length, least)
             parts.append({"doc_id": _ids(batch, b)[s.text], "start": s.start - b.bounds[s.text] + batch.column("offset").to_numpy()[b.first:b.last][s.text],
-                          "rank": s.rank.view(np.int64)})
+                          "count": s.count, "rank": s.rank.view(np.int64), "whole": s.whole.view(np.int64)})
+        return _gather(parts, {"doc_id": np.int64, "start": np.int64, "count": np.int64, "rank": np.int64, "whole": np.int64})
+
+    # Equal stretches have equal ranks.  All but the first of them repeat as a whole; different ones of one rank may share single windows.
+    of_rank, of_whole = W.partitionBy("rank"), W.partitionBy("rank", "whole").orderBy("doc_id")
+    stretches = map_batches(excerpts, stretch, "doc_id long, start long, count long, rank long, whole long").repartition("rank")
+    judged = stretches.withColumns({"repeat": F.first("doc_id").over(of_whole) < F.col("doc_id"), "alone": F.min("whole").over(of_rank) == F.max("whole").over(of_rank)})
+    judged = staged(judged.where("repeat or not alone").select("doc_id", F.when(F.col("repeat"), F.col("start")).alias("start"),
+                                                               F.when(F.col("repeat"), F.col("start") + F.col("count") + (least - 1)).alias("end"),
+                                                               F.when(~F.col("repeat"), F.col("whole")).alias("whole")), "stretches")
+    open_ = judged.where("whole is not null").groupBy("doc_id").agg(F.collect_list("whole").alias("wholes"))
+
+    def text_of(batch: pa.RecordBatch) -> dict | None:
+        parts, texts = [], []
+        for b in blocks(batch.column("text")):
+            s = Stretches(b, length, least)
+            keep = _among(s.whole, s.text, batch.column("wholes"), b)
+            start, text = s.start[keep], s.text[keep]
+            parts.append({"doc_id": _ids(batch, b)[text], "start": start - b.bounds[text] + batch.column("offset").to_numpy()[b.first:b.last][text],
+                          "rank": s.rank[keep].view(np.int64)})
             raw = b.data.tobytes()
-            texts += [raw[a:z] for a, z in zip(s.start.tolist(), (s.start + s.count + least - 1).tolist(), strict=True)]
+            texts += [raw[a:z] for a, z in zip(start.tolist(), (start + s.count[keep] + least - 1).tolist(), strict=True)]
         return _gather(parts, {"doc_id": np.int64, "start": np.int64, "rank": np.int64}) | {"text": pa.array(texts, pa.binary())} if parts else None
 
-    # One shuffle by rank serves all steps: equal stretches and equal windows have equal ranks.
-    of_rank, of_text = W.partitionBy("rank"), W.partitionBy("rank", "text").orderBy("doc_id")
-    stretches = map_batches(excerpts, stretch, "doc_id long, start long, rank long, text binary").repartition("rank").select(
-        "*", (F.first("doc_id").over(of_text) < F.col("doc_id")).alias("repeat")).withColumn("alone", F.min("text").over(of_rank) == F.max("text").over(of_rank))
-    # Of equal stretches all but the first repeat as a whole.  Different ones of one rank may still share single windows.
-    size = F.octet_length("text")
-    window = lambda i: F.struct(F.xxhash64(F.substring("text", i + 1, F.lit(least))).alias("window"), (F.col("start") + i).alias("start"), F.lit(least).alias("size"))
-    parts = F.when(F.col("repeat"), F.array(F.struct(F.lit(0).cast("long").alias("window"), "start", size.alias("size")))).when(
-        ~F.col("alone"), F.transform(F.sequence(F.lit(0), size - least), window))
-    found = stretches.select("rank", "doc_id", "repeat", F.explode(parts).alias("p")).select("rank", "doc_id", "repeat", "p.*")
-    first = F.first("doc_id").over(W.partitionBy("rank", "repeat", "window").orderBy("doc_id"))
-    return found.withColumn("first", first).where("repeat or first < doc_id").select("doc_id", "start", (F.col("start") + F.col("size")).alias("end"))
+    window = lambda i: F.struct(F.xxhash64(F.substring("text", i + 1, F.lit(least))).alias("window"), (F.col("start") + i).alias("start"))
+    windows = (map_batches(excerpts.join(open_, "doc_id"), text_of, "doc_id long, start long, rank long, text binary").repartition("rank")
+               .select("rank", "doc_id", F.explode(F.transform(F.sequence(F.lit(0), F.octet_length("text") - least), window)).alias("w")).select("rank", "doc_id", "w.*"))
+    first = F.first("doc_id").over(W.partitionBy("rank", "window").orderBy("doc_id"))
+    single = windows.withColumn("first", first).where("first < doc_id").select("doc_id", "start", (F.col("start") + least).alias("end"))
+    return judged.where("end is not null").select("doc_id", "start", "end").unionByName(single)
 
 
 def remove_repeats(docs: DataFrame, least: int = LEAST_BYTES) -> DataFrame:
