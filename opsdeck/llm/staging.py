@@ -24,16 +24,21 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 BATCH_ROWS = 1000
 """Rows handled at a time, so that a task's memory does not follow the size of its Arrow batches."""
 
+TYPES = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(), "string": pa.string(), "binary": pa.binary()}
+TYPES |= {f"array<{name}>": pa.list_(kind) for name, kind in TYPES.items()}
+
 
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], dict | None], schema: str) -> DataFrame:
     """Apply a function from an Arrow batch to columns of the given schema, batch by batch."""
-    names = [part.strip().split()[0] for part in schema.split(",")]
+    fields = [(name, TYPES[kind]) for name, kind in (part.split() for part in schema.split(","))]
+
+    def column(values, kind: pa.DataType) -> pa.Array:
+        return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(at, BATCH_ROWS) for b in batches for at in range(0, b.num_rows, BATCH_ROWS)):
             if columns := function(batch):
-                yield pa.RecordBatch.from_arrays([pa.array(columns[n]) if not isinstance(columns[n], pa.Array) else columns[n]
-                                                  for n in names], names)
+                yield pa.RecordBatch.from_arrays([column(columns[name], kind) for name, kind in fields], [name for name, _ in fields])
 
     return df.mapInArrow(run, schema)
 
