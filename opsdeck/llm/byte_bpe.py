@@ -27,7 +27,7 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 """Pieces of a text that are encoded each for itself."""
 
 LEAF_BYTES = 24
-CACHED_PIECES = 400_000
+CACHED_PIECES = 200_000
 NO_TOKEN = 1 << 40
 
 

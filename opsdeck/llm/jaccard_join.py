@@ -18,7 +18,7 @@ from .components import components
 from .staging import as_bytes, map_batches, staged
 from .words import SPACED, blocks, mix, windows
 
-TASK_SHINGLES = 3_000_000
+TASK_SHINGLES = 1_500_000
 """Shingles that one task searches together; larger blocks are cut, and every two cuts are searched in a task."""
 
 

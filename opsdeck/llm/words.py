@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 """Texts are taken together up to this many bytes; a longer text is a block of its own."""
 
 _GROW = np.uint64(0x9E3779B97F4A7C15)
