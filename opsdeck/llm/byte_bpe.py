@@ -139,11 +139,13 @@ def encode_texts(docs: DataFrame, ranks_file: str | None = None, with_ids: bool
     token_ids.  A null or empty text has no tokens; repeated rows each get a row; an empty table gives none.
     The rank table, of a fixed size, goes to every executor once.
     """
-    shared = docs.sparkSession.sparkContext.broadcast({"ranks": read_ranks(ranks_file or default_ranks_file())})
+    shared = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_file or default_ranks_file()))
+    coders: list[BytePairs] = []  # filled in each task, and gone with it
 
     def encode(batch: pa.RecordBatch) -> dict:
-        store = shared.value  # lives as long as the worker, and with it the pieces encoded so far
-        coder = store.get("coder") or store.setdefault("coder", BytePairs(store["ranks"]))
+        if not coders:
+            coders.append(BytePairs(shared.value))
+        coder = coders[0]
         out: dict = {"doc_id": batch.column("doc_id"), "n_tokens": [], "ids_sha256": [], "decoded_sha256": [], "token_ids": []}
         for text in batch.column("text"):
             packed = coder.encode(text.as_py() or "")

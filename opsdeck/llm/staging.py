@@ -16,9 +16,16 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 
     The work above it then runs once, and a lost executor never repeats it.
     """
-    path = scratch_path(df.sparkSession, "text", name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = scratch_path(spark, "text", name)
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, str(BATCH_ROWS))  # rows hold whole texts: the default number takes much memory in every task
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(size, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 BATCH_ROWS = 1000
