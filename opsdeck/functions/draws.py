@@ -28,9 +28,10 @@ def int_between(seed: int, tag: str, lo: int, hi: int, *keys) -> Column:
 
 
 def money_between(seed: int, tag: str, lo: float, hi: float, *keys, precision: int = 10) -> Column:
-    """Uniform amount in [lo, hi) rounded to cents."""
-    v = uniform_between(seed, tag, lo, hi, *keys)
-    return F.round(v.cast(f"decimal({precision + 4},4)"), 2).cast(f"decimal({precision},2)")
+    """Uniform amount in whole cents in [lo, hi); ``hi`` itself is never drawn."""
+    first, last = round(lo * 100), round(hi * 100)
+    cents = F.floor(uniform(seed, tag, *keys) * F.lit(last - first)) + F.lit(first)
+    return (cents.cast(f"decimal({precision + 2},0)") / F.lit(100)).cast(f"decimal({precision},2)")
 
 
 def pick(seed: int, tag: str, values: list, *keys) -> Column:

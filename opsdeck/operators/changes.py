@@ -92,13 +92,14 @@ SELECT key, json_extract_string(row, '$.status'),
 
 def table_checksum(df: DataFrame) -> DataFrame:
     """Row count and an order-independent digest (sum of 64-bit row hashes, exact in decimal)."""
-    h = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
+    # the hash skips NULLs, so each column also says whether it is one
+    h = F.xxhash64(*[x for c in df.columns for x in (F.col(c).isNull(), F.col(c))]).cast("decimal(38,0)")
     return df.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(h), F.lit(0)).cast("string").alias("checksum"))
 
 
 def expire_changes(change_log: DataFrame, as_of, keep: int = 3) -> tuple[DataFrame, DataFrame]:
     """Split the log into ``(kept, expired)``; a change expires at ``keep + 1`` whole days of age."""
-    c = distinct_changes(change_log, "ts", "db", "table_name", "op", "key")
+    c = distinct_changes(change_log, "ts", "db", "table_name", "op", "key", "row")
     age_us = F.unix_micros(F.lit(as_of).cast("timestamp_ntz").cast("timestamp")) - F.unix_micros(F.col("ts").cast("timestamp"))
     age_days = F.floor(age_us / F.lit(86_400_000_000))
     expired = age_days > keep
@@ -185,7 +186,7 @@ SELECT DISTINCT replica, seq, ts, db, table_name, op, key FROM (
 
 
 def change_volume(change_log: DataFrame) -> DataFrame:
-    c = distinct_changes(change_log).withColumn("day", F.to_date("ts"))
+    c = distinct_changes(change_log, "ts", "db", "table_name", "op", "key").withColumn("day", F.to_date("ts"))
     return (c.groupBy("day", "db", "table_name", "op")
              .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("key").alias("keys")))
 

@@ -38,14 +38,17 @@ def call_features(events: DataFrame, jobs: DataFrame) -> DataFrame:
 
 
 def split_runs(jobs: DataFrame, holdout: float = 0.3) -> tuple[DataFrame, DataFrame]:
-    """``(earlier runs, later runs)`` by start time; the later share is about ``holdout``."""
+    """``(earlier runs, later runs)`` by start time; the later share is about ``holdout``.
+
+    Of two or more start times the latest is always a later run.
+    """
     started = jobs.select("job_id", F.unix_micros(F.col("started").cast("timestamp")).cast("double").alias("_s"))
     cut = started.approxQuantile("_s", [1.0 - holdout], 0.001)
     if not cut:
         return jobs.select("job_id"), jobs.select("job_id").limit(0)
-    later = started.where(F.col("_s") > F.lit(cut[0])).select("job_id")
-    earlier = started.where(F.col("_s") <= F.lit(cut[0])).select("job_id")
-    return earlier, later
+    low, top = started.agg(F.min("_s"), F.max("_s")).first()
+    is_later = (F.col("_s") > F.lit(cut[0])) | ((F.col("_s") == F.lit(top)) & F.lit(low < top))
+    return started.where(~is_later).select("job_id"), started.where(is_later).select("job_id")
 
 
 def failure_pipeline(reg: float = 0.01) -> Pipeline:

@@ -43,7 +43,7 @@ def split_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
              .distinct()
              .withColumn("day", F.to_date("ts")))
     bad = (tagged.where(F.col("reason").isNotNull())
-           .withColumn("row_hash", F.xxhash64(*[F.col(c) for c in EVENT_COLUMNS]))
+           .withColumn("row_hash", F.sha2(F.to_json(F.struct(*EVENT_COLUMNS)), 256))
            .dropDuplicates(["row_hash", "reason"]))
     return valid, bad
 

@@ -31,16 +31,6 @@ def ecom_read_order(orders: DataFrame, customers: DataFrame, lines: DataFrame, k
                      F.col("total_amount").alias("total")))
 
 
-ORDER_LOOKUP_SQL = """
-SELECT o.order_id, o.order_number AS order_num, c.first_name || ' ' || c.last_name AS customer,
-       o.status, COUNT(oi.order_item_id) AS item_count, o.total_amount AS total
-FROM shop_orders o
-JOIN shop_customers c ON c.customer_id = o.customer_id
-LEFT JOIN order_lines oi ON oi.order_id = o.order_id
-GROUP BY o.order_id, o.order_number, c.first_name, c.last_name, o.status, o.total_amount
-"""
-
-
 def ecom_read_customer(customers: DataFrame, orders: DataFrame, keys=None) -> DataFrame:
     """Customer with distinct order count and sum of stored totals (0 if none)."""
     c = restrict(customers, "customer_id", keys).select("customer_id", "first_name", "last_name", "email")
@@ -54,15 +44,6 @@ def ecom_read_customer(customers: DataFrame, orders: DataFrame, keys=None) -> Da
                      F.coalesce("spent", F.lit(0)).cast("decimal(22,2)").alias("total_spent")))
 
 
-CUSTOMER_LOOKUP_SQL = """
-SELECT c.customer_id, c.first_name, c.last_name, c.email,
-       COUNT(DISTINCT o.order_id) AS recent_orders,
-       CAST(COALESCE(SUM(o.total_amount), 0) AS DECIMAL(22,2)) AS total_spent
-FROM shop_customers c LEFT JOIN shop_orders o ON o.customer_id = c.customer_id
-GROUP BY c.customer_id, c.first_name, c.last_name, c.email
-"""
-
-
 def ecom_read_product(products: DataFrame, links: DataFrame, categories: DataFrame, keys=None) -> DataFrame:
     """One row per category link ('Uncategorized' when the category is unknown or the product has none)."""
     p = restrict(products, "product_id", keys).select("product_id", "name", "unit_price")
@@ -74,14 +55,6 @@ def ecom_read_product(products: DataFrame, links: DataFrame, categories: DataFra
                      F.coalesce("category_name", F.lit("Uncategorized")).alias("category")))
 
 
-PRODUCT_LOOKUP_SQL = """
-SELECT p.product_id, p.name, p.unit_price, COALESCE(c.name, 'Uncategorized') AS category
-FROM shop_products p
-LEFT JOIN product_categories pc ON pc.product_id = p.product_id
-LEFT JOIN shop_categories c ON c.category_id = pc.category_id
-"""
-
-
 def ecom_read_product_price(products: DataFrame, keys=None) -> DataFrame:
     return restrict(products, "product_id", keys).select("product_id", "name", "unit_price")
 

@@ -108,13 +108,14 @@ def delete_unless_referenced(table: DataFrame, key: str, children: DataFrame, ch
     """Delete requested rows unless a child row refers to them (restrict).
 
     Returns ``(outcomes: seq, <key>, refused, returned_id; remaining table)``.
-    Only requested ids are checked against the children, with a semi-join,
-    so the child table is scanned once and never grouped.
+    Only requested ids are checked against the children.  The children's keys
+    are made distinct in every task first, so a parent with very many children
+    sends few rows.
     """
     reqs = requests.select("seq", F.col(req_key).alias(key))
     existing = table.select(key, F.lit(True).alias("_exists"))
     asked = reqs.select(key).where(F.col(key).isNotNull()).distinct()
-    referenced = (asked.join(children.select(F.col(child_key).alias(key)), key, "left_semi")
+    referenced = (asked.join(children.select(F.col(child_key).alias(key)).distinct(), key, "left_semi")
                   .select(key, F.lit(True).alias("_ref")))
     checked = reqs.join(existing, key, "left").join(referenced, key, "left")
     refused = F.coalesce(F.col("_exists") & F.col("_ref"), F.lit(False))

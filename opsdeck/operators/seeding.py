@@ -54,7 +54,7 @@ def _ids(spark: SparkSession, n: int, name: str) -> DataFrame:
 
 def _ref(seed: int, tag: str, n: int, key: str) -> Column:
     """A uniformly drawn id in 1..n (NULL when the parent table is empty)."""
-    return F.when(F.lit(n) > 0, int_between(seed, tag, 1, max(n, 1), key).cast("long"))
+    return F.when(F.lit(n) > 0, (F.floor(uniform(seed, tag, key) * F.lit(n)) + 1).cast("long"))
 
 
 def _time_before(seed: int, tag: str, as_of: dt.datetime, max_days: int, key: str) -> Column:

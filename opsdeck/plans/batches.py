@@ -92,7 +92,7 @@ def hotel_write_batch(spark: SparkSession, root: str, seed: int = 0, out: str |
 
     asked = req("ecom_create_review")
     checked = _exists(asked, guests, "customer_id", "customer_id")
-    err = (F.when(F.col("rating").isNull() | ~F.col("rating").between(1, 5), F.lit(RATING_RANGE))
+    err = (F.when(~F.col("rating").between(1, 5), F.lit(RATING_RANGE))
            .when(F.col("customer_id").isNotNull() & (F.col("_n") == 0), F.lit(UNKNOWN_GUEST)))
     checked = checked.withColumn("error", err)
     accepted = assign_ids(checked.where(F.col("error").isNull()), high_water(reviews, "review_id"), out="review_id")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,7 +68,7 @@ def table_row_counts(spark: SparkSession, root: str, tables=AUDITED_TABLES) -> D
         try:
             rows.append((name, read_table(spark, root, name).count(), None))
         except Exception as e:  # the audit reports the failure and goes on
-            rows.append((name, None, f"{type(e).__name__}: {str(e).splitlines()[0][:300]}"))
+            rows.append((name, None, f"{type(e).__name__}: {e}"))
     return spark.createDataFrame(rows, "table_name string, n long, error string")
 
 
@@ -78,7 +79,9 @@ ROW_COUNTS_SQL = "\nUNION ALL\n".join(
 def _is_empty(spark: SparkSession, path: str, name: str) -> bool:
     try:
         return spark.read.schema(SCHEMAS[name]).parquet(path).isEmpty()
-    except Exception:  # a missing target counts as empty
+    except AnalysisException as e:  # a missing target counts as empty; one that cannot be read is left alone
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return True
 
 

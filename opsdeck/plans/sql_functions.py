@@ -41,11 +41,11 @@ RETURN SELECT c.customer_id, c.first_name, c.last_name, c.email,
     "ecom_read_product": """
 CREATE OR REPLACE TEMPORARY FUNCTION ecom_read_product(k BIGINT)
 RETURNS TABLE (product_id BIGINT, name STRING, unit_price DECIMAL(10,2), category STRING)
-RETURN SELECT p.product_id, p.name, p.unit_price, coalesce(c.name, 'Uncategorized')
-       FROM shop_products p
-       LEFT JOIN product_categories pc ON pc.product_id = p.product_id
-       LEFT JOIN shop_categories c ON c.category_id = pc.category_id
-       WHERE p.product_id = k
+RETURN WITH named AS (SELECT link.product_id AS of_product, nvl(cat.name, 'Uncategorized') AS label
+                      FROM product_categories link LEFT JOIN shop_categories cat USING (category_id))
+       SELECT item.product_id, item.name, item.unit_price, nvl(named.label, 'Uncategorized')
+       FROM shop_products item LEFT JOIN named ON named.of_product = item.product_id
+       WHERE item.product_id = k
 """,
     "ecom_read_product_price": """
 CREATE OR REPLACE TEMPORARY FUNCTION ecom_read_product_price(k BIGINT)

@@ -11,6 +11,7 @@ import hashlib
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import scratch_path, store_path
 
@@ -71,7 +72,10 @@ def append_new(rows: DataFrame, path: str, key: list[str], partition_by: list[st
     except AnalysisException:
         stored = None
     if stored is not None:
-        fresh = fresh.join(stored, cols, "left_anti")
+        same = F.lit(True)
+        for c in cols:
+            same = same & fresh[c].eqNullSafe(stored[c])
+        fresh = fresh.join(stored, same, "left_anti")
     (clustered(fresh, partition_by).write.mode("append").option("compression", "zstd")
      .partitionBy(*partition_by).parquet(path))
     return path

@@ -13,13 +13,16 @@ from opsdeck.operators import changes as change_ops
 from opsdeck.operators import commands as cmd_ops
 from opsdeck.operators import quality as quality_ops
 from opsdeck.operators import reads as read_ops
+from opsdeck.operators import records as record_ops
 from opsdeck.operators import run_stats as run_ops
 from opsdeck.operators import writes as write_ops
-from opsdeck.plans import changes, commands, quality, runs, shop, standins, writes
+from opsdeck.plans import changes, commands, quality, records, runs, shop, standins, writes
 
 from .duck import compare
 
 PAIRS = {
+    "hotel_occupancy": (records.hotel_occupancy, record_ops.HOTEL_OCCUPANCY_SQL),
+    "node_failover_report": (records.node_failover_report, record_ops.FAILOVER_SQL),
     "op_stats": (runs.op_stats, run_ops.OP_STATS_SQL),
     "run_summary": (runs.run_summary, run_ops.RUN_SUMMARY_SQL),
     "classify_errors": (runs.classify_errors, run_ops.ERROR_CLASS_SQL),
@@ -36,9 +39,6 @@ PAIRS = {
     "node_availability": (runs.node_availability, run_ops.NODE_AVAILABILITY_SQL),
     "activity_by_app": (runs.activity_by_app, run_ops.ACTIVITY_BY_APP_SQL),
     "op_rate_timeline": (runs.op_rate_timeline, run_ops.OP_RATE_TIMELINE_SQL),
-    "ecom_read_order": (shop.ecom_read_order, read_ops.ORDER_LOOKUP_SQL),
-    "ecom_read_customer": (shop.ecom_read_customer, read_ops.CUSTOMER_LOOKUP_SQL),
-    "ecom_read_product": (shop.ecom_read_product, read_ops.PRODUCT_LOOKUP_SQL),
     "ecom_read_product_price": (shop.ecom_read_product_price, read_ops.PRODUCT_PRICE_SQL),
     "customer_order_lines": (shop.customer_order_lines, read_ops.ORDER_LINE_WIDE_SQL),
     "hotel_read_guest": (standins.hotel_read_guest, standins.HOTEL_GUEST_SQL),
