@@ -4,6 +4,8 @@ The attribute `data-main` marks the element that holds the article, `data-other`
 does not belong.  Everything else on a page is menus, notices and the like.
 """
 
+import re
+
 _PROSE = ("The river rose in the night, and by morning the lower road was closed to all traffic.",
           "Nobody in the village could remember a spring as wet as this one, though many tried.",
           "Engineers expect the bridge to open again within a week if the rain holds off.",
@@ -25,7 +27,7 @@ _OTHER = (
     *(f"<{tag} class='{c}'><h3>Comments</h3><div class='comment'><p>{_PROSE[3]}</p></div><div class='comment reply'><p>{_PROSE[1]}</p></div></{tag}>"
       for tag in ("section", "div") for c in ("comments", "discussion", "responses", "reactions")),
     *(f"<header class='{c}'><h1>The Valley Post</h1><p>{_PROSE[3]}</p></header>" for c in ("site", "top", "page")),
-    f"<section class='comments'><h2>Comments</h2><article class='comment'><p>{_PROSE[1]}</p></article><article class='comment'><p>{_PROSE[0]}</p></article></section>",
+    f"<section class='comments'><h2>Comments</h2><article class='comment'><p>{_PROSE[0]}</p></article></section>",
     f"<section id='comments'><h3>What readers say</h3><ol><li><p>{_PROSE[0]}</p></li><li><p>{_PROSE[1]}</p></li></ol></section>",
     f"<form><label>Your name</label><p>{_PROSE[0]}</p><button>Send</button></form>",
     "<form action='/search'><label>Search this site</label><select><option>All</option><option>News</option></select></form>",
@@ -34,7 +36,7 @@ _OTHER = (
 #: Ways to mark an article.
 _MAIN = (
     *("<article data-main><h1>Road closed</h1>{}</article>",) * 6,
-    *("<main><article data-main><h1>Road closed</h1><h2>Rain goes on</h2>{}</article></main>",) * 3,
+    *("<main><article data-main><h1>Road closed</h1><h2>Rain goes on</h2>{}</article></main>",) * 6,
     "<main data-main><h1>Road closed</h1>{}<ul><li>Take the upper road.</li><li>Leave early, and expect delays.</li></ul></main>",
     "<article data-main><section><h2>The flood</h2>{}</section><blockquote>We have seen worse, said the miller.</blockquote></article>",
     *(f"<div class='{c}' data-main><h1>Road closed</h1>{{}}<pre>Level: 3.2 m</pre></div>" for c in (
@@ -50,7 +52,7 @@ def labelled_pages() -> list[str]:
     for k, part in enumerate(_OTHER):
         main = _MAIN[k % len(_MAIN)]
         after = _OTHER[(7 * k + 3) % len(_OTHER)]
-        inside = part.replace(">", " data-other>", 1) if k % 3 == 0 else ""
+        inside = re.sub(r"<(\w+)", r"<\1 data-other", _OTHER[(5 * k + 1) % len(_OTHER)]) if k % 2 else ""
         pages.append(f"<html><head><title>Road closed</title></head><body>{part}{main.format(_P + inside)}{after}</body></html>")
     plain = [f"<h1 data-main>Road closed</h1><p data-main>{s}</p><p data-main>{t}</p><footer>The Valley Post</footer>" for s in _PROSE for t in _PROSE]
     return pages + plain

@@ -141,6 +141,7 @@ def _scan(docs: DataFrame) -> DataFrame:
                                  for a, k, z in loose_spans(text) if not any(a < y and x < z for x, y in taken)])
             out["context"].append([text[a:z] + "\0" + "\0".join(around(a, z)) for a, _, z in strict[:2]])
         span = [("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())]
+        out["context"] = pa.array(out["context"], pa.list_(pa.string()))
         out["strict"] = pa.array(out["strict"], pa.list_(pa.struct(span)))
         out["loose"] = pa.array(out["loose"], pa.list_(pa.struct([*span, ("features", pa.list_(pa.float32()))])))
         return out
