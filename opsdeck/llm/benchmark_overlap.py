@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .staging import as_bytes, map_batches
+from .staging import as_bytes, map_batches, staged
 from .words import ALPHANUMERIC, blocks
 
 WINDOW = 13
@@ -200,7 +200,7 @@ def find_overlap(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, on
     need more than one automaton.
     """
     docs = docs.select(F.col("doc_id").cast("long"), as_bytes("text").alias("text"))
-    parts = [_search(docs, shard, window) for shard in _shards(benchmark)]
+    parts = [staged(_search(docs, shard, window), "overlap") for shard in _shards(benchmark)]
     found = parts[0]
     if len(parts) > 1:
         for part in parts[1:]:
