@@ -108,6 +108,7 @@ def hotel_write_batch(spark: SparkSession, root: str, seed: int = 0, out: str |
     cancelled = orders.where(F.col("status") == "cancelled").select(F.col("order_id").alias("reservation_id"))
     taken = o.take_distinct(req("ecom_advance_orders"), cancelled, "reservation_id", seed, "cancel")
     tables["reservations_deleted"] = taken.where(F.col("reservation_id").isNotNull())
+    tables["reservations"] = tables["reservations"].join(tables["reservations_deleted"], "reservation_id", "left_anti")
     outcomes.append(_outcome(taken, "hotel_delete_cancellation", F.col("reservation_id").isNotNull(),
                              F.when(F.col("reservation_id").isNull(), F.lit(NO_CANCELLED)),
                              F.when(F.col("reservation_id").isNotNull(), 1).otherwise(0)))
@@ -183,11 +184,9 @@ def hrm_write_batch(spark: SparkSession, root: str, out: str | None = None) -> D
     outcomes.append(_outcome(att, "hrm_create_attendance", F.col("accepted"),
                              F.when(~F.col("accepted"), F.lit("hours or employee invalid")),
                              F.when(F.col("accepted"), 1).otherwise(0)))
-    removed = req("ecom_delete_review").join(
-        att.where("accepted").select(F.col("attendance_id").alias("target_id"), F.lit(1).alias("_n")), "target_id", "left")
-    tables["attendance"] = att.where("accepted").join(
-        req("ecom_delete_review").select(F.col("target_id").alias("attendance_id")), "attendance_id", "left_anti")
-    outcomes.append(_outcome(removed, "hrm_delete_attendance", rows=F.coalesce("_n", F.lit(0))))
+    removed, tables["attendance"] = w.delete_by_id(tables["attendance_added"], "attendance_id", req("ecom_delete_review"))
+    outcomes.append(_outcome(removed, "hrm_delete_attendance",
+                             rows=F.when(F.col("returned_id").isNotNull(), 1).otherwise(0)))
     return _finish(spark, outcomes, tables, "hrm_write_batch", root, out)
 
 
@@ -223,7 +222,8 @@ def store_write_batch(spark: SparkSession, root: str, out: str | None = None) ->
     tables["products"], rejected = r.set_by_match(products.select("product_id", "sku", "unit_price"), "sku",
                                                   "unit_price", prices, "sku", "price", F.col("price") >= 0)
     bad = rejected.select("seq", F.lit(True).alias("_bad"))
-    outcomes.append(_outcome(prices.join(bad, "seq", "left"), "dept_update_product", F.col("_bad").isNull(),
-                             F.when(F.col("_bad"), F.lit("price is NULL or negative")),
-                             F.when(F.col("_bad").isNull(), 1).otherwise(0)))
+    named = products.groupBy("sku").agg(F.count(F.lit(1)).alias("_n"))
+    outcomes.append(_outcome(prices.join(named, "sku", "left").join(bad, "seq", "left"), "dept_update_product",
+                             F.col("_bad").isNull(), F.when(F.col("_bad"), F.lit("price is NULL or negative")),
+                             F.when(F.col("_bad").isNull(), F.coalesce("_n", F.lit(0))).otherwise(0)))
     return _finish(spark, outcomes, tables, "store_write_batch", root, out)
