@@ -128,13 +128,14 @@ def replication_lag(spark: SparkSession, root: str, replica_state: str | None =
     and raise the restore alert.  ``as_of`` defaults to the newest change.
     """
     from ..streaming import jobs
+    from ..streaming.tables import read_table_state
     from .streams import stream_replicate
     log = read_table(spark, root, "change_log")
     shipped = ch.published_changes(log, ch.subscriptions_frame(spark))
     if replica_state is None:
         replica_state = run_folder(spark, "replication_lag", root)
         stream_replicate(spark, root, target=replica_state)
-    upto = spark.read.parquet(f"{replica_state}/state").agg(F.max("seq")).first()[0]
+    upto = read_table_state(spark, f"{replica_state}/state", jobs.REPLICA_SCHEMA).agg(F.max("seq")).first()[0]
     applied = shipped.where((F.col("replica") == replica) & (F.col("table_name") == "shop_orders")
                             & (F.col("seq") <= F.lit(upto if upto is not None else -1)))
     if as_of is None:

@@ -59,9 +59,8 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> str:
 def append_new(rows: DataFrame, path: str, key: list[str], partition_by: list[str]) -> str:
     """Append the rows whose ``key`` is not stored at ``path`` yet; safe to repeat.
 
-    The stored side is read as key columns only, and joining on the
-    partition columns lets Spark prune it to the partitions the new rows
-    touch.  Rerunning after a failure, even one halfway through a commit,
+    The stored side is read as key columns only, and only in the partitions
+    that the new rows fall in.  Rerunning after a failure, even one halfway through a commit,
     appends only what is still missing, so the table never holds a key twice.
     """
     spark = rows.sparkSession
@@ -72,6 +71,11 @@ def append_new(rows: DataFrame, path: str, key: list[str], partition_by: list[st
     except AnalysisException:
         stored = None
     if stored is not None:
+        # one row for each folder that the new rows are written to
+        touched = rows.select(*partition_by).distinct().collect()
+        for i, c in enumerate(partition_by):
+            values = {r[i] for r in touched}
+            stored = stored.where(F.col(c).isin([v for v in values if v is not None]) | (F.col(c).isNull() & F.lit(None in values)))
         same = F.lit(True)
         for c in cols:
             same = same & fresh[c].eqNullSafe(stored[c])

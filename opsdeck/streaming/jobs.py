@@ -230,9 +230,7 @@ def load_snapshot(orders: DataFrame, target: str, buckets: int = 64) -> None:
         return
     snap = orders.select("order_id", "status", "total_amount", F.lit(None).cast("long").alias("seq"),
                          F.lit(False).alias("deleted"))
-    (snap.withColumn(st.BUCKET, st.bucket_of(["order_id"], buckets))
-         .write.mode("errorifexists").option("compression", "zstd").partitionBy(st.BUCKET)
-         .parquet(f"{target}/state"))
+    st.merge_into(snap, f"{target}/state", ["order_id"], buckets, lambda _, new: new)
 
 
 def start_replicate(spark: SparkSession, source: str, target: str, table: str = "shop_orders", buckets: int = 64,

@@ -1,54 +1,96 @@
 """Keyed state tables that micro-batches merge into.
 
-A state table is Parquet partitioned by a hash bucket of its key.  A batch
-rewrites only the buckets its rows fall in: the stored rows of those buckets
-(found by a semi-join that prunes the partition scan) are merged with the
-batch rows, materialised with a reliable checkpoint so the write no longer
-depends on the files it replaces, and written back with dynamic partition
-overwrite.  Every merge used here is idempotent, so replaying a batch after
-a failure leaves the same table.
+A state table is Parquet split by a hash bucket of its key.  A batch reads
+only the buckets its rows fall in, merges its rows into them and writes these
+buckets to a new folder.  One small file then names the folder of every
+bucket; renaming it into place is what makes the new version count.  A crash
+at any earlier point leaves the version before untouched.  Every merge used
+here is idempotent, so replaying a batch after a failure leaves the same
+table.
+
+Folders that no longer hold a bucket of the newest two versions are removed
+by the run that wrote them; a reader therefore has one batch's time to finish.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_dir
+from ..plans.storage import clustered
 
 BUCKET = "_bucket"
+_WRITTEN: set[str] = set()
+"""Folders and version files written by this process."""
 
 
 def bucket_of(keys: list[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def read_state(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def _storage(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it knows it."""
+    there = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return there.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), there
+
+
+def _names(spark: SparkSession, path: str) -> list[str]:
+    files, there = _storage(spark, path)
+    return [f.getPath().getName() for f in files.listStatus(there)] if files.exists(there) else []
+
+
+def _newest(spark: SparkSession, path: str) -> tuple[int, dict[int, str]]:
+    """Number of the newest version and the folder of each of its buckets (0 and none before the first)."""
+    number = max((int(n) for n in _names(spark, f"{path}/versions") if n.isdigit()), default=0)
+    if not number:
+        return 0, {}
+    text = spark.read.text(f"{path}/versions/{number}", wholetext=True).first()[0]
+    return number, {int(bucket): folder for bucket, folder in json.loads(text).items()}
+
+
+def _publish(spark: SparkSession, path: str, number: int, folders: dict[int, str]) -> None:
+    """Make a version count: write its file under another name, then rename it."""
+    files, draft = _storage(spark, f"{path}/versions/_{uuid.uuid4().hex}")
+    out = files.create(draft)
+    out.writeBytes(json.dumps(folders))
+    out.close()
+    if not files.rename(draft, _storage(spark, f"{path}/versions/{number}")[1]):
+        raise RuntimeError(f"version {number} of {path} could not be published")
+
+
+def read_state(spark: SparkSession, path: str, only: set[int] | None = None) -> DataFrame | None:
+    """The stored rows (of some buckets), or None when there are none."""
+    _, folders = _newest(spark, path)
+    parts = [f"{path}/{folder}/{BUCKET}={b}" for b, folder in sorted(folders.items()) if only is None or b in only]
+    return spark.read.parquet(*parts) if parts else None
 
 
 def merge_into(batch: DataFrame, path: str, bucket_keys: list[str], buckets: int,
-               merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-    """Rewrite the buckets of ``path`` that ``batch`` touches with ``merge(stored, batch)``."""
+               merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
+    """Replace the buckets of ``path`` that ``batch`` touches by ``merge(stored, batch)``."""
     spark = batch.sparkSession
-    checkpoint_dir(spark)
-    new = batch.withColumn(BUCKET, bucket_of(bucket_keys, buckets))
-    stored = read_state(spark, path)
-    if stored is None:
-        merged = merge(None, new.drop(BUCKET))
-    else:
-        touched = new.select(BUCKET).distinct()
-        old = stored.join(touched, BUCKET, "left_semi").drop(BUCKET)
-        merged = merge(old, new.drop(BUCKET))
-    out = merged.withColumn(BUCKET, bucket_of(bucket_keys, buckets)).checkpoint()
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
-        .partitionBy(BUCKET).parquet(path))
+    number, before = _newest(spark, path)
+    bucket = bucket_of(bucket_keys, buckets)
+    # at most ``buckets`` numbers
+    touched = {r[0] for r in batch.select(bucket).distinct().collect()} if before else set()
+    merged = merge(read_state(spark, path, touched), batch)
+    folder = uuid.uuid4().hex
+    _WRITTEN.add(f"{path}/{folder}")
+    (clustered(merged.withColumn(BUCKET, bucket), [BUCKET]).write.option("compression", "zstd")
+        .partitionBy(BUCKET).parquet(f"{path}/{folder}"))
+    written = {int(n.split("=")[1]): folder for n in _names(spark, f"{path}/{folder}") if n.startswith(f"{BUCKET}=")}
+    after = {b: f for b, f in before.items() if b not in touched} | written
+    _publish(spark, path, number + 1, after)
+    _WRITTEN.add(f"{path}/versions/{number + 1}")
+    in_use = {f"{path}/{f}" for f in [*before.values(), *after.values()]} | {f"{path}/versions/{n}" for n in (number, number + 1)}
+    for old in [w for w in _WRITTEN if w.startswith(f"{path}/") and w not in in_use]:
+        files, there = _storage(spark, old)
+        files.delete(there, True)
+        _WRITTEN.discard(old)
 
 
 def _same_key(keys: list[str], left: DataFrame, right: DataFrame) -> Column:

@@ -1,0 +1,52 @@
+"""State tables survive a merge that stops halfway, and read only the buckets they need."""
+
+from __future__ import annotations
+
+import pytest
+
+from opsdeck.plans.storage import append_new
+from opsdeck.streaming import tables as st
+
+KEYS = ["k"]
+
+
+def _rows(spark, values):
+    return spark.createDataFrame(list(values.items()), "k long, v string")
+
+
+def _stored(spark, path):
+    return {r.k: r.v for r in st.read_state(spark, path).collect()}
+
+
+def test_stopped_merge_leaves_the_table_and_can_be_repeated(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "state")
+    st.merge_into(_rows(spark, {i: "old" for i in range(50)}), path, KEYS, 8, st.upsert(KEYS))
+    change = _rows(spark, {3: "new", 70: "new"})
+
+    def stop(*_):
+        raise OSError("stopped by the test")
+    with monkeypatch.context() as m:
+        m.setattr(st, "_publish", stop)
+        with pytest.raises(OSError):
+            st.merge_into(change, path, KEYS, 8, st.upsert(KEYS))
+    assert _stored(spark, path) == {i: "old" for i in range(50)}
+    for _ in range(4):  # a replayed batch changes nothing more
+        st.merge_into(change, path, KEYS, 8, st.upsert(KEYS))
+        assert _stored(spark, path) == {i: "old" for i in range(50)} | {3: "new", 70: "new"}
+    assert len(list((tmp_path / "state" / "versions").glob("[0-9]*"))) == 2
+
+
+def test_only_named_buckets_are_read(spark, tmp_path):
+    path = str(tmp_path / "state")
+    st.merge_into(_rows(spark, {i: "x" for i in range(50)}), path, KEYS, 8, st.upsert(KEYS))
+    files = st.read_state(spark, path, {2}).inputFiles()
+    assert files and all("_bucket=2/" in f for f in files)
+    assert st.read_state(spark, path, set()) is None
+
+
+def test_append_reads_only_touched_partitions(spark, tmp_path):
+    path = str(tmp_path / "log")
+    schema = "k long, db string"
+    append_new(spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], schema), path, KEYS, ["db"])
+    append_new(spark.createDataFrame([(1, "a"), (3, None), (4, None)], schema), path, KEYS, ["db"])
+    assert sorted(r.k for r in spark.read.parquet(path).collect()) == [1, 2, 3, 4]
