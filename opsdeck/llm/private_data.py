@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left, insort
 from collections.abc import Iterator
 from random import Random
 
@@ -30,7 +31,11 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 # Loose forms: any grouped number, an address with its signs spelt out, an IP address with guarded dots.
-_LOOSE_NUMBER = re.compile(r"(?<![0-9+])\(?[0-9](?:[\x20().,/:-]{0,2}[0-9])+")
+_LOOSE_NUMBER = re.compile(r"[0-9](?:[\x20().,/:-]{0,2}[0-9])+")
+_GROUP = re.compile(r"[0-9]+")
+_GAP = re.compile(r"(?<=[0-9])[^0-9]+(?=[0-9])")
+_GAP_BEFORE = re.compile(r"[0-9]([\x20().,/:-]{1,2})\Z")
+_GAP_AFTER = re.compile(r"([\x20().,/:-]{1,2})[0-9]")
 _LOOSE_AT = re.compile(r"\s?[\[({]\s?at\s?[\])}]\s?", re.I)
 _LOOSE_LOCAL = re.compile(r"[A-Za-z0-9._%+-]{1,64}\Z")
 _LOOSE_DOMAIN = re.compile(r"[A-Za-z0-9-]{1,63}(?:\s?(?:\.|[\[({]\s?dot\s?[\])}])\s?[A-Za-z0-9-]{1,63})+", re.I)
@@ -40,7 +45,12 @@ HINTS = (("call", "tel", "phone", "fax", "mobile", "whatsapp", "contact"), ("mai
          ("order", "invoice", "isbn", "version", "date", "price", "total", "page", "no.", "id"))
 """Words in front of a span that speak for a phone number, for an address, and for neither."""
 
-AROUND = 40
+AROUND, BEHIND = 40, 3
+"""Characters before and after a span that are looked at."""
+FINDS = 600
+"""Strict finds that the examples are made from, at least."""
+PROPOSALS = 20_000
+"""Proposed spans held in memory at a time; a text with more of them takes several rows."""
 
 
 def luhn(digits: str) -> bool:
@@ -76,10 +86,13 @@ def features(kind: int, span: str, before: str, after: str) -> list[float]:
     groups = [len(g) for g in re.findall("[0-9]+", span)] or [0]
     digits = "".join(re.findall("[0-9]", span))
     words = before.lower()
+    gaps = _GAP.findall(span)
+    # a number that goes on past the span: 2 with a sign that also stands inside it, 1 with another
+    joined = [1 + (m[1] in gaps) if m else 0 for m in (_GAP_BEFORE.search(before[-3:]), _GAP_AFTER.match(after))]
     return [float(x) for x in (
         kind, len(span), len(digits), len(groups), max(groups), min(groups), groups[0], groups[-1], span.count("-"), span.count(" "),
         span.count("."), span.count("(") == span.count(")") == 1, sum(map(span.count, ",/:")), bool(digits) and luhn(digits),
-        span[:1] == "0", digits[:2] in ("19", "20"), *(any(h in words for h in hints) for hints in HINTS),
+        span[:1] == "0", digits[:2] in ("19", "20"), *joined, len(set(gaps)), max(map(len, gaps), default=0), *(any(h in words for h in hints) for hints in HINTS),
         before[-1:].isalnum() or before[-1:] in tuple("=#$_"), after[:1].isalnum() or after[:1] in tuple("%$_"))]
 
 
@@ -93,65 +106,108 @@ def loose_spans(text: str) -> Iterator[tuple[int, int, int]]:
         for m in _LOOSE_IP.finditer(text):
             yield m.start(), 1, m.end()
     for m in _LOOSE_NUMBER.finditer(text):
-        if m.end() - m.start() >= 9 and 9 <= (n := sum(c.isdigit() for c in m[0])) <= 19:
-            if n >= 12:
-                yield m.start(), 2, m.end()
-            if n <= 15:
-                yield m.start(), 3, m.end()
+        if m.end() - m.start() >= 9:
+            for start, n, end in _number_runs(text, m.start(), m.end()):
+                if n >= 12:
+                    yield start, 2, end
+                if n <= 15:
+                    yield start, 3, end
+
+
+def _number_runs(text: str, start: int, end: int) -> Iterator[tuple[int, int, int]]:
+    """(start, digits, end) of every run of whole digit groups that has 9 to 19 digits: neighbouring numbers may be joined."""
+    groups = [m.span() for m in _GROUP.finditer(text, start, end)]
+    for k, (first, _) in enumerate(groups):
+        n = 0
+        for a, z in groups[k:k + 19]:
+            n += z - a
+            if n > 19:
+                break
+            if n >= 9:
+                opened = first - (text[first - 1:first] == "(" and ")" in text[first:z])
+                yield opened - (text[opened - 1:opened] == "+"), n, z
+
+
+def _free(spans: list[tuple], start: int, end: int) -> bool:
+    """Whether a span overlaps none of these, which are sorted and apart."""
+    k = bisect_left(spans, (end,))
+    return k == 0 or spans[k - 1][-1] <= start
 
 
 def _examples(found: list[tuple[int, str, str, str]], seed: int = 7) -> list[tuple[list[float], float, int, bool]]:
     """Labelled examples from strict finds: each rewritten in looser forms, and in its place numbers that mean nothing personal.
 
-    Gives features, label, kind and whether the example is kept for setting the thresholds.
+    Few finds are used several times.  Gives features, label, kind and whether the example is kept for setting the thresholds.
     """
     draw, out = Random(seed), []
     some = lambda n: "".join(draw.choice("0123456789") for _ in range(n))
-    for k, (kind, span, before, after) in enumerate(found):
+    for k, (kind, span, before, after) in [*enumerate(found)] * -(-FINDS // max(1, len(found))):
         digits = re.sub("[^0-9]", "", span)
         national = digits[-10:]
         cut = f"{national[:3]}{{}}{national[3:6]}{{}}{national[6:]}"
         good = {0: [span.replace("@", a).replace(".", d) for a, d in ((" [at] ", " [dot] "), ("(at)", "."), (" {at} ", "."))],
                 1: [span.replace(".", "[.]"), span.replace(".", "(.)")],
-                2: [s.join(digits[i:i + 4] for i in range(0, len(digits), 4)) for s in (".", "/", " - "[:2])] if luhn(digits or "1") else [],
-                3: [cut.format("-", "-"), cut.format(".", "."), cut.format(" ", " "), f"({national[:3]}) {national[3:6]}-{national[6:]}"]}[kind]
+                2: [s.join(digits[i:i + 4] for i in range(0, len(digits), 4)) for s in (".", "/", " -", " ", "-", "")] if luhn(digits or "1") else [],
+                3: [cut.format("-", "-"), cut.format(".", "."), cut.format(" ", " "), f"({national[:3]}) {national[3:6]}-{national[6:]}", span, f"+{digits}"]}[kind]
         year = f"{draw.choice(('19', '20'))}{some(2)}"
-        bad = [some(draw.randrange(9, 20)), f"{year}-0{draw.randrange(1, 9)}-{some(2)} {some(2)}:{some(2)}:{some(2)}", f"{year}/{some(2)}/{some(2)} {some(2)}",
+        day = f"{year}-0{draw.randrange(1, 9)}-{some(2)}"
+        bad = [some(draw.randrange(9, 20)), f"{day} {some(2)}:{some(2)}:{some(2)}", f"{year}/{some(2)}/{some(2)} {some(2)}",
                f"978-{some(1)}-{some(2)}-{some(6)}-{some(1)}", f"{some(3)},{some(3)},{some(3)}.{some(2)}", f"{some(3)}.{some(6)}", f"{year}-{year} {some(3)}",
                f"{some(1)}.{some(2)}.{some(3)}.{some(4)}", f"{some(5)} {some(5)} {some(5)}"]
         hint = draw.choice(("", "", "", *HINTS[min(kind, 1) if kind != 3 else 0]))
-        for text, label in [(g, 1.0) for g in good] + [(b, 0.0) for b in bad]:
+        for text, label in [(g, True) for g in good] + [(b, False) for b in bad if not any(strict_spans(b))]:
             front = f"{before} {draw.choice(('', '', *HINTS[2])) if not label else hint} "
-            for start, as_kind, end in loose_spans(text):
-                right = label if (as_kind == kind and end - start >= len(text) - 1) else 0.0
-                out.append((features(as_kind, text[start:end], front[-AROUND:], after), right, as_kind, k % 4 == 0))
+            # alone, next to a date or a short number, or in a list of its like
+            gap = draw.choice((", ", " ", "; ", " / "[:2]))
+            like = [text if kind == 2 else re.sub("[0-9]", lambda _: some(1), text) for _ in range(2)]
+            row = draw.choice(([text], [text], [day, text], [text, day], [some(2), text], [text, like[0]], [like[0], text, like[1]]))
+            line, right = gap.join(row), set()
+            for at, part in enumerate(row):
+                start = sum(map(len, row[:at])) + at * len(gap)
+                if label and part in (text, *like):
+                    right.add((start, start + len(part)))
+            for start, as_kind, end in loose_spans(line):
+                around = (front + line[:start])[-AROUND:], (line[end:] + after)[:BEHIND]
+                out.append((features(as_kind, line[start:end], *around), float(as_kind == kind and (start, end) in right), as_kind, k % 4 == 0))
     return out
 
 
 def _scan(docs: DataFrame) -> DataFrame:
-    def scan(batch: pa.RecordBatch) -> dict:
-        out: dict = {"doc_id": batch.column("doc_id"), "text_key": batch.column("text_key"), "strict": [], "loose": [], "context": []}
-        for text in batch.column("text").to_pylist():
-            text = text or ""
-            strict = sorted(strict_spans(text))
-            taken = [(a, z) for a, _, z in strict]
-            around = lambda a, z: (text[max(0, a - AROUND):a], text[z:z + 1])
-            out["strict"].append([{"start": a, "kind": k, "end": z} for a, k, z in strict])
-            out["loose"].append([{"start": a, "kind": k, "end": z, "features": features(k, text[a:z], *around(a, z))}
-                                 for a, k, z in loose_spans(text) if not any(a < y and x < z for x, y in taken)])
-            out["context"].append([text[a:z] + "\0" + "\0".join(around(a, z)) for a, _, z in strict[:2]])
-        span = [("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())]
-        out["context"] = pa.array(out["context"], pa.list_(pa.string()))
-        out["strict"] = pa.array(out["strict"], pa.list_(pa.struct(span)))
-        out["loose"] = pa.array(out["loose"], pa.list_(pa.struct([*span, ("features", pa.list_(pa.float32()))])))
-        return out
+    """Strict and loose spans of every text.  Rows without `strict` hold further loose spans of the text before."""
+    span = [("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())]
+    fields = {"doc_id": pa.int64(), "text_key": pa.int64(), "strict": pa.list_(pa.struct(span)),
+              "loose": pa.list_(pa.struct([*span, ("features", pa.list_(pa.float32()))])), "context": pa.list_(pa.string())}
+
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), fields.values(), strict=True)], [*fields])
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, size = [], 0
+            for doc, key, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text_key", "text")), strict=True):
+                text = text or ""
+                around = lambda a, z: (text[max(0, a - AROUND):a], text[z:z + BEHIND])
+                strict, taken = sorted(strict_spans(text)), []
+                for a, _, z in strict:
+                    if taken and a < taken[-1][1]:
+                        taken[-1] = taken[-1][0], max(z, taken[-1][1])
+                    else:
+                        taken.append((a, z))
+                rows.append((doc, key, [{"start": a, "kind": k, "end": z} for a, k, z in strict], [],
+                             [text[a:z] + "\0" + "\0".join(around(a, z)) for a, _, z in strict[:2]]))
+                for a, k, z in loose_spans(text):
+                    if _free(taken, a, z):
+                        if size == PROPOSALS:
+                            yield table(rows)
+                            rows, size = [(doc, key, None, [], None)], 0
+                        rows[-1][3].append({"start": a, "kind": k, "end": z, "features": features(k, text[a:z], *around(a, z))})
+                        size += 1
+            if rows:
+                yield table(rows)
 
     span = "start: bigint, kind: int, end: bigint"
-    names = f"doc_id bigint|text_key bigint|strict array<struct<{span}>>|loose array<struct<{span}, features: array<float>>>|context array<string>"
-    run = lambda batches: (pa.RecordBatch.from_arrays([c if isinstance(c := found[n.split()[0]], pa.Array) else pa.array(c) for n in names.split("|")],
-                                                      [n.split()[0] for n in names.split("|")])
-                           for b in batches if b.num_rows for found in [scan(b)])
-    return docs.mapInArrow(run, names.replace("|", ", "))
+    return docs.mapInArrow(scan, f"doc_id bigint, text_key bigint, strict array<struct<{span}>>, "
+                                 f"loose array<struct<{span}, features: array<float>>>, context array<string>")
 
 
 def train(spark: SparkSession, found: DataFrame, sample: int, precision: float):
@@ -168,7 +224,8 @@ def train(spark: SparkSession, found: DataFrame, sample: int, precision: float):
     if len({label for _, label, _, held in examples if not held}) < 2:
         return None, {}
     table = spark.createDataFrame(examples, "features array<float>, label double, kind int, held boolean").withColumn("features", array_to_vector("features"))
-    model = GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.3, seed=1).fit(table.where("not held").coalesce(1))
+    table = table.withColumn("weight", F.when(F.col("label") == 1, 5.0).otherwise(1.0))  # most proposals join or cut numbers
+    model = GBTClassifier(maxIter=20, maxDepth=6, stepSize=0.3, seed=1, weightCol="weight").fit(table.where("not held").coalesce(1))
     held = model.transform(table.where("held")).select("kind", "label", vector_to_array("probability")[1].alias("p")).collect()
     limits = {}
     for kind in range(len(KINDS)):
@@ -191,8 +248,9 @@ def find_private(docs: DataFrame, sample: int = 150, precision: float = 0.99) ->
     found = staged(_scan(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn("text_key", F.xxhash64("text"))), "private")
     model, limits = train(spark, found, sample, precision)
     key = ["doc_id", "text_key"]
+    loose, found = found, found.where("strict is not null")
     if limits:
-        proposed = found.select(*key, F.explode("loose").alias("x")).distinct().select(*key, "x.start", "x.kind", "x.end", array_to_vector("x.features").alias("features"))
+        proposed = loose.select(*key, F.explode("loose").alias("x")).distinct().select(*key, "x.start", "x.kind", "x.end", array_to_vector("x.features").alias("features"))
         least = F.create_map(*[F.lit(v) for pair in limits.items() for v in pair])
         sure = (model.transform(proposed).withColumn("p", vector_to_array("probability")[1]).where(F.col("p") >= least[F.col("kind")])
                 .groupBy(*[F.col(k).alias(f"its_{k}") for k in key]).agg(F.collect_list(F.struct("p", "start", "kind", "end")).alias("more")))
@@ -208,10 +266,11 @@ def find_private(docs: DataFrame, sample: int = 150, precision: float = 0.99) ->
             for k, kind in enumerate(KINDS):
                 out[f"n_{kind}"].append(sum(s[1] == k for s in spans))
             out["base_sha256"].append(hashlib.sha256(line(spans).encode()).hexdigest())
+            added: list[tuple[int, int, int]] = []
             for s in sorted(more or [], key=lambda s: (-s["p"], s["start"], s["kind"])):  # the surest of overlapping proposals
-                if not any(s["start"] < z and a < s["end"] for a, _, z in spans[len(strict):]):
-                    spans.append((s["start"], s["kind"], s["end"]))
-            spans.sort()
+                if _free(added, s["start"], s["end"]):
+                    insort(added, (s["start"], s["kind"], s["end"]))
+            spans = sorted(spans + added)
             out["spans"].append(line(spans))
             out["found"].append([line([s]) for s in spans])
         return out

@@ -140,6 +140,25 @@ def test_private_data(spark):
     assert got[2].base_sha256 == got[3].base_sha256 == got[4].base_sha256 == sha("")
 
 
+def test_private_numbers_side_by_side(spark):
+    # made-up numbers
+    lines = {-1: ("Call 555-123-4567, 555-987-6543 today", "Call [PHONE], [PHONE] today"), -2: ("2024-05-01 555-123-4567", "2024-05-01 [PHONE]"),
+             -3: ("On 2024-05-01 12:30:45 it rained", "On 2024-05-01 12:30:45 it rained")}
+    draw = random.Random(2)
+    known = [(k, f"words +1 ({draw.randrange(200, 999)}) 555-{draw.randrange(1000, 9999)} and 4111 1111 1111 1111 more") for k in range(40)]
+    got = {r.doc_id: r.spans for r in private_data.find_private(spark.createDataFrame(known + [(k, t) for k, (t, _) in lines.items()], DOCS)).collect()}
+    assert {k: private_data.redact(t, got[k]) for k, (t, _) in lines.items()} == {k: want for k, (_, want) in lines.items()}
+
+
+def test_number_tables_take_several_rows(spark, monkeypatch):
+    monkeypatch.setattr(private_data, "PROPOSALS", 10)
+    table = "12 345 678 90 " * 20
+    docs = spark.createDataFrame([(1, table), (2, "a@b.example")], DOCS).selectExpr("*", "xxhash64(text) as text_key")
+    rows = private_data._scan(docs).collect()
+    assert sum(len(r.loose) for r in rows) == len([*private_data.loose_spans(table)]) > 100 and max(len(r.loose) for r in rows) <= 10
+    assert sorted(r.doc_id for r in rows if r.strict is not None) == [1, 2]
+
+
 def test_archive_round_trip(spark):
     pages = [(1, "http://a.b/x y\r\nZ", None), (2, None, "x" * 200), (3, "http://[bad", "x" * 200), (4, "http://é.fr/ü", "é" * 60), (5, "q", "short"), (6, "q", "short")]
     archive = web_archive.archive_pages(spark.createDataFrame(pages, "page_id long, url string, html string"))
