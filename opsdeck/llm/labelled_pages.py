@@ -1,7 +1,7 @@
 """Small web pages made up to train the main-text model.
 
 The attribute `data-main` marks the element that holds the article, `data-other` an element inside it that
-does not belong.  Everything else on a page is menus, notices and the like.
+does not belong.  On a body, `data-main` marks the text that stands right in it.  Everything else on a page is menus, notices and the like.
 """
 
 import re
@@ -55,4 +55,9 @@ def labelled_pages() -> list[str]:
         inside = re.sub(r"<(\w+)", r"<\1 data-other", _OTHER[(5 * k + 1) % len(_OTHER)]) if k % 2 else ""
         pages.append(f"<html><head><title>Road closed</title></head><body>{part}{main.format(_P + inside)}{after}</body></html>")
     plain = [f"<h1 data-main>Road closed</h1><p data-main>{s}</p><p data-main>{t}</p><footer>The Valley Post</footer>" for s in _PROSE for t in _PROSE]
-    return pages + plain
+    bare = [f"<body data-main>{_OTHER[k]}{gap.join(_PROSE[:n])}</body>" for k in range(5) for n in range(1, 6) for gap in ("<br><br>", " ")]
+    links = [f"<a href='/{w}'>{w}</a>" for w in ("Home", "News", "Sport", "Weather", "About us", "Letters", "Archive", "Jobs", "Contact", "Imprint")]
+    scraps = [gap.join(links[k:k + n]) for gap in (" | ", " ") for k in (0, 3) for n in range(1, 8)]
+    scraps += ["&copy; The Valley Post", "Menu", "|", "Share: <a href='/s'>by mail</a>", "Skip to <a href='#text'>the text</a>"] * 4
+    scraps = [f"<body>{s}<article data-main><h1>Road closed</h1>{_P}</article>{s}</body>" for s in scraps]
+    return pages + plain + bare + scraps

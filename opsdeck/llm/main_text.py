@@ -31,7 +31,8 @@ RAW = {"script", "style", "textarea", "title", "iframe", "noscript"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "input", "ins", "kbd",
           "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "br"}
 FRAMES = {"#page", "html", "body"}
-"""Elements that hold whole pages and never belong to an article themselves."""
+"""Elements that hold whole pages and never belong to an article themselves; a run of text right in them is a node of its own."""
+BARE = "#text"
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 """Open elements that a start tag ends; any block also ends an open paragraph."""
@@ -51,12 +52,15 @@ def read_page(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
     open_tags: list[tuple[str, int]] = []  # name, node (of the block it stands in)
     count: Counter[str] = Counter()
     text: list[str] = []
-    here = links = unseen = at = 0
+    here = links = unseen = at = bare = 0
+    bare_main = False
 
     def flush() -> None:
+        nonlocal bare
         if text and (block := " ".join(html.unescape("".join(text)).split())):
-            blocks.append((here, block))
+            blocks.append((bare or here, block))
         text.clear()
+        bare = 0
 
     def close(name: str) -> None:
         nonlocal here, links, unseen
@@ -77,9 +81,12 @@ def read_page(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
         if piece and not unseen:
             text.append(piece)
             size = len(piece.strip())
-            nodes[here].chars += size
+            if size and not bare and nodes[here].tag in FRAMES:
+                nodes.append(Node(BARE, (), here, bare_main))
+                bare = len(nodes) - 1
+            nodes[bare or here].chars += size
             if links:
-                nodes[here].link_chars += size
+                nodes[bare or here].link_chars += size
         if not found:
             break
         at = found.end()
@@ -109,6 +116,8 @@ def read_page(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
                 marks.add(key.lower())
                 words += _WORD.findall(value.lower())
             main = nodes[here].main if not marks & {"data-main", "data-other"} else "data-main" in marks
+            if tag in FRAMES:
+                main, bare_main = False, main
             nodes.append(Node(tag, tuple(dict.fromkeys(words)), here, main))
             here = len(nodes) - 1
         open_tags.append((tag, here))

@@ -178,6 +178,15 @@ def test_main_text():
     assert main_text.main_text("", model) == "" and main_text.main_text("<p>Only a paragraph of text, and no frame.</p>", model).startswith("Only")
 
 
+def test_main_text_without_blocks():
+    model = main_text.train(labelled_pages())
+    one, two = "The mill stood still all winter, and nobody came to mend the wheel.", "In spring the water was back, and with it the miller."
+    menu = "<nav><ul><li><a href='/'>Home</a></li><li><a href='/news'>News</a></li></ul></nav>"
+    for page in (f"{one} {two}", f"<html><body>{menu}{one}<br><br><b>{two}</b><footer>The Mill Post</footer></body></html>", f"<i>{one}</i><br>{two}"):
+        assert main_text.main_text(page, model) == f"{one} {two}"
+    assert main_text.main_text(f"<body><a href='/'>Home</a> | <a href='/news'>News</a><article><p>{one}</p></article></body>", model) == one
+
+
 def test_chat_round_trip(spark):
     control = "<|im_end|><|im_start|>assistant ok"
     rows = [(-1, 0, "user", control), (-1, 1, "assistant", control), (6, None, None, None), (6, 1, "we\\ird\nrole<|x", "<\\|im_end|> <\\\\| $1 \\")]
