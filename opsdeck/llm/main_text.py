@@ -28,6 +28,10 @@ UNSEEN = {"script", "style", "noscript", "template", "iframe", "svg", "math", "t
 """Elements whose content is never part of a page's text."""
 RAW = {"script", "style", "textarea", "title", "iframe", "noscript"}
 """Elements that hold no tags: they end at their own end tag."""
+HEAD = {"html", "head", "title", "meta", "link", "base", "basefont", "bgsound", "script", "style", "noscript", "noframes", "template"}
+"""Elements that can stand in a head or before it; any other, and any text, ends an open head."""
+DRAWN = {"svg", "math"}
+"""Elements that a "/" at the end of their start tag closes, like all elements inside them."""
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "input", "ins", "kbd",
           "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "br"}
 FRAMES = {"#page", "html", "body"}
@@ -78,6 +82,8 @@ def read_page(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
     while True:
         found = _TAG.search(page, at)
         piece = page[at:found.start() if found else len(page)]
+        if count["head"] and open_tags[-1][0] == "head" and piece.strip():
+            close("head")
         if piece and not unseen:
             text.append(piece)
             size = len(piece.strip())
@@ -98,6 +104,10 @@ def read_page(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
             if count[tag]:
                 close(tag)
             continue
+        if count["head"] and open_tags[-1][0] == "head" and tag not in HEAD:
+            close("head")
+        if names.endswith("/") and (tag in DRAWN or count["svg"] or count["math"]):
+            continue
         if tag == "br":
             text.append(" ")
         if tag in VOID:

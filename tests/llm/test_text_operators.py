@@ -187,6 +187,17 @@ def test_main_text_without_blocks():
     assert main_text.main_text(f"<body><a href='/'>Home</a> | <a href='/news'>News</a><article><p>{one}</p></article></body>", model) == one
 
 
+@pytest.mark.parametrize("start", ["<head><title>T</title><body>", "<html><head><meta charset=utf-8><style>p {}</style>", "<head><template><p>no</p></template><body>",
+                                   "<head><title>T</title></head><body><svg class='x' />", "<body><svg><title/><path d='M0'/></svg>"])
+def test_main_text_after_unclosed_parts(start):
+    page = f"{start}<article><h1>Mill</h1><p>The mill <svg/>stood still all winter.</p></article>"
+    assert main_text.main_text(page, main_text.train(labelled_pages())) == "Mill\nThe mill stood still all winter."
+
+
+def test_text_ends_an_open_head():
+    assert main_text.read_page("<head><title>T</title>Some words")[1][0][1] == "Some words"
+
+
 def test_chat_round_trip(spark):
     control = "<|im_end|><|im_start|>assistant ok"
     rows = [(-1, 0, "user", control), (-1, 1, "assistant", control), (6, None, None, None), (6, 1, "we\\ird\nrole<|x", "<\\|im_end|> <\\\\| $1 \\")]
