@@ -29,9 +29,10 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more repeats benchmark items."""
+    """Drop documents of which a twentieth or more repeats benchmark items, and cut such passages from the others."""
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return _without(docs, benchmark_overlap.find_overlap(docs, items).where("contaminated"), "contaminated")
+    found = benchmark_overlap.find_overlap(docs, items)
+    return benchmark_overlap.cut_overlap(_without(docs, found.where("contaminated"), "contaminated"), found.where("not contaminated"))
 
 
 def redact_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

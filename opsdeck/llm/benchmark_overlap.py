@@ -12,6 +12,7 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -218,3 +219,27 @@ def find_overlap(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, on
 
     return map_batches(found, digest, "doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, "
                                       "contaminated boolean, hit_bytes array<long>")
+
+
+def cut(text: str, ranges: list[int]) -> str:
+    """A text without the given UTF-8 ranges (from, to, from, to, ...), which are sorted and apart."""
+    raw = text.encode()
+    edges = [0, *ranges, len(raw)]
+    return b"".join(raw[a:z] for a, z in zip(edges[::2], edges[1::2], strict=True)).decode()
+
+
+def cut_overlap(docs: DataFrame, overlap: DataFrame) -> DataFrame:
+    """`docs` without the passages that `find_overlap` found for each doc_id; n_chars follows the text.
+
+    doc_id must be unique.  Documents without hits stay as they are.
+    """
+    hits = staged(overlap.where("size(hit_bytes) > 0").select(F.col("doc_id").alias("of_doc"), F.col("hit_bytes").alias("of_ranges")), "overlap-cuts")
+
+    @F.pandas_udf("string")
+    def without(text: pd.Series, ranges: pd.Series) -> pd.Series:
+        return pd.Series([t if r is None or t is None else cut(t, list(r)) for t, r in zip(text, ranges, strict=True)], dtype=object)
+
+    changed = docs.join(hits, F.col("doc_id") == F.col("of_doc"), "left").withColumn("text", without("text", "of_ranges"))
+    if "n_chars" in docs.columns:
+        changed = changed.withColumn("n_chars", F.when(F.col("of_ranges").isNotNull(), F.length("text").cast("long")).otherwise(F.col("n_chars")))
+    return changed.select(docs.columns)

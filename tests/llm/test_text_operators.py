@@ -10,6 +10,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from opsdeck.llm import (benchmark_overlap, byte_bpe, chat_tree, jaccard_join, main_text, private_data, quality_rules, repeated_spans,
                          weak_quality, web_archive)
 from opsdeck.llm.labelled_pages import labelled_pages
@@ -120,6 +121,15 @@ def test_benchmark_overlap(spark, monkeypatch, shard):
         assert got[d] == (len(w), len(hit), sha(",".join(sorted(found))), bool(hit) and 20 * len(hit) >= len(w))
 
 
+def test_benchmark_passages_are_cut(spark, tmp_path):
+    item = " ".join(f"é{k}" for k in range(13))
+    spark.createDataFrame([("q", item)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rest = " ".join(f"ü{k}" for k in range(300))
+    docs = [(1, f"{rest}. {item}! End", 0), (2, f"Only {item}", 7), (3, rest, 7), (4, None, None)]
+    got = corpus_pipeline.drop_benchmark_texts(spark, spark.createDataFrame(docs, DOCS + ", n_chars long"), str(tmp_path))
+    assert {tuple(r) for r in got.collect()} == {(1, (kept := f"{rest}. ! End"), len(kept)), (3, rest, 7), (4, None, None)}
+
+
 def test_bpe_equals_the_library():
     import tiktoken
     ranks = byte_bpe.read_ranks(byte_bpe.default_ranks_file())
