@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.tables import table_path
-from . import (benchmark_overlap, byte_bpe, jaccard_join, main_text, private_data, quality_rules, repeated_spans, weak_quality,
-               web_archive)
+from . import (benchmark_overlap, byte_bpe, jaccard_join, main_text, packed_ids, pivot_clusters, private_data, quality_rules,
+               repeated_spans, weak_quality, web_archive, whitening)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -58,3 +58,18 @@ def benchmark_hits(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Score every document with a classifier trained from weak labels."""
     return weak_quality.classify_quality(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on the eight strongest components of all, scaled to variance one."""
+    return whitening.whiten(_table(spark, root, "embeddings"), components=8)
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Eight clusters of the embeddings after ten rounds."""
+    return pivot_clusters.cluster_vectors(_table(spark, root, "embeddings"), clusters=8, rounds=10)
+
+
+def packed_token_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Write the token ids of every document to packed files, and say where each document lies."""
+    return packed_ids.pack_texts(_table(spark, root, "documents"), with_ids=False)
