@@ -1,54 +1,12 @@
-"""Dense, ordered numbering without a global window.
-
-Rows are cut into coarse buckets of an order-preserving bucket expression;
-per-bucket counts (one row per bucket) give running offsets, and a
-``row_number`` inside each bucket finishes the numbering.  Only the small
-bucket table is ordered in one task; the rows themselves stay distributed.
-"""
+"""Dense, ordered numbering without a global window."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
 
-DEFAULT_BUCKET = 1 << 20
-
-
-def seq_bucket(col: str, size: int = DEFAULT_BUCKET) -> Column:
-    return F.floor(F.col(col) / F.lit(size)).cast("long")
-
-
-def unit_bucket(col: str, buckets: int = 4096) -> Column:
-    """Bucket for a value in [0, 1)."""
-    return F.least(F.floor(F.col(col) * F.lit(buckets)).cast("long"), F.lit(buckets - 1).cast("long"))
-
-
-def dense_index(df: DataFrame, order: list[str], bucket: Column, out: str = "idx", start: int | Column = 0) -> DataFrame:
-    """Add ``out`` = start, start+1, ... following ``order`` (ties must be broken by ``order``)."""
-    b = df.withColumn("_bkt", bucket)
-    counts = b.groupBy("_bkt").agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_bkt", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_off"))
-    inner = Window.partitionBy("_bkt").orderBy(*[F.col(c) for c in order])
-    start_col = start if isinstance(start, Column) else F.lit(start)
-    return (b.join(offsets, "_bkt")
-             .withColumn(out, (start_col + F.col("_off") + F.row_number().over(inner) - 1).cast("long"))
-             .drop("_bkt", "_off"))
-
-
-def assign_ids(rows: DataFrame, start: int, order: str = "seq", out: str = "new_id",
-               bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
-    """Increasing ids above the high-water mark ``start`` (ids start + 1, start + 2, ...), in ``order``."""
-    return dense_index(rows, [order], seq_bucket(order, bucket_size), out=out, start=start + 1)
-
-
-def high_water(df: DataFrame, col: str) -> int:
-    """The largest stored id (0 for an empty table): a single scalar on the driver."""
-    v = df.agg(F.max(col)).first()[0]
-    return int(v) if v is not None else 0
-
 
 def number_rows(df: DataFrame, order: list[str] | None = None, out: str = "idx", start: int = 0) -> DataFrame:
     """Write the rows once, numbered start, start + 1, ... in ``out``, and read them back.
@@ -69,3 +27,14 @@ def number_rows(df: DataFrame, order: list[str] | None = None, out: str = "idx",
               .select("_part", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_first")))
     return (rows.join(firsts, "_part").withColumn(out, F.col("_at") + F.col("_first") + F.lit(start))
             .select(*df.columns, out))
+
+
+def assign_ids(rows: DataFrame, start: int, order: str = "seq", out: str = "new_id") -> DataFrame:
+    """Increasing ids above the high-water mark ``start`` (ids start + 1, start + 2, ...), in ``order``."""
+    return number_rows(rows, [order], out, start + 1)
+
+
+def high_water(df: DataFrame, col: str) -> int:
+    """The largest stored id (0 for an empty table): a single scalar on the driver."""
+    v = df.agg(F.max(col)).first()[0]
+    return int(v) if v is not None else 0

@@ -12,6 +12,7 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.linalg import Matrices
 from pyspark.mllib.linalg.distributed import BlockMatrix, IndexedRowMatrix
@@ -91,7 +92,7 @@ def whiten(vectors: DataFrame, components: int = 8, key: str = "vec_id", column:
     width = min(dims, 1024)
     centred = staged(_deviations(rows, n, sums), "centred")
     indexed = MLUtils.convertVectorColumnsFromML(centred.select("idx", array_to_vector("centred").alias("row")), "row")
-    matrix = IndexedRowMatrix(indexed, n, dims).toBlockMatrix(BLOCK_ROWS, width)
+    matrix = IndexedRowMatrix(indexed, n, dims).toBlockMatrix(BLOCK_ROWS, width).persist(StorageLevel.MEMORY_AND_DISK)  # both products read it
     splits = -(-n // (BLOCK_ROWS * BLOCKS_A_SPLIT))
     scatter = _product(matrix.transpose(), matrix, splits).toLocalMatrix().toArray() / n
     values, axes = np.linalg.eigh((scatter + scatter.T) / 2)
@@ -110,6 +111,7 @@ def whiten(vectors: DataFrame, components: int = 8, key: str = "vec_id", column:
 
     white = spark.createDataFrame(projected.blocks.flatMap(block_rows), "idx long, white array<double>")
     white = staged(rows.select("idx", key).join(centred.select("idx", "deviation"), "idx").join(white, "idx"), "whitened")
+    matrix._java_matrix_wrapper._java_model.blocks().unpersist(False)
     live = [k for k, s in enumerate(scale) if s]
     pairs = list(combinations_with_replacement(live, 2))
     spread = white.agg(*[F.covar_pop(F.col("white")[a], F.col("white")[b]) for a, b in pairs]).first() if pairs else []

@@ -158,14 +158,14 @@ def subscriptions_frame(spark, rows=SUBSCRIPTIONS) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def published_changes(change_log: DataFrame, subscriptions: DataFrame) -> DataFrame:
+def published_changes(change_log: DataFrame, subscriptions: DataFrame, *more: str) -> DataFrame:
     """Each change routed to every replica subscribing to its table (or its whole database).
 
     Subscriptions name a table, a database, or both; each form is an
     equi-join against the (small, configuration-sized) subscription table,
-    and the union is de-duplicated per (replica, seq).
+    and the union is de-duplicated per (replica, seq).  ``more`` names further columns to keep.
     """
-    c = distinct_changes(change_log, "ts", "db", "table_name", "op", "key")
+    c = distinct_changes(change_log, "ts", "db", "table_name", "op", "key", *more)
     by_table = subscriptions.where(F.col("table_name").isNotNull())
     exact = by_table.where(F.col("db").isNotNull())
     any_db = by_table.where(F.col("db").isNull()).select("replica", "table_name")
@@ -173,7 +173,7 @@ def published_changes(change_log: DataFrame, subscriptions: DataFrame) -> DataFr
     routed = (c.join(exact, ["db", "table_name"])
                .unionByName(c.join(any_db, "table_name"))
                .unionByName(c.join(whole_db, "db")))
-    return routed.dropDuplicates(["replica", "seq"]).select("replica", "seq", "ts", "db", "table_name", "op", "key")
+    return routed.dropDuplicates(["replica", "seq"]).select("replica", "seq", "ts", "db", "table_name", "op", "key", *more)
 
 
 PUBLISHED_CHANGES_SQL = """
@@ -202,29 +202,3 @@ def approx_keys_changed(change_log: DataFrame, rsd: float = 0.01) -> DataFrame:
     return (change_log.withColumn("day", F.to_date("ts"))
             .groupBy("day", "db", "table_name")
             .agg(F.approx_count_distinct("key", rsd).alias("keys")))
-
-
-def replication_lag(shipped: DataFrame, applied: DataFrame, as_of, backup_alert_min: int = 60,
-                    restore_alert_min: int = 45) -> DataFrame:
-    """Per replica and table: last shipped and last applied change, pending count and lag alerts.
-
-    ``shipped``: routed changes (replica, seq, ts, db, table_name);
-    ``applied``: changes a replica has applied (replica, seq, ts, db, table_name).
-    """
-    k = ["replica", "db", "table_name"]
-    s = shipped.groupBy(*k).agg(F.max("seq").alias("last_shipped_seq"), F.max("ts").alias("last_shipped_ts"),
-                                F.count(F.lit(1)).alias("shipped"))
-    a = applied.groupBy(*k).agg(F.max("seq").alias("last_applied_seq"), F.max("ts").alias("last_applied_ts"),
-                                F.count(F.lit(1)).alias("applied"))
-    now_us = F.unix_micros(F.lit(as_of).cast("timestamp_ntz").cast("timestamp"))
-
-    def lag_min(c):
-        return (now_us - F.unix_micros(F.col(c).cast("timestamp"))) / F.lit(60_000_000.0)
-
-    j = s.join(a, k, "full_outer")
-    return j.select(*k, "last_shipped_seq", "last_shipped_ts", "last_applied_seq", "last_applied_ts",
-                    (F.coalesce("shipped", F.lit(0)) - F.coalesce("applied", F.lit(0))).alias("pending"),
-                    F.round(lag_min("last_shipped_ts"), 1).alias("shipped_lag_min"),
-                    F.round(lag_min("last_applied_ts"), 1).alias("applied_lag_min"),
-                    F.coalesce(lag_min("last_shipped_ts") > backup_alert_min, F.lit(True)).alias("backup_alert"),
-                    F.coalesce(lag_min("last_applied_ts") > restore_alert_min, F.lit(True)).alias("restore_alert"))

@@ -1,8 +1,8 @@
 """Order creation and order advance: requests that pick random existing rows.
 
 A random pick of an existing row never gathers the table anywhere: the
-candidate keys are numbered 0..m-1 with :func:`opsdeck.functions.ids.dense_index`
-(per-bucket offsets, no global window), each request draws an index from a
+candidate keys are numbered 0..m-1 with :func:`opsdeck.functions.ids.number_rows`
+(range partitions, no global window), each request draws an index from a
 keyed hash, and an equi-join on the index fetches the key.  Draws are pure
 functions of (seed, request seq), so a retried task draws the same values.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.draws import int_between, money_between, pick, uniform, digits
-from ..functions.ids import assign_ids, dense_index, seq_bucket, unit_bucket
+from ..functions.ids import assign_ids, number_rows
 
 ADVANCE_STATUSES = ["processing", "shipped", "delivered"]
 ORDER_NUMBER_PREFIX = "ORD-LOAD-"
@@ -21,9 +21,8 @@ ORDER_NUMBER_PREFIX = "ORD-LOAD-"
 
 def numbered(keys: DataFrame, key: str) -> tuple[DataFrame, int]:
     """``(distinct non-NULL keys with _idx 0..m-1 in key order, m)``; m is one scalar on the driver."""
-    distinct = keys.select(key).where(F.col(key).isNotNull()).distinct()
-    m = distinct.count()
-    return dense_index(distinct, [key], seq_bucket(key), out="_idx"), m
+    rows = number_rows(keys.select(key).where(F.col(key).isNotNull()).distinct(), [key], out="_idx")
+    return rows, rows.count()
 
 
 def pick_existing(requests: DataFrame, keys: DataFrame, key: str, seed: int, tag: str, out: str) -> DataFrame:
@@ -103,11 +102,10 @@ def take_distinct(requests: DataFrame, candidates: DataFrame, key: str, seed: in
     """``seq, key``: request number i (in seq order) takes candidate number i (in a keyed random order).
 
     No candidate is taken twice; requests beyond the number of candidates
-    get NULL.  Both numberings are per-bucket dense indexes, never a global window.
+    get NULL.
     """
-    reqs = dense_index(requests.select("seq"), ["seq"], seq_bucket("seq"), out="_i")
-    cands = candidates.select(key).withColumn("_u", uniform(seed, tag, key))
-    cands = dense_index(cands, ["_u", key], unit_bucket("_u"), out="_i")
+    reqs = number_rows(requests.select("seq"), ["seq"], out="_i")
+    cands = number_rows(candidates.select(key).withColumn("_u", uniform(seed, tag, key)), ["_u", key], out="_i")
     return reqs.join(cands.select("_i", key), "_i", "left").select("seq", key)
 
 

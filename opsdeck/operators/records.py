@@ -6,9 +6,10 @@ gives them the names of their own table again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.codes import as_digits, shuffled
 from ..functions.ids import assign_ids, high_water
 from .writes import delete_by_id, last_value
 
@@ -28,10 +29,32 @@ def check_parents(requests: DataFrame, parents: dict[str, DataFrame]) -> DataFra
     return requests.withColumn("accepted", accepted).drop(*[f"_key{k}" for k in range(len(parents))])
 
 
+def new_rows(requests: DataFrame, stored: DataFrame, key: str, values: dict) -> DataFrame:
+    """One new row per request: ``seq``, a ``key`` above every stored row's id, and the given columns, which may use the key."""
+    return assign_ids(requests, high_water(stored, "row_id"), out=key).select("seq", key, *[v.alias(n) for n, v in values.items()])
+
+
 def create_rows(checked: DataFrame, stored: DataFrame, key: str, values: dict) -> DataFrame:
-    """One outcome per request: accepted ones get a new ``key`` above every stored row and the given columns."""
-    new = assign_ids(checked.where("accepted"), high_water(stored, "row_id"), out=key).select("seq", "accepted", key, *[v.alias(n) for n, v in values.items()])
-    return new.unionByName(checked.where("not accepted").select("seq", "accepted"), allowMissingColumns=True)
+    """One outcome per request: accepted ones get a new row, the others NULLs."""
+    new = new_rows(checked.where("accepted"), stored, key, {"accepted": F.lit(True), **values})
+    outcomes = new.unionByName(checked.where("not accepted").select("seq", "accepted"), allowMissingColumns=True)
+    return outcomes.select("seq", "accepted", key, *values)
+
+
+def receipt_numbers(sale: Column, stored: DataFrame, seed: int) -> Column:
+    """``RCPT-LOAD-`` and eight digits for each new sale id, in no visible order and never twice."""
+    return F.concat(F.lit("RCPT-LOAD-"), as_digits(shuffled(sale - F.lit(high_water(stored, "row_id") + 1), 8, seed), 8))
+
+
+def unused_addresses(employee: Column, stored: DataFrame, seed: int) -> Column:
+    """``load.emp.<digits>@erp.com`` for each new employee id.
+
+    The digits are one more than in any stored address of this form, so no new address can equal a stored one.
+    """
+    digits = F.regexp_extract("email", "(?i)^load\\.emp\\.([0-9]+)@erp\\.com$", 1)
+    longest = stored.where(F.col("email").isNotNull()).agg(F.max(F.length(digits))).first()[0] or 0
+    number = employee - F.lit(high_water(stored, "row_id") + 1)
+    return F.concat(F.lit("load.emp."), as_digits(shuffled(number, 12, seed), max(12, longest + 1)), F.lit("@erp.com"))
 
 
 def delete_tasks(tasks: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -49,7 +72,7 @@ def set_enrollment_status(enrollments: DataFrame, requests: DataFrame) -> DataFr
 
 
 def hotel_occupancy(reservations: DataFrame) -> DataFrame:
-    """Arrivals, stays and guests per night.  Only the days on which a count changes are summed, not every night of every stay."""
+    """Arrivals, stays and guests per night.  Stays with the same dates are summed first, then spread over their nights."""
     kept = reservations.where("start_date < end_date and (status is null or lower(trim(status)) != 'cancelled')").select(
         "start_date", "end_date", F.coalesce("quantity", F.lit(0)).cast("long").alias("guests"))
     return (kept.groupBy("start_date", "end_date").agg(F.count(F.lit(1)).alias("n"), F.sum("guests").alias("guests"))

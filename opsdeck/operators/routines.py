@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.codes import suffixed_codes
 from ..functions.text import ts_text
 from .writes import last_value, mark_first
 
@@ -157,30 +158,12 @@ def create_attendance(requests: DataFrame, employees: DataFrame, high_water: int
                     "employee_id"))
 
 
-def unique_codes(base: DataFrame, seed: int, tag: str, width: int = 3, max_rounds: int = 32) -> DataFrame:
-    """``seq, code`` from ``seq, base``: the earliest request keeps its base code; later holders get '-' and ``width`` digits.
-
-    A suffixed code that meets another suffixed code is drawn again in the
-    next round, only for the rows that clashed, until all codes are distinct.
-    """
-    from ..functions.draws import digits
+def unique_codes(base: DataFrame, seed: int, width: int = 3) -> DataFrame:
+    """``seq, code`` from ``seq, base``: the earliest request keeps its base code; later holders get '-' and ``width`` digits."""
     first = base.groupBy("base").agg(F.min("seq").alias("seq")).withColumn("_keep", F.lit(True))
     flagged = base.join(first, ["base", "seq"], "left")
-    done = flagged.where(F.col("_keep")).select("seq", F.col("base").alias("code"))
-    pending = flagged.where(F.col("_keep").isNull()).select("seq", "base")
-    for rnd in range(max_rounds):
-        if pending.isEmpty():
-            return done
-        drawn = pending.withColumn("code", F.concat("base", F.lit("-"), digits(seed, f"{tag}{rnd}", width, "seq")))
-        winners = drawn.groupBy("code").agg(F.min("seq").alias("seq"))
-        taken = done.select("code")
-        ok = drawn.join(winners, ["code", "seq"], "left_semi").join(taken, "code", "left_anti").select("seq", "code")
-        ok = ok.checkpoint()
-        done = done.unionByName(ok)
-        pending = pending.join(ok.select("seq"), "seq", "left_anti").checkpoint()
-    if not pending.isEmpty():
-        raise RuntimeError("could not find free code suffixes")
-    return done
+    kept = flagged.where(F.col("_keep")).select("seq", F.col("base").alias("code"))
+    return kept.unionByName(suffixed_codes(flagged.where(F.col("_keep").isNull()).select("seq", "base"), kept.select("code"), width, seed))
 
 
 def create_projects(requests: DataFrame, companies: DataFrame, seed: int = 0) -> tuple[DataFrame, DataFrame]:
@@ -193,7 +176,7 @@ def create_projects(requests: DataFrame, companies: DataFrame, seed: int = 0) ->
     epoch = F.unix_seconds(F.col("ts").cast("timestamp")).cast("string")
     base = reqs.select("seq", F.concat(F.lit(PROJECT_CODE_PREFIX), epoch, F.lit("-"),
                                        digits(seed, "prj_code", 4, "seq")).alias("base"))
-    codes = unique_codes(base, seed, "prj_suffix")
+    codes = unique_codes(base, seed)
     projects = assign_ids(reqs.join(codes, "seq"), 0, out="project_id").select(
         "seq", "project_id", F.col("company_id").cast("int").alias("company_id"), "code", "name",
         F.lit("planning").alias("status"), F.lit(len(TASK_NAMES)).alias("task_count"),

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.draws import digits
+from ..functions.codes import suffixed_codes
 from ..functions.ids import assign_ids
 
 GENERATED_DESCRIPTION = "Generated by load test"
@@ -143,43 +143,21 @@ def missing_products(requests: DataFrame, products: DataFrame) -> DataFrame:
                     F.col("cost").cast("decimal(10,2)").alias("cost_price")))
 
 
-def create_products(requests: DataFrame, products: DataFrame, high_water: int, seed: int = 0,
-                    max_rounds: int = 32) -> DataFrame:
+def create_products(requests: DataFrame, products: DataFrame, high_water: int, seed: int = 0) -> DataFrame:
     """New product rows for a batch, renaming a taken sku to ``sku-NNNNNN``.
 
     A sku keeps its text when no stored product and no earlier request holds
-    it.  Every other request draws six digits from a keyed hash of
-    (seed, round, seq); a drawn sku that meets a stored sku, a kept sku or
-    another draw is drawn again in the next round (only those rows), so the
-    output skus end up distinct from each other and from the stored ones.
+    it.  Every other request takes six digits that no stored, kept or other
+    renamed sku has behind the same text.
     """
     stored = products.where(F.col("sku").isNotNull()).select("sku").distinct()
     reqs = requests.select("seq", "sku", "name", "price", "cost")
     flagged = mark_first(reqs.join(stored.withColumn("_stored", F.lit(True)), "sku", "left"), "sku", "_first")
     keep = F.col("sku").isNull() | (F.col("_first") & F.col("_stored").isNull())
     fixed = flagged.where(keep).select("seq", F.col("sku").alias("final_sku"), F.lit(False).alias("suffixed"))
-    pending = flagged.where(~keep).select("seq", "sku")
-
     taken = stored.unionByName(fixed.where(F.col("final_sku").isNotNull()).select(F.col("final_sku").alias("sku")))
-    done = None
-    for rnd in range(max_rounds):
-        drawn = pending.withColumn("final_sku", F.concat("sku", F.lit("-"), digits(seed, f"sku{rnd}", 6, "seq")))
-        clash_taken = drawn.join(taken.select(F.col("sku").alias("final_sku")), "final_sku", "left_semi")
-        twice = drawn.groupBy("final_sku").agg(F.min("seq").alias("seq"), F.count(F.lit(1)).alias("_n"))
-        # among draws that meet each other, the earliest keeps its draw
-        ok = (drawn.join(clash_taken.select("seq"), "seq", "left_anti")
-                   .join(twice.select("final_sku", "seq", F.lit(True).alias("_win")), ["final_sku", "seq"], "left")
-                   .where(F.col("_win")).select("seq", "final_sku")).checkpoint()
-        done = ok if done is None else done.unionByName(ok)
-        taken = taken.unionByName(ok.select(F.col("final_sku").alias("sku")))
-        pending = pending.join(ok.select("seq"), "seq", "left_anti").checkpoint()
-        if pending.isEmpty():
-            break
-    else:
-        raise RuntimeError("could not find free sku suffixes; the suffix space of some sku is exhausted")
-
-    renamed = done.withColumn("suffixed", F.lit(True)) if done is not None else fixed.limit(0)
-    chosen = fixed.unionByName(renamed)
+    renamed = suffixed_codes(flagged.where(~keep).select("seq", F.col("sku").alias("base")), taken, 6, seed)
+    chosen = fixed.unionByName(renamed.select("seq", F.col("code").alias("final_sku"), F.lit(True).alias("suffixed")))
     rows = reqs.join(chosen, "seq", "inner")
     rows = assign_ids(rows, high_water, out="product_id")
     return rows.select("seq", "product_id", F.col("final_sku").alias("sku"), "suffixed", "name",

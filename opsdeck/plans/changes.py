@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import changes as ch
+from ..operators import replication as rep
 from ..operators.changes import ORDER_FIELDS
 from ..sources.schemas import SHOP_TABLES
 from ..sources.tables import read_table
@@ -114,30 +115,31 @@ def approx_keys_changed(spark: SparkSession, root: str) -> DataFrame:
     return ch.approx_keys_changed(read_table(spark, root, "change_log"))
 
 
-def replication_lag(spark: SparkSession, root: str, replica_state: str | None = None, as_of=None,
-                    replica: str = "replica2") -> DataFrame:
-    """Per replica and table: last shipped and last applied change, pending count and lag alerts.
+def _shipping(spark: SparkSession, root: str, *more: str) -> tuple[DataFrame, DataFrame]:
+    """Changes as published to each replica, and the steps of log shipping."""
+    return (ch.published_changes(read_table(spark, root, "change_log"), ch.subscriptions_frame(spark), *more),
+            read_table(spark, root, "replica_log"))
 
-    Shipped changes are the published log of each subscribing replica.  The
-    order table's applied position comes from the state of a running order
-    replica (``replica_state``, a folder of :func:`opsdeck.streaming.jobs.start_replicate`);
-    without one, the replica is brought up to date here by draining the
-    streaming replica over the stored log.  A change of ``shop_orders`` counts
-    as applied when its seq is at or below the largest seq the replica
-    applied.  Tables without an applying replica report no applied position,
-    and raise the restore alert.  ``as_of`` defaults to the newest change.
-    """
-    from ..streaming import jobs
-    from ..streaming.tables import read_table_state
-    from .streams import stream_replicate
-    log = read_table(spark, root, "change_log")
-    shipped = ch.published_changes(log, ch.subscriptions_frame(spark))
-    if replica_state is None:
-        replica_state = run_folder(spark, "replication_lag", root)
-        stream_replicate(spark, root, target=replica_state)
-    upto = read_table_state(spark, f"{replica_state}/state", jobs.REPLICA_SCHEMA).agg(F.max("seq")).first()[0]
-    applied = shipped.where((F.col("replica") == replica) & (F.col("table_name") == "shop_orders")
-                            & (F.col("seq") <= F.lit(upto if upto is not None else -1)))
+
+def replication_lag(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Per replica and table: positions shipped and applied, waiting changes and alerts.  ``as_of`` defaults to the newest change or step."""
+    published, steps = _shipping(spark, root)
     if as_of is None:
-        as_of = log.agg(F.max("ts")).first()[0]
-    return ch.replication_lag(shipped, applied, as_of)
+        as_of = max(filter(None, (t.agg(F.max("ts")).first()[0] for t in (read_table(spark, root, "change_log"), steps))), default=None)
+    return rep.replication_lag(published, steps, as_of)
+
+
+def replica_catch_up(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write what each replica still has to apply, reduced to the last change per row, and the steps that record it as applied."""
+    published, steps = _shipping(spark, root, "row")
+    out = out or run_folder(spark, "replica_catch_up", root)
+    pending = rep.pending_changes(published, steps)
+    write_new(pending, f"{out}/pending", ["replica"])
+    written = spark.read.schema(pending.schema).parquet(f"{out}/pending").select(*pending.columns)
+    write_new(rep.apply_steps(written, steps), f"{out}/replica_log_added")
+    return written
+
+
+def failover_data_loss(spark: SparkSession, root: str, until="2026-07-01 00:00:00") -> DataFrame:
+    """For every hour, the changes each replica would have lost, had it taken over then."""
+    return rep.failover_loss(*_shipping(spark, root), until)

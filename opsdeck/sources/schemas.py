@@ -52,6 +52,7 @@ SCHEMAS: dict[str, T.StructType] = {
                               ("review_text", S)),
     "change_log": _struct(("seq", L), ("ts", TS), ("db", S), ("table_name", S), ("op", S), ("key", L),
                           ("row", S)),
+    "replica_log": _struct(("id", L), ("ts", TS), ("replica", S), ("db", S), ("table_name", S), ("step", S), ("upto_seq", L)),
     "customer": _struct(("c_custkey", L), ("c_name", S), ("c_nationkey", I), ("c_acctbal", D),
                         ("c_mktsegment", S)),
     "supplier": _struct(("s_suppkey", L), ("s_name", S), ("s_nationkey", I), ("s_acctbal", D)),

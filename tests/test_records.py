@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from opsdeck.functions.draws import money_between
 from opsdeck.operators import changes, reads, routines
@@ -18,7 +19,7 @@ def test_creates_reject_unknown_parents_and_keep_null_ones(spark):
     stored = spark.createDataFrame([(5, "rooms", None, None), (9, "other", None, None)], STORED)
     asked = spark.createDataFrame([(1, 5), (2, 9), (3, None)], "seq long, room_id long")
     checked = r.check_parents(asked, {"room_id": r.rows_of(stored, "rooms").select("row_id")})
-    rows = {x.seq: x for x in r.create_rows(checked, stored, "task_id", {"room_id": checked.room_id}).collect()}
+    rows = {x.seq: x for x in r.create_rows(checked, stored, "task_id", {"room_id": F.col("room_id")}).collect()}
     assert [rows[k].accepted for k in (1, 2, 3)] == [True, False, True]
     assert rows[2].task_id is None and len({rows[1].task_id, rows[3].task_id}) == 2 and min(rows[1].task_id, rows[3].task_id) > 9
 

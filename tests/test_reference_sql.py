@@ -14,6 +14,7 @@ from opsdeck.operators import commands as cmd_ops
 from opsdeck.operators import quality as quality_ops
 from opsdeck.operators import reads as read_ops
 from opsdeck.operators import records as record_ops
+from opsdeck.operators import replication as replication_ops
 from opsdeck.operators import run_stats as run_ops
 from opsdeck.operators import writes as write_ops
 from opsdeck.plans import changes, commands, quality, records, runs, shop, standins, writes
@@ -21,6 +22,9 @@ from opsdeck.plans import changes, commands, quality, records, runs, shop, stand
 from .duck import compare
 
 PAIRS = {
+    "replication_lag": (changes.replication_lag, replication_ops.REPLICATION_LAG_SQL),
+    "replica_catch_up": (changes.replica_catch_up, replication_ops.CATCH_UP_SQL),
+    "failover_data_loss": (changes.failover_data_loss, replication_ops.FAILOVER_LOSS_SQL),
     "hotel_occupancy": (records.hotel_occupancy, record_ops.HOTEL_OCCUPANCY_SQL),
     "node_failover_report": (records.node_failover_report, record_ops.FAILOVER_SQL),
     "op_stats": (runs.op_stats, run_ops.OP_STATS_SQL),

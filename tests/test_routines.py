@@ -77,7 +77,7 @@ def test_clashing_codes_get_suffixes(spark):
     from opsdeck.operators.routines import unique_codes
     base = spark.createDataFrame([(i, "PRJ-1-0001" if i < 40 else f"PRJ-2-{i:04d}") for i in range(60)], "seq long, base string")
     # 39 requests must share 100 two-digit suffixes, so several rounds are needed.
-    codes = unique_codes(base, seed=1, tag="t", width=2)
+    codes = unique_codes(base, seed=1, width=2)
     got = {x.seq: x.code for x in codes.collect()}
     assert len(got) == 60 and len(set(got.values())) == 60
     assert got[0] == "PRJ-1-0001"

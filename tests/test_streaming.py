@@ -204,25 +204,6 @@ def test_glob_reads_single_file_tables(spark, sf001):
     assert df.count() == spark.read.parquet(os.path.join(sf001, "op_events.parquet")).count()
 
 
-def test_replication_lag_sees_a_stale_replica(spark, sf001, tmp_path):
-    from pyspark.sql import functions as F
-    from opsdeck.plans.changes import replication_lag
-    from opsdeck.sources.tables import read_table
-    log = read_table(spark, sf001, "change_log")
-    cut = log.approxQuantile("seq", [0.5], 0.0)[0]
-    folder, target = str(tmp_path / "in"), str(tmp_path / "replica")
-    log.where(F.col("seq") <= cut).write.parquet(folder)
-    jobs.load_snapshot(read_table(spark, sf001, "shop_orders"), target)
-    q = jobs.start_replicate(spark, folder, target)
-    q.awaitTermination()
-    stale = replication_lag(spark, sf001, replica_state=target).where(
-        (F.col("replica") == "replica2") & (F.col("table_name") == "shop_orders")).first()
-    assert stale.pending > 0 and stale.last_applied_seq < stale.last_shipped_seq
-    fresh = replication_lag(spark, sf001).where(
-        (F.col("replica") == "replica2") & (F.col("table_name") == "shop_orders")).first()
-    assert fresh.pending == 0 and fresh.last_applied_seq == fresh.last_shipped_seq and not fresh.restore_alert
-
-
 def test_op_stats_with_dedup_watermark(spark, landing, tmp_path):
     folder, rows, later = landing
     # A watermark far wider than the made-up data's time span must give the exact answer.
