@@ -158,22 +158,24 @@ def subscriptions_frame(spark, rows=SUBSCRIPTIONS) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def published_changes(change_log: DataFrame, subscriptions: DataFrame, *more: str) -> DataFrame:
-    """Each change routed to every replica subscribing to its table (or its whole database).
+def route(rows: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Rows (``db``, ``table_name`` and others) once for every replica that subscribes to their table or whole database.
 
-    Subscriptions name a table, a database, or both; each form is an
-    equi-join against the (small, configuration-sized) subscription table,
-    and the union is de-duplicated per (replica, seq).  ``more`` names further columns to keep.
+    Each form of subscription is an equi-join against the (small, configuration-sized) subscription table.
     """
-    c = distinct_changes(change_log, "ts", "db", "table_name", "op", "key", *more)
-    by_table = subscriptions.where(F.col("table_name").isNotNull())
-    exact = by_table.where(F.col("db").isNotNull())
-    any_db = by_table.where(F.col("db").isNull()).select("replica", "table_name")
-    whole_db = subscriptions.where(F.col("table_name").isNull() & F.col("db").isNotNull()).select("replica", "db")
-    routed = (c.join(exact, ["db", "table_name"])
-               .unionByName(c.join(any_db, "table_name"))
-               .unionByName(c.join(whole_db, "db")))
-    return routed.dropDuplicates(["replica", "seq"]).select("replica", "seq", "ts", "db", "table_name", "op", "key", *more)
+    named = subscriptions.where("db is not null and table_name is not null")
+    any_db = subscriptions.where("db is null and table_name is not null").select("replica", "table_name")
+    whole_db = subscriptions.where("db is not null and table_name is null").select("replica", "db")
+    # a replica gets a row once, though several of its subscriptions may cover it
+    any_db_only = rows.join(any_db.distinct(), "table_name").join(whole_db, ["replica", "db"], "left_anti")
+    named_only = rows.join(named.distinct(), ["db", "table_name"]).join(whole_db, ["replica", "db"], "left_anti").join(any_db, ["replica", "table_name"], "left_anti")
+    return rows.join(whole_db.distinct(), "db").unionByName(any_db_only).unionByName(named_only)
+
+
+def published_changes(change_log: DataFrame, subscriptions: DataFrame, *more: str) -> DataFrame:
+    """Each change routed to every subscribing replica; ``more`` names further columns to keep."""
+    changes = distinct_changes(change_log, "ts", "db", "table_name", "op", "key", *more)
+    return route(changes, subscriptions).select("replica", "seq", "ts", "db", "table_name", "op", "key", *more)
 
 
 PUBLISHED_CHANGES_SQL = """

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators.changes import subscriptions_frame
 from ..sources.tables import read_table
 from ..streaming import jobs
 from ..streaming.sources import table_glob
@@ -32,7 +33,7 @@ def stream_op_stats(spark: SparkSession, root: str, target: str | None = None) -
 def stream_recent_events(spark: SparkSession, root: str, n: int = 50, target: str | None = None) -> DataFrame:
     target = target or run_folder(spark, "stream_recent_events", root)
     _drain(jobs.start_recent_events(spark, table_glob(root, "op_events"), target, n=n))
-    return jobs.read_recent_events(spark, target)
+    return jobs.read_recent_events(spark, target, n)
 
 
 def stream_command_status(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -66,6 +67,16 @@ def stream_replicate(spark: SparkSession, root: str, target: str | None = None)
     return jobs.read_replica(spark, target)
 
 
+def stream_replicate_published(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Every replica's copy of all tables it subscribes to."""
+    target = target or run_folder(spark, "stream_replicate_published", root)
+    subscriptions = subscriptions_frame(spark)
+    stored = {name: read_table(spark, root, name) for name in ("shop_customers", "shop_products", "shop_orders")}
+    jobs.load_published_snapshot(stored, "e_commerce", subscriptions, target)
+    _drain(jobs.start_replicate_published(spark, table_glob(root, "change_log"), target, subscriptions))
+    return jobs.read_published(spark, target)
+
+
 def stream_ingest_op_events(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     target = target or run_folder(spark, "stream_ingest_op_events", root)
     _drain(jobs.start_ingest_op_events(spark, table_glob(root, "op_events"), target))

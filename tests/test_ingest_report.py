@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from opsdeck.plans import ingest, report, runs
+from opsdeck.plans.storage import append_new
 from opsdeck.sources.tables import read_table
 
 from .duck import same_rows
@@ -67,3 +68,11 @@ def test_report_sections_equal_their_jobs(spark, sf001, tmp_path):
         ok, msg = same_rows(got.collect(), [tuple(r) for r in want.collect()], want.columns)
         assert ok, f"{name}: {msg}"
     assert first == checks["summary"].count()
+
+
+def test_append_reads_only_touched_partitions(spark, tmp_path):
+    path = str(tmp_path / "log")
+    schema = "k long, db string"
+    append_new(spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], schema), path, ["k"], ["db"])
+    append_new(spark.createDataFrame([(1, "a"), (3, None), (4, None)], schema), path, ["k"], ["db"])
+    assert sorted(r.k for r in spark.read.parquet(path).collect()) == [1, 2, 3, 4]

@@ -14,7 +14,7 @@ from opsdeck.operators import changes as change_ops
 from opsdeck.operators import run_stats as run_ops
 from opsdeck.plans import changes, commands, ingest, runs, streams
 from opsdeck.sources.schemas import SCHEMAS
-from opsdeck.streaming import jobs
+from opsdeck.streaming import jobs, results
 from opsdeck.streaming.sources import table_glob
 
 from .duck import compare, same_rows
@@ -108,7 +108,7 @@ def test_op_stats_restart_and_repeats(spark, landing, tmp_path):
 def test_recent_events_restart(spark, landing, tmp_path):
     folder, rows, later = landing
     got = _restart_twice(spark, lambda s, f, t, **k: jobs.start_recent_events(s, f, t, n=7, **k),
-                         jobs.read_recent_events, folder, later, str(tmp_path / "st"))
+                         lambda s, t: jobs.read_recent_events(s, t, 7), folder, later, str(tmp_path / "st"))
     want = run_ops.log_tail(_spark_rows(spark, rows), 7)
     ok, msg = same_rows(got.collect(), [tuple(r) for r in want.select(*got.columns).collect()], got.columns)
     assert ok, msg
@@ -212,3 +212,39 @@ def test_op_stats_with_dedup_watermark(spark, landing, tmp_path):
     want = run_ops.op_stats(_spark_rows(spark, rows + later))
     ok, msg = same_rows(got.collect(), [tuple(r) for r in want.collect()], got.columns)
     assert ok, msg
+
+
+def test_replayed_and_folded_batches_count_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(results, "FOLD_EVERY", 3)
+    path, schema, merge = str(tmp_path / "r"), "k long, v string, seq long", results.latest(["k"], "seq")
+    results.write_snapshot(spark.createDataFrame([(1, "stored", None), (9, "stored", None)], schema), path)
+    want = {1: "stored", 9: "stored"}
+    for number in range(8):
+        rows = [(k, f"v{number}", number * 10 + k) for k in range(number % 3, 6)] + [(0, "late", -5)]
+        want.update({k: v for k, v, seq in rows if seq >= 0} | ({0: "late"} if number == 1 and 0 not in want else {}))
+        for _ in range(2 if number in (2, 4) else 1):  # run again after a failure
+            results.write_batch(spark.createDataFrame(rows, schema), number, path, schema, merge)
+        got = {r.k: r.v for r in results.read_results(spark, path, schema, merge).collect()}
+        assert got == want, number
+    results.write_snapshot(spark.createDataFrame([(7, "too late", None)], schema), path)
+    assert {r.k: r.v for r in results.read_results(spark, path, schema, merge).collect()} == want
+    assert sorted(p.name for p in (tmp_path / "r" / "folded").iterdir()) == ["upto=2", "upto=5"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_published_tables_at_every_replica(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    ok, msg = compare(streams.stream_replicate_published(spark, root), root, jobs.PUBLISHED_ROWS_SQL)
+    assert ok, msg
+
+
+def test_a_restart_continues_every_replica(spark, tmp_path):
+    subscriptions = spark.createDataFrame([("a", "shop", None), ("a", None, "t"), ("b", "shop", "t")], "replica string, db string, table_name string")
+    target, folder = str(tmp_path / "st"), str(tmp_path / "in")
+    change = lambda seq, op, key, db="shop": {"seq": seq, "ts": T0, "db": db, "table_name": "t", "op": op, "key": key, "row": None if op == "D" else str(seq)}
+    jobs.load_published_snapshot({"t": spark.createDataFrame([(1,), (2,)], "id long")}, "shop", subscriptions, target)
+    for part, rows in enumerate([[change(5, "U", 1), change(6, "D", 2), change(7, "I", 3, "else")], [change(4, "U", 2), change(3, "U", 1), change(6, "D", 2)]]):
+        land(folder, "change_log", rows, part)
+        jobs.start_replicate_published(spark, folder, target, subscriptions).awaitTermination()
+    got = {(r.replica, r.db, r.key, r.seq, r.row) for r in jobs.read_published(spark, target).collect()}
+    assert got == {("a", "shop", 1, 5, "5"), ("b", "shop", 1, 5, "5"), ("a", "else", 3, 7, "7")}
