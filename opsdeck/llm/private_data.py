@@ -47,8 +47,8 @@ HINTS = (("call", "tel", "phone", "fax", "mobile", "whatsapp", "contact"), ("mai
 
 AROUND, BEHIND = 40, 3
 """Characters before and after a span that are looked at."""
-FINDS = 600
-"""Strict finds that the examples are made from, at least."""
+FINDS = 1600
+"""Made-up finds that the examples are made from, equally many of each kind."""
 PROPOSALS = 20_000
 """Proposed spans held in memory at a time; a text with more of them takes several rows."""
 
@@ -134,49 +134,66 @@ def _free(spans: list[tuple], start: int, end: int) -> bool:
     return k == 0 or spans[k - 1][-1] <= start
 
 
-def _examples(found: list[tuple[int, str, str, str]], seed: int = 7) -> list[tuple[list[float], float, int, bool]]:
-    """Labelled examples from strict finds: each rewritten in looser forms, and in its place numbers that mean nothing personal.
+def _made_up(number: int) -> tuple[int, str, str, str, Random]:
+    """Kind, span and surroundings of a made-up find, and the draws that made it."""
+    draw, kind = Random(number), number % len(KINDS)
+    some = lambda n: "".join(draw.choice("0123456789") for _ in range(n))
+    word = lambda: "".join(draw.choice("abcdefghijklmnoprstuvwz") for _ in range(draw.randrange(2, 10)))
+    if kind == 0:
+        span = f"{word()}{draw.choice(('', '.', '_', some(2)))}{word()}@{word()}.{draw.choice(('com', 'org', 'net', 'co.uk', 'de'))}"
+    elif kind == 1:
+        span = ".".join(str(draw.randrange(256)) for _ in range(4))
+    elif kind == 2:
+        body = draw.choice("3456") + some(draw.choice((14, 14, 14, 13)))
+        span = next(c for d in "0123456789" if luhn(c := body + d))
+    else:
+        span = f"+{draw.randrange(1, 99)} {some(3)} {some(3)} {some(4)}"
+    before = " ".join(word() for _ in range(draw.randrange(7))) + draw.choice(("", "", ",", ".", ":"))
+    return kind, span, before, draw.choice(("", ".", ",", " ", "\n", ")")) + draw.choice((" ", "\n", "")) + word(), draw
+
 
-    Few finds are used several times.  Gives features, label, kind and whether the example is kept for setting the thresholds.
+def _examples(number: int) -> Iterator[tuple[list[float], float, int, bool]]:
+    """Labelled examples from one made-up find: rewritten in looser forms, and in its place numbers that mean nothing personal.
+
+    Gives features, label, kind and whether the example is kept for setting the thresholds.
     """
-    draw, out = Random(seed), []
+    kind, span, before, after, draw = _made_up(number)
     some = lambda n: "".join(draw.choice("0123456789") for _ in range(n))
-    for k, (kind, span, before, after) in [*enumerate(found)] * -(-FINDS // max(1, len(found))):
-        digits = re.sub("[^0-9]", "", span)
-        national = digits[-10:]
-        cut = f"{national[:3]}{{}}{national[3:6]}{{}}{national[6:]}"
-        good = {0: [span.replace("@", a).replace(".", d) for a, d in ((" [at] ", " [dot] "), ("(at)", "."), (" {at} ", "."))],
-                1: [span.replace(".", "[.]"), span.replace(".", "(.)")],
-                2: [s.join(digits[i:i + 4] for i in range(0, len(digits), 4)) for s in (".", "/", " -", " ", "-", "")] if luhn(digits or "1") else [],
-                3: [cut.format("-", "-"), cut.format(".", "."), cut.format(" ", " "), f"({national[:3]}) {national[3:6]}-{national[6:]}", span, f"+{digits}"]}[kind]
-        year = f"{draw.choice(('19', '20'))}{some(2)}"
-        day = f"{year}-0{draw.randrange(1, 9)}-{some(2)}"
-        bad = [some(draw.randrange(9, 20)), f"{day} {some(2)}:{some(2)}:{some(2)}", f"{year}/{some(2)}/{some(2)} {some(2)}",
-               f"978-{some(1)}-{some(2)}-{some(6)}-{some(1)}", f"{some(3)},{some(3)},{some(3)}.{some(2)}", f"{some(3)}.{some(6)}", f"{year}-{year} {some(3)}",
-               f"{some(1)}.{some(2)}.{some(3)}.{some(4)}", f"{some(5)} {some(5)} {some(5)}"]
-        hint = draw.choice(("", "", "", *HINTS[min(kind, 1) if kind != 3 else 0]))
-        for text, label in [(g, True) for g in good] + [(b, False) for b in bad if not any(strict_spans(b))]:
-            front = f"{before} {draw.choice(('', '', *HINTS[2])) if not label else hint} "
-            # alone, next to a date or a short number, or in a list of its like
-            gap = draw.choice((", ", " ", "; ", " / "[:2]))
-            like = [text if kind == 2 else re.sub("[0-9]", lambda _: some(1), text) for _ in range(2)]
-            row = draw.choice(([text], [text], [day, text], [text, day], [some(2), text], [text, like[0]], [like[0], text, like[1]]))
-            line, right = gap.join(row), set()
-            for at, part in enumerate(row):
-                start = sum(map(len, row[:at])) + at * len(gap)
-                if label and part in (text, *like):
-                    right.add((start, start + len(part)))
-            for start, as_kind, end in loose_spans(line):
-                around = (front + line[:start])[-AROUND:], (line[end:] + after)[:BEHIND]
-                out.append((features(as_kind, line[start:end], *around), float(as_kind == kind and (start, end) in right), as_kind, k % 4 == 0))
-    return out
+    held = number // len(KINDS) % 4 == 0
+    digits = re.sub("[^0-9]", "", span)
+    national = digits[-10:]
+    cut = f"{national[:3]}{{}}{national[3:6]}{{}}{national[6:]}"
+    good = {0: [span.replace("@", a).replace(".", d) for a, d in ((" [at] ", " [dot] "), ("(at)", "."), (" {at} ", "."))],
+            1: [span.replace(".", dot, n) if n > 0 else dot.join(span.rsplit(".", -n)) for dot in ("[.]", "(.)") for n in (3, 1, -1, -2)],
+            2: [s.join(digits[i:i + 4] for i in range(0, len(digits), 4)) for s in (".", "/", " -", " ", "-", "")] if luhn(digits or "1") else [],
+            3: [cut.format("-", "-"), cut.format(".", "."), cut.format(" ", " "), f"({national[:3]}) {national[3:6]}-{national[6:]}", span, f"+{digits}"]}[kind]
+    year = f"{draw.choice(('19', '20'))}{some(2)}"
+    day = f"{year}-0{draw.randrange(1, 9)}-{some(2)}"
+    bad = [some(draw.randrange(9, 20)), f"{day} {some(2)}:{some(2)}:{some(2)}", f"{year}/{some(2)}/{some(2)} {some(2)}",
+           f"978-{some(1)}-{some(2)}-{some(6)}-{some(1)}", f"{some(3)},{some(3)},{some(3)}.{some(2)}", f"{some(3)}.{some(6)}", f"{year}-{year} {some(3)}",
+           f"{some(1)}.{some(2)}.{some(3)}.{some(4)}", f"{some(5)} {some(5)} {some(5)}"]
+    hint = draw.choice(("", "", "", "", *HINTS[min(kind, 1) if kind != 3 else 0], *map(draw.choice, HINTS)))  # at times a misleading one
+    for text, label in [(g, True) for g in good] + [(b, False) for b in bad if not any(strict_spans(b))]:
+        front = f"{before} {draw.choice(('', '', *HINTS[2])) if not label else hint} "
+        # alone, next to a date or a short number, or in a list of its like
+        gap = draw.choice((", ", " ", "; ", " / "[:2]))
+        like = [text if kind == 2 else re.sub("[0-9]", lambda _: some(1), text) for _ in range(2)]
+        row = draw.choice(([text], [text], [day, text], [text, day], [some(2), text], [text, like[0]], [like[0], text, like[1]]))
+        line, right = gap.join(row), set()
+        for at, part in enumerate(row):
+            start = sum(map(len, row[:at])) + at * len(gap)
+            if label and part in (text, *like):
+                right.add((start, start + len(part)))
+        for start, as_kind, end in loose_spans(line):
+            around = (front + line[:start])[-AROUND:], (line[end:] + after)[:BEHIND]
+            yield features(as_kind, line[start:end], *around), float(as_kind == kind and (start, end) in right), as_kind, held
 
 
 def _scan(docs: DataFrame) -> DataFrame:
     """Strict and loose spans of every text.  Rows without `strict` hold further loose spans of the text before."""
     span = [("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())]
     fields = {"doc_id": pa.int64(), "text_key": pa.int64(), "strict": pa.list_(pa.struct(span)),
-              "loose": pa.list_(pa.struct([*span, ("features", pa.list_(pa.float32()))])), "context": pa.list_(pa.string())}
+              "loose": pa.list_(pa.struct([*span, ("features", pa.list_(pa.float32()))]))}
 
     def table(rows: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), fields.values(), strict=True)], [*fields])
@@ -193,13 +210,12 @@ def _scan(docs: DataFrame) -> DataFrame:
                         taken[-1] = taken[-1][0], max(z, taken[-1][1])
                     else:
                         taken.append((a, z))
-                rows.append((doc, key, [{"start": a, "kind": k, "end": z} for a, k, z in strict], [],
-                             [text[a:z] + "\0" + "\0".join(around(a, z)) for a, _, z in strict[:2]]))
+                rows.append((doc, key, [{"start": a, "kind": k, "end": z} for a, k, z in strict], []))
                 for a, k, z in loose_spans(text):
                     if _free(taken, a, z):
                         if size == PROPOSALS:
                             yield table(rows)
-                            rows, size = [(doc, key, None, [], None)], 0
+                            rows, size = [(doc, key, None, [])], 0
                         rows[-1][3].append({"start": a, "kind": k, "end": z, "features": features(k, text[a:z], *around(a, z))})
                         size += 1
             if rows:
@@ -207,24 +223,25 @@ def _scan(docs: DataFrame) -> DataFrame:
 
     span = "start: bigint, kind: int, end: bigint"
     return docs.mapInArrow(scan, f"doc_id bigint, text_key bigint, strict array<struct<{span}>>, "
-                                 f"loose array<struct<{span}, features: array<float>>>, context array<string>")
+                                 f"loose array<struct<{span}, features: array<float>>>")
 
 
-def train(spark: SparkSession, found: DataFrame, sample: int, precision: float):
-    """Boosted trees over examples from at most `sample` strict finds of each kind, and each kind's threshold.
+def train(spark: SparkSession, precision: float):
+    """Boosted trees over examples from made-up finds, and each kind's threshold.
 
-    The threshold is the lowest score above which the examples kept out of training reach the given precision.
+    The threshold is the lowest score above which the examples kept out of training reach the given precision.  The
+    examples are the same in every run, so what is found in a text never depends on the other texts.
     """
-    strict = found.select("doc_id", F.explode(F.arrays_zip(F.slice("strict", 1, 2).alias("s"), F.col("context").alias("c"))).alias("x"))
-    strict = strict.select("doc_id", F.col("x.s.kind").alias("kind"), F.split("x.c", "\0").alias("c"))
-    rows = []
-    for kind in range(len(KINDS)):
-        rows += strict.where(F.col("kind") == kind).orderBy(F.xxhash64("doc_id"), "c").limit(sample).collect()
-    examples = _examples([(r.kind, *r.c) for r in rows])
-    if len({label for _, label, _, held in examples if not held}) < 2:
-        return None, {}
-    table = spark.createDataFrame(examples, "features array<float>, label double, kind int, held boolean").withColumn("features", array_to_vector("features"))
-    table = table.withColumn("weight", F.when(F.col("label") == 1, 5.0).otherwise(1.0))  # most proposals join or cut numbers
+
+    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [e for number in batch.column("id").to_pylist() for e in _examples(number)]
+            if rows:
+                kinds = (pa.list_(pa.float32()), pa.float64(), pa.int32(), pa.bool_())
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], ["features", "label", "kind", "held"])
+
+    made = staged(spark.range(0, FINDS, 1, 1).mapInArrow(examples, "features array<float>, label double, kind int, held boolean"), "examples")
+    table = made.withColumn("features", array_to_vector("features")).withColumn("weight", F.when(F.col("label") == 1, 5.0).otherwise(1.0))  # most proposals join or cut numbers
     model = GBTClassifier(maxIter=20, maxDepth=6, stepSize=0.3, seed=1, weightCol="weight").fit(table.where("not held").coalesce(1))
     held = model.transform(table.where("held")).select("kind", "label", vector_to_array("probability")[1].alias("p")).collect()
     limits = {}
@@ -237,7 +254,7 @@ def train(spark: SparkSession, found: DataFrame, sample: int, precision: float):
     return model, limits
 
 
-def find_private(docs: DataFrame, sample: int = 150, precision: float = 0.99) -> DataFrame:
+def find_private(docs: DataFrame, precision: float = 0.99) -> DataFrame:
     """Personal data of every document: n_email, n_ip, n_card, n_phone and base_sha256 of the strict finds, and all spans.
 
     `docs` needs doc_id and text; other columns are ignored.  `spans` lists kind:start:end by start and kind, in
@@ -246,7 +263,7 @@ def find_private(docs: DataFrame, sample: int = 150, precision: float = 0.99) ->
     """
     spark = docs.sparkSession
     found = staged(_scan(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn("text_key", F.xxhash64("text"))), "private")
-    model, limits = train(spark, found, sample, precision)
+    model, limits = train(spark, precision)
     key = ["doc_id", "text_key"]
     loose, found = found, found.where("strict is not null")
     if limits:
@@ -290,13 +307,17 @@ def redact(text: str, spans: str) -> str:
 
 
 def redact_documents(docs: DataFrame, private: DataFrame) -> DataFrame:
-    """`docs` with the spans that `find_private` found for each doc_id replaced in text; n_chars follows the text."""
+    """`docs` with the spans that `find_private` found for each doc_id replaced in text.
+
+    Other columns stay, whatever their names; n_chars, where there is one, follows the text.  Null texts stay null.
+    """
     spans = staged(private.where("spans != ''").groupBy("doc_id").agg(F.max("spans").alias("spans")), "redactions")
 
     @F.pandas_udf("string")
     def redacted(text: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([redact(t, s) if s and t else t for t, s in zip(text, spans, strict=True)], dtype=object)
 
-    joined = docs.join(spans.select(F.col("doc_id").alias("of_doc"), F.col("spans").alias("of_spans")), F.col("doc_id") == F.col("of_doc"), "left")
-    changed = joined.withColumn("text", redacted("text", "of_spans"))
-    return changed.withColumn("n_chars", F.when(F.col("of_spans").isNotNull(), F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(docs.columns)
+    rows = docs.select("doc_id", F.struct(*docs.columns).alias("row")).join(spans, "doc_id", "left")
+    changed = rows.withColumn("text", redacted("row.text", "spans"))
+    size = F.when(F.col("spans").isNotNull(), F.length("text").cast("long")).otherwise(F.col("row.n_chars")) if "n_chars" in docs.columns else None
+    return changed.select(*[{"text": F.col("text"), "n_chars": size}.get(c, F.col("row")[c]).alias(c) for c in docs.columns])

@@ -21,7 +21,7 @@ SHAPES = {"symbol_share": 0.025, "capital_share": 0.05, "repeated_line_share": 0
 """Figures judged against their group, each with the least spread that a group is taken to have."""
 
 _SYMBOL = np.zeros(256, np.int64)
-_SYMBOL[[*map(ord, "[#*$%&|<>]")]] = 1
+_SYMBOL[[*map(ord, "#*$%&|<>")]] = 1
 _CAPITAL, _LETTER = np.zeros(256, np.int64), np.zeros(256, np.int64)
 _CAPITAL[65:91] = 1
 _LETTER[[*range(65, 91), *range(97, 123)]] = 1

@@ -27,7 +27,7 @@ def sha(text: str | bytes) -> str:
 
 def test_text_counts():
     draw = random.Random(1)
-    texts = ODD + ["".join(draw.choice("ab \n|é") for _ in range(draw.randrange(60))) for _ in range(300)]
+    texts = ODD + ["".join(draw.choice("ab \n|é[]#*$%&<>") for _ in range(draw.randrange(60))) for _ in range(300)]
     got = quality_rules.text_counts(pa.array([None if t is None else t.encode() for t in texts], pa.binary()))
     for k, text in enumerate(t or "" for t in texts):
         words, lines, covered = SPACED.findall(text), [x for x in text.split("\n") if SPACED.search(x)], set()
@@ -160,6 +160,27 @@ def test_private_numbers_side_by_side(spark):
     assert {k: private_data.redact(t, got[k]) for k, (t, _) in lines.items()} == {k: want for k, (_, want) in lines.items()}
 
 
+def test_loose_forms_are_found_without_any_strict_ones(spark):
+    draw, texts, total = random.Random(11), [], Counter()  # made-up people
+    some = lambda n: "".join(draw.choice("0123456789") for _ in range(n))
+    for k in range(400):
+        body = "4" + some(14)
+        card = next(body + d for d in "0123456789" if private_data.luhn(body + d))
+        kind, form = [("phone", f"({some(3)}) {some(3)}-{some(4)}"), ("phone", f"{some(3)}.{some(3)}.{some(4)}"), ("email", f"jo{k} [at] mail{k} [dot] org"),
+                      ("card", ".".join(card[i:i + 4] for i in range(0, 16, 4))), ("ip", f"10.{draw.randrange(256)}[.]{draw.randrange(256)}[.]7")][k % 5]
+        total[kind] += 1
+        texts.append((k, f"{draw.choice(['Please call', 'reach me at', 'it says', 'Kontakt:'])} {form}{draw.choice(['', '.', ' or so'])}", kind, "row"))
+    clean = [(1000 + k, f"On 20{some(2)}-0{draw.randrange(1, 9)}-1{some(1)} we sold {some(2)},{some(3)}.{some(2)} of {some(3)} things", None, "row") for k in range(200)]
+    docs = spark.createDataFrame([*texts, *clean], "doc_id long, text string, kind string, spans string")
+    found = private_data.find_private(docs).cache()
+    spans = {r.doc_id: r.spans for r in found.collect()}
+    caught = Counter(kind for k, _, kind, _ in texts if kind in spans[k])
+    assert all(caught[kind] >= 0.9 * n for kind, n in total.items()), (caught, total)
+    assert sum(bool(spans[k]) for k, *_ in clean) <= 4
+    redacted = private_data.redact_documents(docs, found).collect()
+    assert len(redacted) == 600 and redacted[0].asDict().keys() == {"doc_id", "text", "kind", "spans"} and all(r.spans == "row" for r in redacted)
+
+
 def test_number_tables_take_several_rows(spark, monkeypatch):
     monkeypatch.setattr(private_data, "PROPOSALS", 10)
     table = "12 345 678 90 " * 20
