@@ -11,7 +11,7 @@ never sends its whole history to one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import error_class, rate_pct
@@ -173,18 +173,24 @@ SELECT job_id, CAST(rank AS INT) AS rank, error, n FROM r WHERE rank <= 10
 """
 
 
+def _first_calls(df: DataFrame, n: int, order: Column) -> DataFrame:
+    """The first ``n`` calls of each run in this order, copies once.
+
+    Copies share their place, so Spark cuts every task's calls to the first places before the shuffle, and only the
+    rows left are compared.
+    """
+    place = F.dense_rank().over(Window.partitionBy("job_id").orderBy(order))
+    return df.withColumn("_place", place).where(F.col("_place") <= n).drop("_place").distinct()
+
+
 def _tail(df: DataFrame, n: int) -> DataFrame:
-    """The ``n`` rows with the largest seq per job, numbered 1.. from the oldest kept."""
-    if n <= 0:
-        return df.withColumn("pos", F.lit(0)).limit(0)
-    newest = Window.partitionBy("job_id").orderBy(F.desc("seq"))
-    kept = df.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") <= n)
-    oldest = Window.partitionBy("job_id").orderBy("seq")
-    return kept.withColumn("pos", F.row_number().over(oldest).cast("int")).drop("_r")
+    """The ``n`` calls with the largest seq per run, numbered 1.. from the oldest kept."""
+    pos = F.row_number().over(Window.partitionBy("job_id").orderBy("seq"))
+    return _first_calls(df, n, F.desc("seq")).withColumn("pos", pos.cast("int"))
 
 
 def recent_failures(events: DataFrame, k: int = 20) -> DataFrame:
-    f = failed_calls(events, "job_id", "ts", "db", "op", "error")
+    f = events.where("not success").select("job_id", "seq", "ts", "db", "op", "error")
     return (_tail(f, k)
             .select("job_id", "pos", "seq", F.date_format("ts", "HH:mm:ss").alias("time"), "db",
                     F.substring("op", 1, 29).alias("op"),
@@ -201,9 +207,7 @@ FROM r WHERE r <= 20
 
 
 def first_failures(events: DataFrame, cap: int = 500) -> DataFrame:
-    f = failed_calls(events, "job_id", "ts", "db", "op", "error").select("job_id", "seq", "ts", "db", "op", "error")
-    w = Window.partitionBy("job_id").orderBy("seq")
-    return f.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= cap).drop("_r")
+    return _first_calls(events.where("not success").select("job_id", "seq", "ts", "db", "op", "error"), cap, F.asc("seq"))
 
 
 FIRST_FAILURES_SQL = """
@@ -214,8 +218,8 @@ SELECT job_id, seq, ts, db, op, error FROM (
 
 
 def log_tail(events: DataFrame, n: int = 50) -> DataFrame:
-    c = distinct_calls(events, "job_id", "ts", "db", "op", "success", "thread", "app", "user")
-    return _tail(c, n).select("job_id", "pos", "seq", "ts", "db", "op", "success", "thread", "app", "user")
+    columns = ["seq", "ts", "db", "op", "success", "thread", "app", "user"]
+    return _tail(events.select("job_id", *columns), n).select("job_id", "pos", *columns)
 
 
 LOG_TAIL_SQL = """

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from ..operators import replication as rep
 from ..operators.changes import ORDER_FIELDS
 from ..sources.schemas import SHOP_TABLES
 from ..sources.tables import read_table
-from .storage import run_folder, write_new
+from .storage import root_tag, run_folder, stable_folder, write_new
 
 ORDER_COLS = ["order_id", *ORDER_FIELDS]
 
@@ -77,15 +79,30 @@ def restore_snapshot(spark: SparkSession, root: str, until=None, snapshot: str |
     return spark.read.parquet(f"{out}/shop_orders")
 
 
-def expire_changes(spark: SparkSession, root: str, as_of=None, keep: int = 3, out: str | None = None) -> DataFrame:
-    """Write the kept part of the log (partitioned by day); the expired part is left out of the new copy."""
+def expire_changes(spark: SparkSession, root: str, as_of=None, keep: int = 3) -> DataFrame:
+    """Load the log into a managed table of day partitions, then remove what has expired from it.
+
+    Whole expired days are dropped as partitions, which deletes their files; only the day that is partly expired is
+    written again.  The stored log itself stays as it is.
+    """
     log = read_table(spark, root, "change_log")
     if as_of is None:
         as_of = log.agg(F.max("ts")).first()[0]
-    kept, _ = ch.expire_changes(log, as_of, keep)
-    out = out or run_folder(spark, "retention", root)
-    write_new(kept.withColumn("day", F.to_date("ts")), f"{out}/change_log", ["day"])
-    return spark.read.parquet(f"{out}/change_log").select("seq", "ts", "db", "table_name", "op", "key")
+    database, table = f"retention_{root_tag(root)}", f"change_log_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{stable_folder(spark, 'retention', root)}'")
+    name = f"{database}.{table}"
+    ch.distinct_changes(log).withColumn("day", F.to_date("ts")).hint("rebalance", "day").write.partitionBy("day").saveAsTable(name)
+    stored = spark.table(name)
+    kept, expired = ch.expire_changes(stored, as_of, keep)
+    days = expired.groupBy(F.to_date("ts").alias("day")).count().select("day")
+    partly = kept.select(F.to_date("ts").alias("day")).distinct().join(days, "day")
+    rest = {r.day for r in partly.collect()}
+    again = write_new(kept.where(F.to_date("ts").isin(list(rest))), f"{run_folder(spark, 'retention_rest', root)}/changes") if rest else None
+    for r in days.collect():
+        spark.sql(f"ALTER TABLE {name} DROP PARTITION (day = DATE'{r.day}')")
+    if again:
+        spark.read.parquet(again).withColumn("day", F.to_date("ts")).select(*stored.columns).write.insertInto(name)
+    return spark.table(name).select("seq", "ts", "db", "table_name", "op", "key")
 
 
 def replica_compare(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -12,19 +12,25 @@ from ..sources.tables import read_table
 from .storage import run_folder, write_new
 
 
+SHOP_NAMES = {"shop_categories": "categories", "shop_products": "products", "shop_customers": "customers",
+              "shop_orders": "orders", "order_lines": "order_items"}
+"""Names of the stored tables in the web-shop database itself."""
+
+
 def seed_ecom(spark: SparkSession, root: str, scale: float | None = None, seed: int = 0,
               as_of: dt.datetime = dt.datetime(2026, 5, 1), out: str | None = None) -> DataFrame:
     """Generate the web-shop database (categories taken from ``root``) into ``out``.
 
     Without ``scale``, the scale is the stored customer count over the
     customers of scale 1, so the generated database matches the stored one
-    in size.  Returns ``table_name, n`` read back from what was written.
+    in size.  Returns ``table_name, n`` read back from what was written, under
+    the tables' names in the database.
     """
     categories = read_table(spark, root, "shop_categories")
     if scale is None:
         scale = _stored_scale(spark, root)
     out = out or run_folder(spark, "seed_ecom", root)
-    return write_seed(spark, ecom_tables(spark, categories, scale, seed, as_of), out)
+    return write_seed(spark, ecom_tables(spark, categories, scale, seed, as_of), out).replace(SHOP_NAMES, subset="table_name")
 
 
 def write_seed(spark: SparkSession, tables: dict[str, DataFrame], out: str) -> DataFrame:

@@ -1,12 +1,8 @@
-"""The web-shop reads as SQL table functions.
+"""The databases' lookups as SQL table functions.
 
-``register_read_functions`` names the stored tables as temporary views and
-defines ``ecom_read_order``, ``ecom_read_customer``, ``ecom_read_product`` and
-``ecom_read_product_price`` as SQL table functions of one key, so analysts can
-write ``SELECT * FROM ecom_read_order(42)`` or call them per row of a key
-table with ``LATERAL``.  Catalyst decorrelates such calls into ordinary joins
-and aggregates, so calling a function for a whole key table is one set-based
-plan, not a loop.  An unknown or NULL key returns no rows.
+``register_read_functions`` makes every read job a view and a table function of its key, so analysts can write
+``SELECT * FROM ecom_read_order(42)`` or call it per row of a key table with ``LATERAL``.  Catalyst turns such calls
+into joins, so a whole key table is one plan.  An unknown or NULL key returns no rows.
 """
 
 from __future__ import annotations
@@ -14,54 +10,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.tables import read_table
+from . import shop, standins
 
-SHOP_TABLES = ["shop_orders", "shop_customers", "order_lines", "shop_products", "product_categories",
-               "shop_categories"]
+SHOP_TABLES = ["shop_orders", "shop_customers", "order_lines", "shop_products", "product_categories", "shop_categories"]
 
-READ_FUNCTIONS = {
-    "ecom_read_order": """
-CREATE OR REPLACE TEMPORARY FUNCTION ecom_read_order(k BIGINT)
-RETURNS TABLE (order_id BIGINT, order_num STRING, customer STRING, status STRING, item_count BIGINT,
-               total DECIMAL(12,2))
-RETURN SELECT o.order_id, o.order_number, concat(c.first_name, ' ', c.last_name), o.status,
-              (SELECT count(*) FROM order_lines l WHERE l.order_id = o.order_id), o.total_amount
-       FROM shop_orders o JOIN shop_customers c ON c.customer_id = o.customer_id
-       WHERE o.order_id = k
-""",
-    "ecom_read_customer": """
-CREATE OR REPLACE TEMPORARY FUNCTION ecom_read_customer(k BIGINT)
-RETURNS TABLE (customer_id BIGINT, first_name STRING, last_name STRING, email STRING, recent_orders BIGINT,
-               total_spent DECIMAL(22,2))
-RETURN SELECT c.customer_id, c.first_name, c.last_name, c.email,
-              (SELECT count(DISTINCT o.order_id) FROM shop_orders o WHERE o.customer_id = c.customer_id),
-              CAST(coalesce((SELECT sum(o.total_amount) FROM shop_orders o WHERE o.customer_id = c.customer_id), 0)
-                   AS DECIMAL(22,2))
-       FROM shop_customers c WHERE c.customer_id = k
-""",
-    "ecom_read_product": """
-CREATE OR REPLACE TEMPORARY FUNCTION ecom_read_product(k BIGINT)
-RETURNS TABLE (product_id BIGINT, name STRING, unit_price DECIMAL(10,2), category STRING)
-RETURN WITH named AS (SELECT link.product_id AS of_product, nvl(cat.name, 'Uncategorized') AS label
-                      FROM product_categories link LEFT JOIN shop_categories cat USING (category_id))
-       SELECT item.product_id, item.name, item.unit_price, nvl(named.label, 'Uncategorized')
-       FROM shop_products item LEFT JOIN named ON named.of_product = item.product_id
-       WHERE item.product_id = k
-""",
-    "ecom_read_product_price": """
-CREATE OR REPLACE TEMPORARY FUNCTION ecom_read_product_price(k BIGINT)
-RETURNS TABLE (product_id BIGINT, name STRING, unit_price DECIMAL(10,2))
-RETURN SELECT product_id, name, unit_price FROM shop_products WHERE product_id = k
-""",
-}
+READS = [shop.ecom_read_order, shop.ecom_read_customer, shop.ecom_read_product, shop.ecom_read_product_price,
+         standins.hotel_read_guest, standins.hotel_read_invoice, standins.hotel_read_room,
+         standins.erp_read_employee, standins.erp_read_employee_detail, standins.erp_read_project,
+         standins.hrm_read_employee, standins.hrm_read_enrollment, standins.hrm_read_organization,
+         standins.dept_read_product, standins.dept_read_inventory, standins.dept_read_promotion]
+"""Each returns its key as the first column."""
 
 
 def register_read_functions(spark: SparkSession, root: str) -> list[str]:
-    """Name the web-shop tables under ``root`` as temporary views and define the four read functions."""
+    """Name the web-shop tables under ``root`` as temporary views and define a table function for every read."""
     for name in SHOP_TABLES:
         read_table(spark, root, name).createOrReplaceTempView(name)
-    for ddl in READ_FUNCTIONS.values():
-        spark.sql(ddl)
-    return list(READ_FUNCTIONS)
+    for read in READS:
+        rows, name = read(spark, root), read.__name__
+        rows.createOrReplaceTempView(f"{name}_rows")
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(wanted BIGINT) RETURNS TABLE ({columns}) "
+                  f"RETURN SELECT * FROM {name}_rows WHERE {name}_rows.{rows.columns[0]} = wanted")
+    return [read.__name__ for read in READS]
 
 
 def sql_read_functions(spark: SparkSession, root: str) -> DataFrame:

@@ -68,7 +68,9 @@ def append_new(rows: DataFrame, path: str, key: list[str], partition_by: list[st
     cols = list(dict.fromkeys([*partition_by, *key]))
     try:
         stored = spark.read.parquet(path).select(*cols)
-    except AnalysisException:
+    except AnalysisException as e:  # only a missing table counts as empty
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         stored = None
     if stored is not None:
         # one row for each folder that the new rows are written to

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.ids import high_water
+from ..functions.ids import assign_ids, high_water
 from ..operators import orders as o
 from ..operators import writes as w
 from ..session import checkpoint_dir
@@ -83,12 +83,12 @@ def resolve_sku(spark: SparkSession, root: str) -> DataFrame:
 
 
 def insert_missing_products(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Insert-if-absent by sku; append the inserted rows and return them."""
+    """Insert-if-absent by sku; append the inserted rows with new ids and return them without."""
     products = read_table(spark, root, "shop_products")
     rows = w.missing_products(_requests(spark, root, "ecom_create_product"), products)
     out = out or run_folder(spark, "insert_missing_products", root)
-    write_new(rows, f"{out}/products_added")
-    return spark.read.parquet(f"{out}/products_added")
+    write_new(assign_ids(rows, high_water(products, "product_id"), out="product_id"), f"{out}/products_added")
+    return spark.read.parquet(f"{out}/products_added").select(*rows.columns)
 
 
 def recompute_order_totals(spark: SparkSession, root: str) -> DataFrame:

@@ -70,6 +70,18 @@ def test_report_sections_equal_their_jobs(spark, sf001, tmp_path):
     assert first == checks["summary"].count()
 
 
+def test_a_corrected_run_keeps_no_old_failures(spark, sf01, tmp_path):
+    jobs, events = spark.read.parquet(f"{sf01}/load_jobs.parquet"), spark.read.parquet(f"{sf01}/op_events.parquet")
+    target = str(tmp_path / "report")
+    report.write_report(report.report_sections(jobs, events), target)
+    corrected, other = [r.job_id for r in events.where("not success").select("job_id").distinct().sort("job_id").limit(2).collect()]
+    again = events.where(events.job_id == corrected).where("success")
+    report.write_report(report.report_sections(jobs.where(jobs.job_id == corrected), again), target)
+    for name in ("top_errors", "failures_by_db", "failures_by_op", "recent_failures"):
+        left = {r.job_id for r in report.read_section(spark, target, name, ["job_id"]).collect()}
+        assert corrected not in left and other in left, name
+
+
 def test_append_reads_only_touched_partitions(spark, tmp_path):
     path = str(tmp_path / "log")
     schema = "k long, db string"

@@ -64,3 +64,12 @@ def test_loss_counts_what_no_step_had_reached(spark, monkeypatch, chunk):
             want[at(h)] = (len(lost), at(min(lost)))
     got = rep.failover_loss(log(spark, made), steps(spark, done), at(7.5)).collect()
     assert {r.moment: (r.lost_changes, r.oldest_lost) for r in got} == want
+
+
+def test_expired_days_leave_storage(spark, sf001):
+    stored = spark.read.parquet(f"{sf001}/change_log.parquet")
+    before = stored.count()
+    kept = changes.expire_changes(spark, sf001, as_of=dt.datetime(2026, 6, 10, 12), keep=3)
+    assert {r.seq for r in kept.collect()} == {r.seq for r in stored.where(stored.ts > dt.datetime(2026, 6, 6, 12)).collect()}
+    days = {f.split("day=")[1][:10] for f in kept.inputFiles()}
+    assert min(days) >= "2026-06-06" and stored.count() == before

@@ -5,18 +5,18 @@ from __future__ import annotations
 from opsdeck.operators import quality as q
 from opsdeck.operators.changes import table_checksum
 from opsdeck.operators.seeding import rows_at
-from opsdeck.plans.seeding import seed_ecom
+from opsdeck.plans.seeding import SHOP_NAMES, seed_ecom
 
 
 def test_seed_sizes_and_checks(spark, sf001, tmp_path):
     out = str(tmp_path / "seed")
     counts = {r.table_name: r.n for r in seed_ecom(spark, sf001, scale=0.02, seed=4, out=out).collect()}
     for name, n in rows_at(0.02).items():
-        assert counts[name] == n
+        assert counts[SHOP_NAMES.get(name, name)] == n
     tables = {name: spark.read.parquet(f"{out}/{name}.parquet")
               for name in ["shop_customers", "shop_products", "shop_categories", "product_categories",
                            "shop_orders", "order_lines", "product_reviews"]}
-    assert counts["shop_categories"] == tables["shop_categories"].count()
+    assert counts["categories"] == tables["shop_categories"].count()
     assert q.check_unique(tables).count() == 0
     assert q.check_foreign_keys(tables).count() == 0
     assert q.check_types(tables).count() == 0

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from opsdeck.plans import shop
-from opsdeck.plans.sql_functions import register_read_functions, sql_read_functions
+from opsdeck.plans.sql_functions import READS, register_read_functions, sql_read_functions
 
 from .duck import same_rows
 
@@ -42,3 +42,13 @@ def test_unknown_and_null_keys_return_nothing(spark, sf001):
     assert spark.sql("SELECT * FROM ecom_read_order(CAST(NULL AS BIGINT))").count() == 0
     one = spark.sql("SELECT order_id FROM shop_orders LIMIT 1").first()[0]
     assert spark.sql(f"SELECT * FROM ecom_read_order({one})").count() <= 1
+
+
+def test_every_read_is_a_function_of_its_key(spark, sf001):
+    assert len(register_read_functions(spark, sf001)) == len(READS)
+    for read in READS:
+        want = read(spark, sf001)
+        key = want.where(f"{want.columns[0]} is not null").first()[0]
+        got = spark.sql(f"SELECT * FROM {read.__name__}({key})")
+        ok, msg = same_rows(got.collect(), [tuple(r) for r in want.where(want[want.columns[0]] == key).collect()], want.columns)
+        assert ok, f"{read.__name__}: {msg}"
