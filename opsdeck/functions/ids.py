@@ -19,9 +19,9 @@ def number_rows(df: DataFrame, order: list[str] | None = None, out: str = "idx",
     path = scratch_path(spark, "numbered")
     placed = df.repartitionByRange(*order).sortWithinPartitions(*order) if order else df
     place = F.monotonically_increasing_id()
-    (placed.withColumn("_part", F.shiftright(place, 33)).withColumn("_at", place.bitwiseAND((1 << 33) - 1))
-     .write.parquet(path))
-    rows = spark.read.parquet(path)
+    placed = placed.withColumn("_part", F.shiftright(place, 33)).withColumn("_at", place.bitwiseAND((1 << 33) - 1))
+    placed.write.parquet(path)
+    rows = spark.read.schema(placed.schema).parquet(path)
     running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     firsts = (rows.groupBy("_part").agg(F.count("*").alias("_n"))
               .select("_part", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_first")))

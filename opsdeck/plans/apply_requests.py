@@ -19,7 +19,7 @@ from ..operators import orders as o
 from ..operators import writes as w
 from ..session import checkpoint_dir
 from ..sources.tables import read_table
-from .storage import run_folder, write_new
+from .storage import run_folder, stored_once, write_new
 
 ROUTINE_TYPES = {
     "ecom_create_product": "C", "ecom_create_review": "C", "ecom_create_order": "C",
@@ -43,7 +43,7 @@ def _outcome(df: DataFrame, success, error=None, rows=None) -> DataFrame:
 def apply_write_requests(spark: SparkSession, root: str, seed: int = 0, out: str | None = None) -> DataFrame:
     """Apply every request of ``write_requests``; write the changed tables and return one call event per request."""
     checkpoint_dir(spark)
-    requests = read_table(spark, root, "write_requests").distinct().checkpoint()
+    requests = stored_once(read_table(spark, root, "write_requests").distinct(), "requests")
 
     def reqs(op):
         return requests.where(F.col("op") == op)
@@ -56,15 +56,14 @@ def apply_write_requests(spark: SparkSession, root: str, seed: int = 0, out: str
     outcomes = []
 
     # Inserts, parents first.
-    new_products = w.create_products(reqs("ecom_create_product"), products, high_water(products, "product_id"),
-                                     seed=seed).checkpoint()
+    new_products = stored_once(w.create_products(reqs("ecom_create_product"), products, high_water(products, "product_id"), seed=seed), "products")
     outcomes.append(_outcome(new_products, True, rows=F.lit(1)))
     products_after = products.select("product_id").unionByName(new_products.select("product_id"))
 
     order_hw = high_water(orders, "order_id")
-    drawn = o.order_lines(reqs("ecom_create_order"), customers, products.select("product_id", "unit_price"),
-                          order_hw, high_water(lines, "order_item_id"), seed).checkpoint()
-    headers = o.order_headers(drawn, seed).checkpoint()
+    drawn = stored_once(o.order_lines(reqs("ecom_create_order"), customers, products.select("product_id", "unit_price"),
+                                      order_hw, high_water(lines, "order_item_id"), seed), "lines")
+    headers = stored_once(o.order_headers(drawn, seed), "orders")
     new_lines = drawn.select(*o.LINE_COLUMNS)
     made = headers.select("seq", F.lit(True).alias("_ok"))
     outcomes.append(_outcome(reqs("ecom_create_order").join(made, "seq", "left"),
@@ -72,7 +71,7 @@ def apply_write_requests(spark: SparkSession, root: str, seed: int = 0, out: str
                              F.when(F.col("_ok").isNull(), F.lit(NO_PRODUCTS)),
                              F.when(F.col("_ok"), F.lit(3)).otherwise(F.lit(0))))
     header_hw = max(order_hw, high_water(headers, "order_id"))
-    bare = o.create_order_headers(reqs("ecom_create_order_header"), customers, header_hw, seed).checkpoint()
+    bare = stored_once(o.create_order_headers(reqs("ecom_create_order_header"), customers, header_hw, seed), "headers")
     made = bare.select("seq", F.lit(True).alias("_ok"))
     outcomes.append(_outcome(reqs("ecom_create_order_header").join(made, "seq", "left"),
                              F.coalesce(F.col("_ok"), F.lit(False)),
@@ -82,7 +81,7 @@ def apply_write_requests(spark: SparkSession, root: str, seed: int = 0, out: str
     review_out, new_reviews = w.create_reviews(reqs("ecom_create_review"), products_after, customers,
                                                high_water(reviews, "review_id"))
     # Outcomes and new rows are each read twice below; materialise them once.
-    review_out, new_reviews = review_out.checkpoint(), new_reviews.checkpoint()
+    review_out, new_reviews = stored_once(review_out, "review_outcomes"), stored_once(new_reviews, "reviews")
     outcomes.append(_outcome(review_out, F.col("accepted"), F.col("error"),
                              F.when(F.col("accepted"), F.lit(1)).otherwise(F.lit(0))))
 
@@ -100,7 +99,7 @@ def apply_write_requests(spark: SparkSession, root: str, seed: int = 0, out: str
     reviews_now, voted = w.add_helpful_votes(reviews_now, reqs("ecom_update_review"))
     outcomes.append(_outcome(voted, True, rows=F.col("rows_affected")))
     advanced, _ = o.advance_orders(reqs("ecom_advance_orders"), orders, seed)
-    advanced = advanced.checkpoint()
+    advanced = stored_once(advanced, "advanced")
     moved = advanced.where(F.col("order_id").isNotNull()).select("order_id", F.col("new_status").alias("_adv"))
     orders_now = (orders_now.join(moved, "order_id", "left")
                   .withColumn("status", F.coalesce("_adv", "status")).drop("_adv"))

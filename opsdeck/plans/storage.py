@@ -49,6 +49,14 @@ def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     return path
 
 
+def stored_once(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table that several later steps read, and read it back.
+
+    ``checkpoint()`` would compute the rows twice, once to count and once to write them.
+    """
+    return df.sparkSession.read.schema(df.schema).parquet(write_new(df, run_folder(df.sparkSession, f"step_{name}")))
+
+
 def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> str:
     """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
     (clustered(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
