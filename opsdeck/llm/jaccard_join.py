@@ -38,9 +38,11 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 
 def search_block(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set the first set that it hangs together with by links, searched with DivideSkip.
+    """For each set one set that stands for all that hang together with it by links, searched with DivideSkip.
 
-    Sets link when 100 * intersection >= percent * union.
+    Sets link when 100 * intersection >= percent * union.  A set first tries a near one and the hub of its group;
+    whatever it then hangs together with is left out of the counts.  The long lists are probed for few candidates,
+    and counted like the short ones for many, so that a large group of near copies stays cheap.
     """
     sizes = np.array([len(s) for s in sets])
     order = np.argsort(sizes, kind="stable")
@@ -49,40 +51,63 @@ def search_block(sets: list[np.ndarray], percent: int) -> np.ndarray:
     names, shingle = np.unique(np.concatenate([sets[k] for k in order]), return_inverse=True)
     owner = np.repeat(np.arange(m), sizes)
     pairs = np.sort(shingle.astype(np.int64) * m + owner)  # the inverted lists, one after the other
-    list_start = np.searchsorted(pairs, np.arange(len(names), dtype=np.int64) * m)
+    holder = pairs % m
     bounds = np.concatenate([[0], np.cumsum(sizes)])
-    root = np.arange(m)
+    root, members = np.arange(m), {k: [k] for k in range(m)}
+    hub = np.arange(m)  # of each root: the set that the last member to join had most in common with
+
+    def counted(low: np.ndarray, high: np.ndarray, apart_from: int) -> tuple[np.ndarray, np.ndarray]:
+        """The sets in some stretches of the lists, without one group, and how often each stands there."""
+        met = np.concatenate([holder[a:b] for a, b in zip(low, high)])
+        met = met[root[met] != apart_from]
+        if len(met) < m // 8:
+            return np.unique(met, return_counts=True)
+        times = np.bincount(met)
+        found = np.flatnonzero(times)
+        return found, times[found]
+
+    def probed(lists: np.ndarray, found: np.ndarray) -> np.ndarray:
+        """How many of the lists hold each set."""
+        keys = lists[:, None] * m + found
+        return (pairs[np.minimum(np.searchsorted(pairs, keys), len(pairs) - 1)] == keys).sum(axis=0)
+
+    def join(q: int, found: np.ndarray, common: np.ndarray) -> None:
+        near = 100 * common >= percent * (sizes[q] + sizes[found] - common)
+        linked = found[near]
+        for other in np.unique(root[linked]):
+            small, large = sorted((int(other), int(root[q])), key=lambda r: len(members[r]))
+            if small != large:
+                root[members[small]] = large
+                members[large] += members.pop(small)
+        if len(linked):
+            hub[root[q]] = linked[common[near].argmax()]
+
     for q in range(1, m):
         need = -(-percent * int(sizes[q]) // 100)
         smallest = np.searchsorted(sizes, need)
         if smallest >= q:
             continue
-        mine = shingle[bounds[q]:bounds[q + 1]]
+        mine = shingle[bounds[q]:bounds[q + 1]].astype(np.int64)
         # each list between the smallest set that can link and q itself
         low, high = np.searchsorted(pairs, mine * m + smallest), np.searchsorted(pairs, mine * m + q)
         lengths = high - low
+        held = lengths > 0
+        if held.sum() < need:
+            continue
+        nearest, times = np.unique(holder[high[held] - 1], return_counts=True)
+        nearest = nearest[times.argmax()]
+        first = np.array([hub[root[nearest]], nearest])
+        join(q, first, probed(mine, first))
         by_length = np.argsort(lengths, kind="stable")
         n_long = min(need - 1, int(need / (0.01 * np.log2(max(2, lengths.max())) + 1)))
         short, long = by_length[:len(mine) - n_long], by_length[len(mine) - n_long:]
-        counts = lengths[short]
-        if not (total := int(counts.sum())):
-            continue
-        at = np.repeat(low[short] - np.concatenate([[0], np.cumsum(counts)[:-1]]), counts) + np.arange(total)
-        found, times = np.unique(pairs[at] % m, return_counts=True)
-        enough = times >= need - n_long
-        found, times = found[enough], times[enough]
-        while len(found):
-            open_ = root[found] != root[q]  # a set already joined to q needs no test
-            found, times = found[open_], times[open_]
-            if not len(found):
-                break
-            best = int(np.argmax(times))
-            c, common = int(found[best]), int(times[best])
-            keys = mine[long] * m + c
-            common += int((pairs[np.minimum(np.searchsorted(pairs, keys), len(pairs) - 1)] == keys).sum())
-            if 100 * common >= percent * (int(sizes[q]) + int(sizes[c]) - common):
-                root[root == root[q]] = root[c]
-            found, times = np.delete(found, best), np.delete(times, best)
+        found, common = counted(low[short], high[short], root[q])
+        enough = common >= need - n_long
+        found, common = found[enough], common[enough]
+        if len(found) * n_long * 20 < lengths[long].sum():
+            join(q, found, common + probed(mine[long], found))
+        elif len(found):
+            join(q, *counted(low, high, root[q]))
     back = np.empty(m, np.int64)
     back[order] = order[root]
     return back
