@@ -30,6 +30,7 @@ _OTHER = (
     f"<section class='comments'><h2>Comments</h2><article class='comment'><p>{_PROSE[0]}</p></article></section>",
     f"<section id='comments'><h3>What readers say</h3><ol><li><p>{_PROSE[0]}</p></li><li><p>{_PROSE[1]}</p></li></ol></section>",
     f"<form><label>Your name</label><p>{_PROSE[0]}</p><button>Send</button></form>",
+    f"<div><ul>{_LINKS}</ul></div>", "<div><a href='/'>The Valley Post</a></div>", "<div>&copy; The Valley Post</div>",
     "<form action='/search'><label>Search this site</label><select><option>All</option><option>News</option></select></form>",
 )
 
@@ -60,4 +61,14 @@ def labelled_pages() -> list[str]:
     scraps = [gap.join(links[k:k + n]) for gap in (" | ", " ") for k in (0, 3) for n in range(1, 8)]
     scraps += ["&copy; The Valley Post", "Menu", "|", "Share: <a href='/s'>by mail</a>", "Skip to <a href='#text'>the text</a>"] * 4
     scraps = [f"<body>{s}<article data-main><h1>Road closed</h1>{_P}</article>{s}</body>" for s in scraps]
-    return pages + plain + bare + scraps
+    return pages + plain + bare + scraps + _plain_containers()
+
+
+def _plain_containers() -> list[str]:
+    """Articles in elements whose tag and names say nothing: their text and its surroundings have to."""
+    parts = [_P, "".join(f"<div>{s}</div>" for s in _PROSE), "".join(f"<div><p>{s}</p></div>" for s in _PROSE), *(f"<p>{s}</p>" for s in _PROSE)]
+    shapes = ("<div data-main><h1>Road closed</h1>{}</div>", "<div data-main><div><h2>Road closed</h2>{}</div></div>",
+              "<div><div data-main><h1>Road closed</h1>{}</div></div>", "<section data-main><div><h1>Road closed</h1><div>{}</div></div></section>",
+              *(f"<div class='{c}' data-main><h1>Road closed</h1>{{}}</div>" for c in ("page", "site", "top")))
+    return [f"<body>{_OTHER[k % len(_OTHER)]}{shape.format(part)}{_OTHER[(5 * k + 2) % len(_OTHER)]}</body>"
+            for k, (shape, part) in enumerate((shape, part) for shape in shapes for part in parts for _ in range(4))]

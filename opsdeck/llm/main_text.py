@@ -45,7 +45,7 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 class Node:
     __slots__ = ("tag", "names", "parent", "chars", "link_chars", "main")
 
-    def __init__(self, tag: str, names: tuple[str, ...], parent: int, main: bool):
+    def __init__(self, tag: str, names: tuple[tuple[str, ...], ...], parent: int, main: bool):
         self.tag, self.names, self.parent, self.main = tag, names, parent, main
         self.chars = self.link_chars = 0
 
@@ -124,7 +124,7 @@ def read_page(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
             marks, words = set(), []
             for key, value in _NAMES.findall(names) if names else ():
                 marks.add(key.lower())
-                words += _WORD.findall(value.lower())
+                words += [tuple(_WORD.findall(name)) for name in value.lower().split()]
             main = nodes[here].main if not marks & {"data-main", "data-other"} else "data-main" in marks
             if tag in FRAMES:
                 main, bare_main = False, main
@@ -146,6 +146,15 @@ def _shape(node: Node) -> str:
     return f"{node.tag} {len(str(node.chars)) if node.chars else 0} {int(4 * node.link_chars / node.chars) if node.chars else 0}"
 
 
+def _words(node: Node, known: dict | None = None) -> list[str]:
+    """The telling words of a node's names, or the mark of an element that has none.
+
+    A name of mostly unknown words, such as a page's subject, says nothing.
+    """
+    words = [w for name in node.names if known is None or 2 * sum(w in known for w in name) >= len(name) for w in name if known is None or w in known]
+    return [*dict.fromkeys(words)] or [f"{node.tag} unnamed"]
+
+
 def _framed(nodes: list[Node], node: Node) -> bool:
     return nodes[node.parent].tag in FRAMES
 
@@ -161,7 +170,7 @@ def train(pages: list[str]) -> dict:
     for page in pages:
         nodes, _ = read_page(page)
         for node in nodes[1:]:
-            seen.update((name, node.main) for name in (_shape(node), *node.names))
+            seen.update((name, node.main) for name in (_shape(node), *_words(node)))
             tags[node.tag, node.main] += 1
             for tag in (node.tag, ""):
                 follows[tag, _framed(nodes, node), nodes[node.parent].main, node.main] += 1
@@ -184,7 +193,7 @@ def marginals(nodes: list[Node], model: dict) -> list[float]:
     odds, enters = model["odds"], model["enters"]
     chances = [enters.get((n.tag, f := _framed(nodes, n)), enters["", f]) for n in nodes]
     # ratios of main to other; frames are never part of it
-    belief = [1e-9 if n.tag in FRAMES else math.exp(max(-30.0, min(30.0, odds.get(_shape(n), 0.0) + sum(odds.get(e, 0.0) for e in n.names))))
+    belief = [1e-9 if n.tag in FRAMES else math.exp(max(-30.0, min(30.0, odds.get(_shape(n), 0.0) + sum(odds.get(e, 0.0) for e in _words(n, odds)))))
               for n in nodes]
     up = [1.0] * len(nodes)
     for k in range(len(nodes) - 1, 0, -1):

@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -60,6 +61,18 @@ def linked(docs, width, percent):
     return {d: (len(sets[d]), root[d]) for d in sets}
 
 
+def test_large_groups_of_copies_that_all_differ():
+    draw = random.Random(4)
+    bases = [draw.sample(range(1, 1 << 40), size) for size in (60, 60, 25)]
+    sets = [np.array(sorted({draw.randrange(1 << 40) if draw.random() < 0.12 else v for v in draw.choice(bases)}), np.uint64) for _ in range(250)]
+    near = [[j for j, b in enumerate(sets) if 100 * (both := len(np.intersect1d(a, b))) >= 80 * (len(a) + len(b) - both)] for a in sets]
+    root = [*range(len(sets))]
+    while (lower := [min(root[j] for j in near[k]) for k in range(len(sets))]) != root:
+        root = lower
+    found = jaccard_join.search_block(sets, 80).tolist()
+    assert len(set(zip(root, found, strict=True))) == len(set(root)) == len(set(found)) > 3
+
+
 @pytest.mark.parametrize(("width", "percent", "task"), [(3, 90, 1_500_000), (5, 80, 2000)])
 def test_jaccard_join(spark, monkeypatch, width, percent, task):
     monkeypatch.setattr(jaccard_join, "TASK_SHINGLES", task)
@@ -225,6 +238,16 @@ def test_main_text_after_unclosed_parts(start):
     assert main_text.main_text(page, main_text.train(labelled_pages())) == "Mill\nThe mill stood still all winter."
 
 
+@pytest.mark.parametrize("name", ["", "row", "col-8", "page-inner", "search-engine-history", "xq17"])
+def test_main_text_in_plain_containers(name):
+    model = main_text.train(labelled_pages())
+    said = ["The mill stood still all winter, and nobody came to mend the wheel.", "Snow fell.", "In spring the water was back, and with it the miller."]
+    article = f"<div class='{name}'><h1>Mill</h1>{''.join(f'<p>{s}</p>' for s in said)}</div>"
+    menu, foot = "<nav><a href='/'>Home</a> <a href='/news'>News</a></nav>", "<div class='sidebar'><a href='/a'>More</a></div><footer>&copy; The Mill Post</footer>"
+    for page in (f"<body>{menu}{article}{foot}", f"<html><body>{menu}<div class='outer'>{article}</div>{foot}</body></html>"):
+        assert main_text.main_text(page, model) == "\n".join(["Mill", *said])
+
+
 def test_text_ends_an_open_head():
     assert main_text.read_page("<head><title>T</title>Some words")[1][0][1] == "Some words"
 
