@@ -78,8 +78,8 @@ def text_counts(texts: pa.Array) -> dict[str, np.ndarray]:
 def shape_limits(figures: DataFrame, least_texts: int, width: float) -> DataFrame:
     """Upper limit of each figure per (lang, source), from merged quantile sketches.
 
-    A limit is the median plus `width` times the distance to the upper quartile.  A group of fewer than
-    `least_texts` texts takes its language's sketch, and a small language that of all texts.
+    A limit is the median plus `width` times the distance to the upper quartile.  A group's limit is
+    blended with that of its language, and a language's with that of all texts: at `least_texts` texts half and half.
     """
     groups = figures.groupBy("lang", "source").agg(*[F.kll_sketch_agg_double(name).alias(name) for name in SHAPES])
     groups = staged(groups, "sketches")
@@ -89,11 +89,14 @@ def shape_limits(figures: DataFrame, least_texts: int, width: float) -> DataFram
             .drop("lang").join(F.broadcast(corpus)))  # one row
 
     def limit(name: str, spread: float):
-        big = lambda c: F.kll_sketch_get_n_double(c) >= least_texts
-        sketch = F.when(big(name), F.col(name)).when(big(f"lang_{name}"), F.col(f"lang_{name}")).otherwise(F.col(f"all_{name}"))
-        middle = lambda q: F.kll_sketch_get_quantile_double(sketch, F.lit(q))
-        return F.when(F.kll_sketch_get_n_double(sketch) > 0,
-                      middle(0.5) + width * F.greatest(middle(0.75) - middle(0.5), F.lit(spread))).alias(f"most_{name}")
+        most = F.lit(None).cast("double")
+        for sketch in (f"all_{name}", f"lang_{name}", name):  # each narrower group counts by its size
+            n = F.kll_sketch_get_n_double(sketch)
+            middle = lambda q: F.kll_sketch_get_quantile_double(sketch, F.lit(q))
+            share = n / (n + least_texts)
+            own = F.when(n > 0, middle(0.5) + width * F.greatest(middle(0.75) - middle(0.5), F.lit(spread)))
+            most = F.coalesce(own * share + most * (1 - share), own, most)
+        return most.alias(f"most_{name}")
 
     return wide.select("group_lang", F.col("source").alias("group_source"), *[limit(n, s) for n, s in SHAPES.items()])
 
