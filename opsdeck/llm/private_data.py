@@ -226,7 +226,18 @@ def _scan(docs: DataFrame) -> DataFrame:
                                  f"loose array<struct<{span}, features: array<float>>>")
 
 
-def train(spark: SparkSession, precision: float):
+_TRAINED: dict[tuple[str, float], tuple] = {}
+"""The trees and thresholds of each application and precision; they are the same for all documents."""
+
+
+def trained(spark: SparkSession, precision: float) -> tuple:
+    key = spark.sparkContext.applicationId, precision
+    if key not in _TRAINED:
+        _TRAINED[key] = train(spark, precision)
+    return _TRAINED[key]
+
+
+def train(spark: SparkSession, precision: float) -> tuple:
     """Boosted trees over examples from made-up finds, and each kind's threshold.
 
     The threshold is the lowest score above which the examples kept out of training reach the given precision.  The
@@ -263,7 +274,7 @@ def find_private(docs: DataFrame, precision: float = 0.99) -> DataFrame:
     """
     spark = docs.sparkSession
     found = staged(_scan(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn("text_key", F.xxhash64("text"))), "private")
-    model, limits = train(spark, precision)
+    model, limits = trained(spark, precision)
     key = ["doc_id", "text_key"]
     loose, found = found, found.where("strict is not null")
     if limits:
