@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from opsdeck.operators import run_stats
 from opsdeck.plans import load_run
 
 
@@ -17,6 +18,18 @@ def _calls(spark, n: int):
     return calls.unionByName(calls.where("seq % 10 = 0"))
 
 
+def test_only_calls_near_the_end_are_ranked(spark):
+    calls = _calls(spark, 30_000)
+    for newest in (True, False):
+        kept = run_stats.outermost(calls, "job_id", "seq", 5, newest)
+        want = range(29_985, 30_000) if newest else range(15)
+        assert sorted({r.seq for r in kept.collect()}) == list(want)
+        assert "_bound" in _plan(kept), "calls beyond the bound must go before the rest is sorted"
+    assert run_stats.outermost(calls, "job_id", "seq", 0).count() == 0
+    few = spark.createDataFrame([(None, 1), (None, None), (1, 7), (1, 7)], "job_id long, seq long")
+    assert run_stats.outermost(few, "job_id", "seq", 5).count() == 4
+
+
 def test_planned_calls_spread_over_tasks(spark):
     """One long made-up run next to short ones."""
     jobs = spark.createDataFrame([(k, "postgres", 1000 if k else 4000, 10, 10) for k in range(9)], "job_id long, env string, seconds int, threads int, users int")
