@@ -10,9 +10,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.run_stats import outermost
+
 FOLD_EVERY = 200
 SNAPSHOT = -1
 """Number of the batch that holds rows from before the stream."""
@@ -29,11 +31,8 @@ def latest(keys: list[str], order: str = "batch") -> Merge:
 
 
 def newest_rows(group: str, order: str, n: int) -> Merge:
-    """Per group, the ``n`` rows with the largest ``order``, copies once.  Spark cuts every task's rows to these before it shuffles."""
-    def merge(rows: DataFrame) -> DataFrame:
-        place = F.dense_rank().over(Window.partitionBy(group).orderBy(F.desc(order)))
-        return rows.withColumn("_place", place).where(F.col("_place") <= n).drop("_place").dropDuplicates([group, order])
-    return merge
+    """Per group, the ``n`` rows with the largest ``order``, copies once."""
+    return lambda rows: outermost(rows, group, order, n).dropDuplicates([group, order])
 
 
 def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:

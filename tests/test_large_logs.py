@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from opsdeck.operators import run_stats
 from opsdeck.plans import load_run
+from opsdeck.streaming import results
 
 
 def _plan(df) -> str:
@@ -30,6 +31,12 @@ def test_only_calls_near_the_end_are_ranked(spark):
     assert run_stats.outermost(few, "job_id", "seq", 5).count() == 4
 
 
+def test_streamed_tails_drop_old_calls_before_ranking(spark):
+    kept = results.newest_rows("job_id", "seq", 5)(_calls(spark, 3_000))
+    assert sorted(r.seq for r in kept.collect()) == list(range(2_985, 3_000))
+    assert "_bound" in _plan(kept)
+
+
 def test_planned_calls_spread_over_tasks(spark):
     """One long made-up run next to short ones."""
     jobs = spark.createDataFrame([(k, "postgres", 1000 if k else 4000, 10, 10) for k in range(9)], "job_id long, env string, seconds int, threads int, users int")
