@@ -37,6 +37,13 @@ def test_streamed_tails_drop_old_calls_before_ranking(spark):
     assert "_bound" in _plan(kept)
 
 
+def test_calls_are_dealt_to_more_tasks_as_the_log_grows(spark, monkeypatch):
+    monkeypatch.setattr(run_stats, "TASK_CALLS", 500)
+    calls = run_stats.distinct_calls(_calls(spark, 10_000), "job_id")
+    assert calls.count() == 10_000
+    assert calls.rdd.getNumPartitions() == 22
+
+
 def test_planned_calls_spread_over_tasks(spark):
     """One long made-up run next to short ones."""
     jobs = spark.createDataFrame([(k, "postgres", 1000 if k else 4000, 10, 10) for k in range(9)], "job_id long, env string, seconds int, threads int, users int")
