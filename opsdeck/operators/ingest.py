@@ -33,18 +33,15 @@ def invalid_reason(events: DataFrame | None = None) -> Column:
 
 
 def split_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(valid, quarantined)``: valid rows once per seq with ``day``; invalid rows with ``reason``.
+    """``(valid, quarantined)``: valid rows with ``day``; invalid rows with ``reason`` and ``row_hash``.
 
-    Both sides come from one scan: the reason is computed once per row and
-    the two outputs filter on it.
+    Repeats stay: storing the rows drops them in the same shuffle that deals them to their folders.
     """
     tagged = events.select(*EVENT_COLUMNS).withColumn("reason", invalid_reason())
     valid = (tagged.where(F.col("reason").isNull()).drop("reason")
-             .distinct()
              .withColumn("day", F.to_date("ts")))
     bad = (tagged.where(F.col("reason").isNotNull())
-           .withColumn("row_hash", F.sha2(F.to_json(F.struct(*EVENT_COLUMNS)), 256))
-           .dropDuplicates(["row_hash", "reason"]))
+           .withColumn("row_hash", F.sha2(F.to_json(F.struct(*EVENT_COLUMNS)), 256)))
     return valid, bad
 
 
