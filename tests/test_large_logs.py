@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from opsdeck.operators import run_stats
-from opsdeck.plans import load_run
+from opsdeck.plans import load_run, storage
 from opsdeck.streaming import results
 
 
@@ -44,6 +44,17 @@ def test_calls_are_dealt_to_more_tasks_as_the_log_grows(spark, monkeypatch):
     assert calls.rdd.getNumPartitions() == 22
 
 
+def test_appended_rows_are_shuffled_once_and_spread(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "TASK_ROWS", 1000)
+    path = str(tmp_path / "log")
+    for _ in range(2):
+        storage.append_new(_calls(spark, 9_000), path, ["seq"], ["job_id"])
+    stored = spark.read.parquet(path)
+    assert stored.count() == stored.select("seq").distinct().count() == 9_000
+    sizes = stored.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
+    assert sizes <= 2_000, "a large folder is written by several tasks"
+
+
 def test_planned_calls_spread_over_tasks(spark):
     """One long made-up run next to short ones."""
     jobs = spark.createDataFrame([(k, "postgres", 1000 if k else 4000, 10, 10) for k in range(9)], "job_id long, env string, seconds int, threads int, users int")
