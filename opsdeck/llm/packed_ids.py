@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ..session import scratch_path
-from .staging import map_batches
+from .staging import arrow_rows, map_batches
 
 SLOTS = ((60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8), (6, 10), (5, 12), (4, 15), (3, 20))
 """Ids in a word and their width in bits, by selector."""
@@ -41,7 +41,10 @@ BLOCK = np.dtype([("words", "<u8"), ("escapes", "<u8")])
 MAGIC, END = b"ids1", "\n"
 
 KNOWN_STRETCHES = 500_000
-TEXT_BYTES = 1 << 23
+LEARNT_WORDS = 20_000
+"""New words given to the tokenizer at a time: it keeps several hundred bytes for each of their tokens."""
+BATCH_TEXTS = 2000
+TEXT_BYTES = 1 << 22
 """Bytes of text encoded at a time, but for longer texts."""
 LETTERS = re.compile("[a-zß-öø-ÿ]+")
 WORD_END = r"([a-zß-öø-ÿ])([!-/:-@\[-`{-~])"
@@ -179,12 +182,14 @@ class TextEncoder:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, new: list[str]) -> None:
-        words = [s for s in new if LETTERS.fullmatch(s)]
-        ids = self._ids(" ".join(words))
-        ends = (np.flatnonzero(self.ends_word[ids]) + 1).tolist()
-        if len(ends) == len(words):
-            packed = ids.tobytes()
-            self.known.update((word, packed[4 * a:4 * z]) for word, a, z in zip(words, [0, *ends], ends, strict=False))
+        letters = [s for s in new if LETTERS.fullmatch(s)]
+        for at in range(0, len(letters), LEARNT_WORDS):
+            words = letters[at:at + LEARNT_WORDS]
+            ids = self._ids(" ".join(words))
+            ends = (np.flatnonzero(self.ends_word[ids]) + 1).tolist()
+            if len(ends) == len(words):
+                packed = ids.tobytes()
+                self.known.update((word, packed[4 * a:4 * z]) for word, a, z in zip(words, [0, *ends], ends, strict=False))
         for other in set(new).difference(self.known):
             self.known[other] = self._ids(other).tobytes()
 
@@ -254,9 +259,10 @@ def write_ids(docs: DataFrame, folder: str, tokenizer_file: str | None = None, e
             yield flush()
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn("tie", F.xxhash64("text"))
-    (texts.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie", "text").select("doc_id", "text")
-     .mapInArrow(encode, "segment binary").select(F.col("segment").cast("string"))
-     .write.options(lineSep=END, maxRecordsPerFile=FILE_SEGMENTS, compression="none").text(folder))
+    segments = (texts.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie", "text").select("doc_id", "text")
+                .mapInArrow(encode, "segment binary").select(F.col("segment").cast("string")))
+    with arrow_rows(docs.sparkSession, BATCH_TEXTS):
+        segments.write.options(lineSep=END, maxRecordsPerFile=FILE_SEGMENTS, compression="none").text(folder)
 
 
 def read_ids(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:

@@ -3,14 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
 
 
+@contextmanager
+def arrow_rows(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Jobs started inside pass this many rows to Python at a time: with whole texts, the default number takes much memory in every task."""
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(size, before)
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write a table that several later steps read to the cluster's shared folder, and read it back.
 
@@ -18,13 +31,8 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, "text", name)
-    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(size)
-    spark.conf.set(size, str(BATCH_ROWS))  # rows hold whole texts: the default number takes much memory in every task
-    try:
+    with arrow_rows(spark, BATCH_ROWS):
         df.write.parquet(path)
-    finally:
-        spark.conf.set(size, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -137,3 +137,14 @@ def test_packed_texts(spark, monkeypatch):
 
 def test_no_texts_to_pack(spark):
     assert packed_ids.pack_texts(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_new_words_reach_the_tokenizer_a_few_at_a_time(monkeypatch):
+    monkeypatch.setattr(packed_ids, "LEARNT_WORDS", 10)
+    encoder = packed_ids.TextEncoder(packed_ids.default_tokenizer_file())
+    given, ids_of = [], encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda text: given.append(text) or ids_of(text))
+    text = " ".join(a + b for a in "abcdefgh" for b in "klmnop")  # made-up words
+    ids, _ = encoder.encode(pa.array([text]))
+    assert ids.tolist() == ids_of(text).tolist()
+    assert max(len(part.split()) for part in given) <= 10
