@@ -85,13 +85,14 @@ class Block:
         np.cumsum(run, out=run)
         return mix((run[ends] - run[starts]) * powers("shrink", n + 1)[starts])
 
-    def rolling(self, length: int) -> np.ndarray:
-        """The hash of every run of `length` bytes."""
+    def rolling(self, length: int, spread: bool = True) -> np.ndarray:
+        """The hash of every run of `length` bytes; without `spread` its low bits say less."""
         n = len(self.data)
         run = np.zeros(n + 1, np.uint64)
         np.multiply(_BYTE[self.data], powers("grow", n), out=run[1:])
         np.cumsum(run, out=run)
-        return mix((run[length:] - run[:-length]) * powers("shrink", n + 1)[:n + 1 - length])
+        found = (run[length:] - run[:-length]) * powers("shrink", n + 1)[:n + 1 - length]
+        return mix(found) if spread else found
 
 
 def blocks(column: pa.Array, most: int = BLOCK_BYTES) -> Iterator[Block]:

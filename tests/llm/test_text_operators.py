@@ -6,9 +6,11 @@ import hashlib
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -110,6 +112,16 @@ def test_repeated_passages(spark):
     assert got == want
 
 
+def test_common_phrases_store_no_rows_of_their_own(spark):
+    draw = random.Random(3)
+    phrases = ["".join(draw.choice("abcdefgh ") for _ in range(40)) for _ in range(30)]
+    docs = [(k, "".join(draw.choice(phrases) + str(draw.randrange(10**12)) for _ in range(40))) for k in range(100)]
+    stored = lambda: {*Path(spark.conf.get("spark.checkpoint.dir")).rglob("*.parquet")}
+    before = stored()
+    got = repeated_spans.remove_repeats(spark.createDataFrame(docs, DOCS)).collect()
+    assert len(got) == 100 and sum(pq.read_metadata(path).num_rows for path in stored() - before) <= 3 * len(docs)
+
+
 @pytest.mark.parametrize("shard", [1_000_000, 60])
 def test_benchmark_overlap(spark, monkeypatch, shard):
     monkeypatch.setattr(benchmark_overlap, "SHARD_WORDS", shard)
