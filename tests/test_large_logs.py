@@ -55,6 +55,27 @@ def test_appended_rows_are_shuffled_once_and_spread(spark, tmp_path, monkeypatch
     assert sizes <= 2_000, "a large folder is written by several tasks"
 
 
+def test_appended_rows_fill_tasks_evenly(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "TASK_ROWS", 1000)
+    path = str(tmp_path / "log")
+    storage.append_new(_calls(spark, 9_000), path, ["seq"], ["job_id"])
+    task = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)
+    held = [r["count"] for r in spark.read.parquet(path).groupBy(task).count().collect()]
+    assert len(held) == 10 and max(held) < 1_100, "no task writes the share of another"
+
+
+def test_appended_rows_without_key_or_folder_are_kept_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "TASK_ROWS", 2)
+    path = str(tmp_path / "log")
+    rows = [(None, 1), (None, 1), (None, None), (1, None), (1, None), (1, 2), (1, 3), (2, 4)]
+    for _ in range(2):
+        storage.append_new(spark.createDataFrame(rows, "job_id long, seq long"), path, ["seq"], ["job_id"])
+    stored = spark.read.parquet(path).collect()
+    assert len(stored) == 6 and {(r.job_id, r.seq) for r in stored} == set(rows)
+    storage.append_new(spark.createDataFrame([], "job_id long, seq long"), path, ["seq"], ["job_id"])
+    assert spark.read.parquet(path).count() == 6
+
+
 def test_planned_calls_spread_over_tasks(spark):
     """One long made-up run next to short ones."""
     jobs = spark.createDataFrame([(k, "postgres", 1000 if k else 4000, 10, 10) for k in range(9)], "job_id long, env string, seconds int, threads int, users int")
