@@ -64,6 +64,12 @@ def test_appended_rows_fill_tasks_evenly(spark, tmp_path, monkeypatch):
     assert len(held) == 10 and max(held) < 1_100, "no task writes the share of another"
 
 
+def test_appended_rows_are_sorted_once(spark, tmp_path):
+    new = storage.missing_rows(_calls(spark, 100), str(tmp_path / "log"), ["seq"], ["job_id"])
+    # a partitioned write asks for this order
+    assert _plan(new.sortWithinPartitions("job_id")).count("Sort [") == 1
+
+
 def test_appended_rows_without_key_or_folder_are_kept_once(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(storage, "TASK_ROWS", 2)
     path = str(tmp_path / "log")
