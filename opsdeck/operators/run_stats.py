node_availability: shuffle calls once, by node, database and bucket

Symptom: the job wrote and read far more shuffle data than the columns it scans.
Evidence: calls were shuffled to drop repeats, again to order them in each bucket, and a third time to join the marks of earlier buckets; the first two were done twice, as both users of the result read other columns.
Fix: repeats are dropped where the ordered calls of a bucket meet, and the last earlier mark enters each bucket as one more row instead of through a join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 679 -> 422 s, shuffle 2.06 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.65 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 268 -> 201 MB; at 6 GB of input CPU 2734 -> 1079 s, shuffle 11.95 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 2.03 -> 3.80 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 336 -> 235 MB; with hot keys, at 1 GB of input CPU 709 -> 407 s, shuffle 2.06 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.65 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 268 -> 201 MB.

@@ -27,16 +27,25 @@ def _dealt(calls: DataFrame, n: int, *keys: str) -> DataFrame:
     return calls.repartition(max(-(-n // TASK_CALLS), calls.sparkSession.sparkContext.defaultParallelism), *keys)
 
 
-def distinct_calls(events: DataFrame, *cols: str) -> DataFrame:
+def distinct_calls(events: DataFrame, *cols: str, together: tuple[str, ...] = (), n: int | None = None) -> DataFrame:
     """One row per call: ``seq`` and ``cols`` (all columns when none are named).
 
     Rows equal in ``seq`` are exact copies, so a hash ``distinct`` over just
     the needed columns removes them, and the scan reads only those columns.
     Repeats are rare, so calls are dealt by ``seq`` first: a table of all calls
     of a scan task would take much memory and remove next to nothing.
+
+    A job that next needs the calls of a group in order of ``seq`` names the group's columns in ``together``.  Calls
+    are then dealt by these and sorted for the job, and copies stand side by side, so neither a second shuffle nor a
+    table of calls is needed.  ``n`` is the number of events, where it is known.
     """
     calls = events.select("seq", *cols) if cols else events
-    return _dealt(calls, calls.count(), "seq").distinct()
+    n = calls.count() if n is None else n
+    if not together:
+        return _dealt(calls, n, "seq").distinct()
+    rest = ["seq", *(c for c in calls.columns if c not in ("seq", *together))]
+    above = F.lag(F.struct(*rest)).over(Window.partitionBy(*together).orderBy(*rest))
+    return _dealt(calls, n, *together).withColumn("_copy", F.struct(*rest).eqNullSafe(above)).where(~F.col("_copy")).drop("_copy")
 
 
 def failed_calls(events: DataFrame, *cols: str) -> DataFrame:
@@ -345,32 +354,30 @@ def approx_top_errors(events: DataFrame, share: float = 0.01) -> DataFrame:
 def node_availability(events: DataFrame, cooldown_s: int = 15, bucket_size: int = 1 << 20) -> DataFrame:
     """Per call on a node: was its (node, db) pair cooling down after a node fault?
 
-    The latest mark before each call is found in two exact steps that never
-    put a whole pair in one task: a running ``last`` within (pair, seq bucket),
-    and, for calls with no earlier mark in their bucket, the last mark of the
-    earlier buckets, carried forward over the small per-bucket table.
+    The latest mark before each call is a running ``last`` within (pair, seq bucket), so a whole pair is never in one
+    task.  Each bucket starts with the last mark of the buckets before it, as a row that goes through the same shuffle
+    as the calls.  The last marks are one row per bucket, combined in every scan task.
     """
     on_node = events.where(F.col("node").isNotNull())
-    c = distinct_calls(on_node, "ts", "node", "db", "success", "error")
-    cls = error_class("success", "error")
-    mark = F.when(F.col("success"), "ok").when(cls == "node", "fail")
-    c = (c.withColumn("_mark", mark)
-          .withColumn("_bkt", F.floor(F.col("seq") / F.lit(bucket_size)).cast("long"))
-          .withColumn("_m", F.when(F.col("_mark").isNotNull(),
-                                   F.struct(F.col("seq").alias("seq"), F.col("ts").alias("ts"), F.col("_mark").alias("mark")))))
-    c = _dealt(c, on_node.count(), "node", "db", "_bkt")
-    before = Window.partitionBy("node", "db", "_bkt").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    c = c.withColumn("_in", F.last("_m", ignorenulls=True).over(before))
-    per_bucket = c.groupBy("node", "db", "_bkt").agg(F.max("_m").alias("_bl"))
+    healthy = F.when(F.col("success"), True).when(error_class("success", "error") == "node", False)
+    own_bucket = F.floor(F.col("seq") / F.lit(bucket_size)).cast("long")
+    calls = on_node.select("seq", "ts", "node", "db", "error", healthy.alias("_ok"), own_bucket.alias("_bkt"))
+    bucket = ("node", "db", "_bkt")
+    mark = F.when(F.col("_ok").isNotNull(), F.struct("seq", "ts", "_ok"))
+    # calls without seq have a bucket of their own, before all others and in order of time
+    place = F.when(F.col("_ok").isNotNull(), F.coalesce("seq", F.unix_micros(F.col("ts").cast("timestamp"))))
+    last_marks = calls.groupBy(*bucket).agg(*[F.max_by(c, place).alias(c) for c in ("seq", "ts", "_ok")])
     earlier = Window.partitionBy("node", "db").orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select(F.col("node").alias("_n"), F.col("db").alias("_d"), F.col("_bkt").alias("_b"),
-                              F.last("_bl", ignorenulls=True).over(earlier).alias("_carry"))
-    j = c.join(carry, (c.node == carry._n) & c.db.eqNullSafe(carry._d) & (c._bkt == carry._b), "left")
-    latest = F.coalesce(F.col("_in"), F.col("_carry"))
+    carried = (last_marks.select(*bucket, F.last(mark, ignorenulls=True).over(earlier).alias("_m")).where(F.col("_m").isNotNull())
+               .select("_m.*", *bucket, F.lit(None).cast("string").alias("error")))
+    c = distinct_calls(calls.unionByName(carried), "ts", "error", "_ok", *bucket, together=bucket, n=on_node.count())
+    before = Window.partitionBy(*bucket).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    c = c.withColumn("_latest", F.last(mark, ignorenulls=True).over(before)).where(F.col("_bkt").eqNullSafe(own_bucket))
+    latest = F.col("_latest")
     ts_us = F.unix_micros(F.col("ts").cast("timestamp"))
     mark_us = F.unix_micros(latest["ts"].cast("timestamp"))
-    blocked = F.coalesce((latest["mark"] == "fail") & (ts_us < mark_us + F.lit(cooldown_s * 1_000_000)), F.lit(False))
-    return j.select("seq", "node", "db", blocked.alias("blocked"), latest["seq"].alias("mark_seq"))
+    blocked = F.coalesce(~latest["_ok"] & (ts_us < mark_us + F.lit(cooldown_s * 1_000_000)), F.lit(False))
+    return c.select("seq", "node", "db", blocked.alias("blocked"), latest["seq"].alias("mark_seq"))
 
 
 NODE_AVAILABILITY_SQL = """

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
+import pytest
 from pyspark.sql import functions as F
 
 from opsdeck.operators import run_stats
@@ -88,3 +91,43 @@ def test_planned_calls_spread_over_tasks(spark):
     planned = load_run.planned_calls(jobs.withColumn("started", F.to_timestamp_ntz(F.lit("2026-01-01 00:00:00"))))
     assert planned.count() == 1_200_000
     assert planned.rdd.getNumPartitions() == 12
+
+
+NODE_CALLS = "seq long, ts timestamp_ntz, node string, db string, success boolean, error string"
+
+
+def _node_calls() -> list[tuple]:
+    """Made-up calls, some seconds apart, on two nodes and without one; a few are stored twice."""
+    start, outcomes = datetime(2026, 1, 1), [(True, None), (False, "timeout"), (False, "duplicate key"), (False, None), (True, "")]
+    calls = [(k, start + timedelta(seconds=4 * k), ["a", "b", None][k * k % 7 % 3], ["shop", None][k % 5 % 2], *outcomes[k * 7 % 11 % 5])
+             for k in range(400)]
+    return calls + calls[::9]
+
+
+@pytest.mark.parametrize("bucket_size", [1, 16, 1 << 20])
+def test_node_marks_are_found_across_buckets(spark, bucket_size):
+    marks, want = {}, []
+    for seq, ts, node, db, success, error in sorted(set(_node_calls()), key=lambda call: call[0]):
+        if node is None:
+            continue
+        at, was, failed = marks.get((node, db), (None, None, False))
+        want.append((seq, node, db, failed and ts - was < timedelta(seconds=15), at))
+        if success or error == "timeout":
+            marks[node, db] = seq, ts, not success
+    got = run_stats.node_availability(spark.createDataFrame(_node_calls(), NODE_CALLS), bucket_size=bucket_size)
+    assert sorted(map(tuple, got.collect())) == want
+    assert any(blocked for *_, blocked, _ in want)
+
+
+def test_node_calls_are_shuffled_once(spark):
+    plan = _plan(run_stats.node_availability(spark.createDataFrame(_node_calls(), NODE_CALLS)))
+    assert plan.count("REPARTITION") == 1 and "Join" not in plan
+
+
+def test_node_calls_without_seq_come_first(spark):
+    start = datetime(2026, 1, 1)
+    rows = [(None, start, "a", "shop", False, "timeout"), (7, start + timedelta(seconds=5), "a", "shop", True, None),
+            (8, start + timedelta(seconds=6), "a", "shop", True, None), (8, start + timedelta(seconds=6), "a", "shop", True, None)]
+    got = run_stats.node_availability(spark.createDataFrame(rows, NODE_CALLS)).collect()
+    assert {(r.seq, r.blocked, r.mark_seq) for r in got} == {(None, False, None), (7, True, None), (8, False, 7)} and len(got) == 3
+    assert run_stats.node_availability(spark.createDataFrame([], NODE_CALLS)).count() == 0
