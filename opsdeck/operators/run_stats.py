node_availability: sort smaller rows when calls are ordered

Symptom: with 60 million events, a fifth of them on one node and database, the largest task took more memory than before calls were shuffled only once.
Evidence: 285 MB instead of 268 MB; the sort held the error text and a second copy of the columns that tell copies apart.
Fix: a hash stands for the error text, and copies are told apart column by column.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 679 -> 422 s, shuffle 2.06 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.65 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 268 -> 201 MB; at 6 GB of input CPU 2734 -> 1079 s, shuffle 11.95 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 2.03 -> 3.80 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 336 -> 235 MB; with hot keys, at 1 GB of input CPU 709 -> 407 s, shuffle 2.06 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.65 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 268 -> 201 MB.

@@ -44,8 +44,11 @@ def distinct_calls(events: DataFrame, *cols: str, together: tuple[str, ...] = ()
     if not together:
         return _dealt(calls, n, "seq").distinct()
     rest = ["seq", *(c for c in calls.columns if c not in ("seq", *together))]
-    above = F.lag(F.struct(*rest)).over(Window.partitionBy(*together).orderBy(*rest))
-    return _dealt(calls, n, *together).withColumn("_copy", F.struct(*rest).eqNullSafe(above)).where(~F.col("_copy")).drop("_copy")
+    in_order = Window.partitionBy(*together).orderBy(*rest)
+    copy = F.row_number().over(in_order) > 1
+    for c in rest:
+        copy = copy & F.col(c).eqNullSafe(F.lag(c).over(in_order))
+    return _dealt(calls, n, *together).withColumn("_copy", copy).where(~F.col("_copy")).drop("_copy")
 
 
 def failed_calls(events: DataFrame, *cols: str) -> DataFrame:
@@ -361,7 +364,8 @@ def node_availability(events: DataFrame, cooldown_s: int = 15, bucket_size: int
     on_node = events.where(F.col("node").isNotNull())
     healthy = F.when(F.col("success"), True).when(error_class("success", "error") == "node", False)
     own_bucket = F.floor(F.col("seq") / F.lit(bucket_size)).cast("long")
-    calls = on_node.select("seq", "ts", "node", "db", "error", healthy.alias("_ok"), own_bucket.alias("_bkt"))
+    # the error's text only tells copies apart from now on, so its hash takes less room in the shuffle and the sort
+    calls = on_node.select("seq", "ts", "node", "db", F.xxhash64("error").alias("_error"), healthy.alias("_ok"), own_bucket.alias("_bkt"))
     bucket = ("node", "db", "_bkt")
     mark = F.when(F.col("_ok").isNotNull(), F.struct("seq", "ts", "_ok"))
     # calls without seq have a bucket of their own, before all others and in order of time
@@ -369,8 +373,8 @@ def node_availability(events: DataFrame, cooldown_s: int = 15, bucket_size: int
     last_marks = calls.groupBy(*bucket).agg(*[F.max_by(c, place).alias(c) for c in ("seq", "ts", "_ok")])
     earlier = Window.partitionBy("node", "db").orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
     carried = (last_marks.select(*bucket, F.last(mark, ignorenulls=True).over(earlier).alias("_m")).where(F.col("_m").isNotNull())
-               .select("_m.*", *bucket, F.lit(None).cast("string").alias("error")))
-    c = distinct_calls(calls.unionByName(carried), "ts", "error", "_ok", *bucket, together=bucket, n=on_node.count())
+               .select("_m.*", *bucket, F.lit(None).cast("long").alias("_error")))
+    c = distinct_calls(calls.unionByName(carried), "ts", "_error", "_ok", *bucket, together=bucket, n=on_node.count())
     before = Window.partitionBy(*bucket).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     c = c.withColumn("_latest", F.last(mark, ignorenulls=True).over(before)).where(F.col("_bkt").eqNullSafe(own_bucket))
     latest = F.col("_latest")

@@ -131,3 +131,15 @@ def test_node_calls_without_seq_come_first(spark):
     got = run_stats.node_availability(spark.createDataFrame(rows, NODE_CALLS)).collect()
     assert {(r.seq, r.blocked, r.mark_seq) for r in got} == {(None, False, None), (7, True, None), (8, False, 7)} and len(got) == 3
     assert run_stats.node_availability(spark.createDataFrame([], NODE_CALLS)).count() == 0
+
+
+def test_node_calls_that_differ_in_error_text_are_no_copies(spark):
+    at = datetime(2026, 1, 1)
+    rows = [(1, at, "a", None, False, text) for text in ("timeout", "restore", None, "", "timeout")]
+    assert run_stats.node_availability(spark.createDataFrame(rows, NODE_CALLS)).count() == 4
+
+
+def test_node_calls_are_sorted_without_error_text(spark):
+    plan = _plan(run_stats.node_availability(spark.createDataFrame(_node_calls(), NODE_CALLS)))
+    shuffled = plan[:plan.index("REPARTITION")]
+    assert "HashAggregate" not in shuffled and "struct(seq" not in shuffled[shuffled.index("Sort ["):]
